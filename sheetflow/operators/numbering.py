@@ -63,9 +63,10 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posit
     numbered = staged.join(F.broadcast(offsets), _PID).withColumn(
         name, F.col(_OFFSET) + F.col(_LOCAL))
     if within:
-        firsts = numbered.groupBy(*within).agg(F.min(name).alias(_FIRST))
-        numbered = numbered.join(firsts, [numbered[c].eqNullSafe(firsts[c]) for c in within]) \
-            .select(*[numbered[c] for c in numbered.columns], firsts[_FIRST]) \
-            .withColumn(name, F.col(name) - F.col(_FIRST))
+        renamed = [f"__nr_w{i}" for i in range(len(within))]
+        firsts = numbered.groupBy(*[F.col(c).alias(r) for c, r in zip(within, renamed)]) \
+            .agg(F.min(name).alias(_FIRST))
+        cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(within, renamed)]
+        numbered = numbered.join(firsts, cond).drop(*renamed).withColumn(name, F.col(name) - F.col(_FIRST))
     return numbered.withColumn(name, (F.col(name) + F.lit(start)).cast("long")).drop(
         _PID, _LOCAL, _TIE, _OFFSET, _FIRST)

@@ -69,8 +69,10 @@ def parse_shards(json_tabs: DataFrame) -> DataFrame:
     keys = (F.when(layout == "columns", F.map_keys("as_columns"))
             .when(layout == "arrays", F.map_keys("as_arrays"))
             .when(layout == "records", F.array_distinct(F.flatten(F.transform("as_records", F.map_keys)))))
-    size = (F.when(layout == "arrays", F.coalesce(F.array_max(F.transform(F.map_values("as_arrays"), F.size)),
-                                                  F.lit(0)))
+    labels = F.array_distinct(F.flatten(F.transform(F.map_values("as_columns"), F.map_keys)))
+    size = (F.when(layout == "columns", F.size(labels))
+            .when(layout == "arrays", F.coalesce(F.array_max(F.transform(F.map_values("as_arrays"), F.size)),
+                                                 F.lit(0)))
             .when(layout == "records", F.size("as_records")))
     return parsed.select(*TITLE_KEYS, "shard", layout.alias("layout"), "as_columns", "as_arrays", "as_records",
                          keys.alias("keys"), size.cast("long").alias("_size"))
@@ -83,11 +85,12 @@ def parsed_once(json_tabs: DataFrame) -> DataFrame:
 
 
 def title_status(parsed: DataFrame) -> DataFrame:
-    """Per title: ``malformed`` when any shard is invalid, its layouts, and shard count."""
+    """Per title: ``malformed`` when any shard is invalid, its layouts, shard count and row count."""
     return parsed.groupBy(*TITLE_KEYS).agg(
         F.max(F.when(F.col("layout") == "invalid", True).otherwise(False)).alias("malformed"),
         F.array_sort(F.collect_set("layout")).alias("layouts"),
-        F.count(F.lit(1)).alias("shards"))
+        F.count(F.lit(1)).alias("shards"),
+        F.sum(F.coalesce("_size", F.lit(0))).cast("long").alias("rows"))
 
 
 def valid_shards(parsed: DataFrame, layout: str | None = None) -> DataFrame:

@@ -222,20 +222,21 @@ def ingest_status(cells: DataFrame) -> DataFrame:
                          F.when(loaded, F.col("_columns")).alias("columns"))
 
 
-def text_grid(df: DataFrame, workbook: Column | str, tab: str, order_row_no: str) -> DataFrame:
-    """A typed table as grid rows of one tab: header row 0, then one row per table row.
-
-    ``order_row_no`` names a column that already holds each row's 1-based
-    sheet position.  Numbers are written in plain decimal; NULL becomes ``""``.
+def text_grid(rows: DataFrame, tab: str, columns: Sequence[str], row_no: str = "row_no",
+              workbooks: DataFrame | None = None) -> DataFrame:
+    """A typed table as grid rows of one tab in each workbook: header row 0, then the rows.
+
+    ``rows`` holds ``workbook``, the value ``columns`` and ``row_no`` (each
+    row's 1-based sheet position).  Numbers are written in plain decimal and
+    NULL becomes ``""``.  Header rows go to every workbook in ``workbooks``
+    (default: the workbooks that have rows), so an empty table still gets its tab.
     """
-    workbook = F.lit(workbook) if isinstance(workbook, str) else workbook
-    value_cols = [c for c in df.columns if c not in (order_row_no, "__wb")]
-    cells = F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in value_cols])
-    body = df.select(workbook.alias("workbook"), F.lit(tab).alias("tab"),
-                     F.col(order_row_no).cast("long").alias("row_no"), cells.alias("cells"))
-    header_row = body.select("workbook").distinct().select(
-        "workbook", F.lit(tab).alias("tab"), F.lit(0).cast("long").alias("row_no"),
-        F.array(*[F.lit(c) for c in value_cols]).alias("cells"))
+    cells = F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+    body = rows.select("workbook", F.lit(tab).alias("tab"), F.col(row_no).cast("long").alias("row_no"),
+                       cells.alias("cells"))
+    owners = rows.select("workbook").distinct() if workbooks is None else workbooks.select("workbook")
+    header_row = owners.select("workbook", F.lit(tab).alias("tab"), F.lit(0).cast("long").alias("row_no"),
+                               F.array(*[F.lit(c) for c in columns]).alias("cells"))
     return header_row.unionByName(body)
 
 

@@ -113,7 +113,8 @@ def _per_house(placements: DataFrame, races: DataFrame | None, by: Sequence[str]
         F.sum(F.col("_points") * F.col("_w")).alias("_pts"), F.sum("_w").alias("_n"))
 
 
-def _apply_houses(per_house: DataFrame, houses: DataFrame, by: Sequence[str]) -> DataFrame:
+def apply_house_rows(per_house: DataFrame, houses: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Standings from per-house-id totals (``_pts``, ``_n``): one row per matching house row group."""
     hr = _house_rows(houses, by)
     joined = per_house.join(hr, list(by) + ["house_id"], "inner")
     return joined.select(
@@ -126,20 +127,20 @@ def _apply_houses(per_house: DataFrame, houses: DataFrame, by: Sequence[str]) ->
 def group_sum(placements: DataFrame, houses: DataFrame, by: Sequence[str] = (),
               scale: Sequence[int] = POINTS_BY_PLACE) -> DataFrame:
     """Total points per (house id, house name) over placements joined to houses."""
-    return _apply_houses(_per_house(placements, None, by, scale), houses, by) \
+    return apply_house_rows(_per_house(placements, None, by, scale), houses, by) \
         .select(*by, "house_id", "house_name", "total_points")
 
 
 def group_count(placements: DataFrame, houses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Joined placement rows per (house id, house name): rows, not distinct races."""
-    return _apply_houses(_per_house(placements, None, by, POINTS_BY_PLACE), houses, by) \
+    return apply_house_rows(_per_house(placements, None, by, POINTS_BY_PLACE), houses, by) \
         .select(*by, "house_id", "house_name", "races_participated")
 
 
 def standings_unordered(placements: DataFrame, houses: DataFrame, races: DataFrame,
                         by: Sequence[str] = (), scale: Sequence[int] = POINTS_BY_PLACE) -> DataFrame:
     """House standings without the final sort."""
-    return _apply_houses(_per_house(placements, races, by, scale), houses, by)
+    return apply_house_rows(_per_house(placements, races, by, scale), houses, by)
 
 
 def standings_order(by: Sequence[str] = ()):

@@ -38,7 +38,7 @@ _VALUE_FIELD = {"BIGINT": "long_value", "DOUBLE": "double_value", "STRING": "tex
                 "TIMESTAMP": "time_value"}
 
 
-class _Versions:
+class Versions:
     """Numbered version folders under a root on any Hadoop file system."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -74,7 +74,12 @@ class _Versions:
         return max(taken) + 1
 
     def mark(self, version: int) -> None:
-        self._fs.create(self._Path(self.path(version), _MARKER), False).close()
+        self._fs.create(self._Path(self.path(version), _MARKER), True).close()
+
+    def latest(self) -> str | None:
+        """Path of the newest committed version, if any."""
+        versions = self.committed()
+        return self.path(versions[-1]) if versions else None
 
 
 class WorkbookStore:
@@ -82,7 +87,7 @@ class WorkbookStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._versions = _Versions(spark, root)
+        self._versions = Versions(spark, root)
         self.root = self._versions.root
 
     def current_version(self) -> int | None:
@@ -126,7 +131,7 @@ class TableCatalog:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._versions = _Versions(spark, root)
+        self._versions = Versions(spark, root)
         self.root = self._versions.root
 
     def _parts(self, part: str) -> list[str]:

@@ -51,18 +51,18 @@ def is_date_name(name: str) -> bool:
 
 def parse_shards(json_tabs: DataFrame) -> DataFrame:
     """Each shard with its layout (``columns``, ``arrays``, ``records`` or ``invalid``) and parsed body."""
+    # A map or array root parses to NULL on any syntax error (a truncated file included), so the
+    # three layout parses double as the validity check.
     first = F.regexp_extract("body", r"^\s*(\S)", 1)
-    valid = F.expr("try_parse_json(body)").isNotNull()
     as_columns = F.when(first == "{", F.from_json("body", "map<string,map<string,variant>>"))
     as_arrays = F.when(first == "{", F.from_json("body", "map<string,array<variant>>"))
     as_records = F.when(first == "[", F.from_json("body", "array<map<string,variant>>"))
-    parsed = json_tabs.select(*TITLE_KEYS, "shard", valid.alias("_valid"), as_columns.alias("as_columns"),
+    parsed = json_tabs.select(*TITLE_KEYS, "shard", as_columns.alias("as_columns"),
                               as_arrays.alias("as_arrays"), as_records.alias("as_records"))
     records_ok = F.col("as_records").isNotNull() & F.forall("as_records", lambda r: r.isNotNull())
     labels_ok = F.forall(F.flatten(F.transform(F.map_values("as_columns"), lambda m: F.map_keys(m))),
                          lambda k: k.rlike("^[0-9]+$"))
-    layout = (F.when(~F.col("_valid"), F.lit("invalid"))
-              .when(F.col("as_columns").isNotNull() & labels_ok, F.lit("columns"))
+    layout = (F.when(F.col("as_columns").isNotNull() & labels_ok, F.lit("columns"))
               .when(F.col("as_arrays").isNotNull(), F.lit("arrays"))
               .when(records_ok, F.lit("records"))
               .otherwise(F.lit("invalid")))
@@ -118,10 +118,19 @@ def _row_offsets(shards: DataFrame) -> DataFrame:
 
 def _assembled(columns: Column) -> Column:
     """Per shard: ``array<struct<row_key, values array<variant>>>`` with values aligned to ``columns``."""
-    labels = F.array_distinct(F.flatten(F.transform(F.map_values("as_columns"), F.map_keys)))
-    by_label = F.transform(labels, lambda label: F.struct(
+    # Spark looks map keys up by scanning, so per-label lookups cost O(rows^2) per shard.  When every
+    # column lists the same labels in the same order (checked exactly), values are zipped by position.
+    column_maps = F.map_values("as_columns")
+    first_labels = F.map_keys(F.get(column_maps, 0))
+    aligned = F.forall(column_maps, lambda m: F.map_keys(m) == first_labels)
+    column_values = F.transform(columns, lambda c: F.map_values(F.try_element_at("as_columns", c)))
+    by_position = F.transform(first_labels, lambda label, i: F.struct(
+        label.cast("long").alias("row_key"), F.transform(column_values, lambda vs: F.get(vs, i)).alias("values")))
+    labels = F.array_distinct(F.flatten(F.transform(column_maps, F.map_keys)))
+    by_lookup = F.transform(labels, lambda label: F.struct(
         label.cast("long").alias("row_key"),
         F.transform(columns, lambda c: F.try_element_at(F.try_element_at("as_columns", c), label)).alias("values")))
+    by_label = F.when(F.coalesce(aligned, F.lit(False)), by_position).otherwise(by_lookup)
     count = F.coalesce(F.col("_size"), F.lit(0))
     indexes = F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(F.array().cast("array<long>"))
     by_index = F.transform(indexes, lambda i: F.struct(
@@ -135,6 +144,22 @@ def _assembled(columns: Column) -> Column:
             .otherwise(by_record))
 
 
+def shard_meta(parsed: DataFrame, layout: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """One small row per usable shard: its row offset and the columns to read.
+
+    Built from a light projection (no parsed bodies), so the heavy shard rows
+    meet it in a single join.
+    """
+    light = parsed.select(*TITLE_KEYS, "shard", "layout", "keys", "_size")
+    good = valid_shards(light, layout)
+    meta = good.join(_row_offsets(good), TITLE_KEYS + ["shard"])
+    if columns is None:
+        meta = meta.join(title_columns(good), TITLE_KEYS)
+    else:
+        meta = meta.withColumn("columns", F.array(*[F.lit(c) for c in columns]))
+    return meta.select(*TITLE_KEYS, "shard", "_offset", "columns")
+
+
 def json_rows(parsed: DataFrame, columns: Sequence[str] | None = None, layout: str | None = None) -> DataFrame:
     """Rows of every well-formed title: ``folder, title, row_no, columns, values``.
 
@@ -143,12 +168,8 @@ def json_rows(parsed: DataFrame, columns: Sequence[str] | None = None, layout: s
     title's own union of keys.  ``row_no`` is the label in the column-oriented
     layout, else the 0-based position counted across shards in shard order.
     """
-    shards = valid_shards(parsed, layout)
-    if columns is None:
-        shards = shards.join(title_columns(shards), TITLE_KEYS)
-    else:
-        shards = shards.withColumn("columns", F.array(*[F.lit(c) for c in columns]))
-    shards = shards.join(_row_offsets(shards), TITLE_KEYS + ["shard"])
+    meta = shard_meta(parsed, layout, columns)
+    shards = parsed.join(meta, TITLE_KEYS + ["shard"])
     exploded = shards.select(*TITLE_KEYS, "layout", "_offset", "columns", F.inline(_assembled(F.col("columns"))))
     row_no = F.when(F.col("layout") == "columns", F.col("row_key")).otherwise(F.col("_offset") + F.col("row_key"))
     return exploded.select(*TITLE_KEYS, row_no.cast("long").alias("row_no"), "columns", "values")

@@ -177,3 +177,9 @@ def workbook_to_json_folder_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Every loadable workbook tab exported as a column-oriented JSON tab; the export report."""
     target = JsonFolder(spark, scratch_path(spark, "json"))
     return export_workbooks(read_table(spark, tables_dir, "tab_cells"), target)
+
+
+def json_malformed_folders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (folder, title) whose JSON tab has a shard that is not valid JSON in an accepted layout."""
+    status = jt.title_status(jt.parse_shards(_json_tabs(spark, tables_dir)))
+    return status.where("malformed").select("folder", "title", "shards")

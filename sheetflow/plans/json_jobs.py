@@ -183,3 +183,11 @@ def json_malformed_folders_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Every (folder, title) whose JSON tab has a shard that is not valid JSON in an accepted layout."""
     status = jt.title_status(jt.parse_shards(_json_tabs(spark, tables_dir)))
     return status.where("malformed").select("folder", "title", "shards")
+
+
+# Reference SQL (DuckDB dialect): the labels the placements JSON tab is written with.
+JSON_TABLE_WRITE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY race_id, place NULLS LAST, house_id NULLS LAST) - 1 AS BIGINT) AS row_label,
+       race_id, house_id, place
+FROM placements
+"""

@@ -270,3 +270,76 @@ SELECT d.workbook, d.row_no,
        coalesce(d.cells[nullif(list_position(h.header, 'place'), 0)], '') AS place
 FROM d JOIN h USING (workbook, tab)
 """
+
+# Whole and decimal cells in DuckDB SQL, over a trimmed cell ``t``.
+_SQL_WHOLE = ("(regexp_full_match(t, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)') "
+              "AND try_cast(replace(t, ',', '') AS BIGINT) IS NOT NULL)")
+_SQL_DECIMAL = "regexp_full_match(t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+
+TAB_TYPE_INFERENCE_SQL = f"""
+WITH h AS (
+    SELECT workbook, tab, cells AS header FROM tab_cells
+    WHERE row_no = 0 AND len(list_distinct(cells)) = len(cells)
+), pos AS (
+    SELECT workbook, tab, p.i AS position, header[p.i] AS column_name
+    FROM h, LATERAL (SELECT unnest(range(1, len(h.header) + 1)) AS i) AS p
+), d AS (
+    SELECT workbook, tab, trim(unnest(cells)) AS t, generate_subscripts(cells, 1) AS position
+    FROM tab_cells WHERE row_no > 0
+), s AS (
+    SELECT workbook, tab, position, count(*) FILTER (WHERE t <> '') AS nonblank,
+           bool_and(t = '' OR {_SQL_WHOLE}) AS all_whole,
+           bool_and(t = '' OR {_SQL_WHOLE} OR {_SQL_DECIMAL}) AS all_numeric
+    FROM d GROUP BY workbook, tab, position
+)
+SELECT pos.workbook, pos.tab, CAST(pos.position AS BIGINT) AS position, pos.column_name,
+       CASE WHEN coalesce(s.nonblank, 0) > 0 AND s.all_whole THEN 'BIGINT'
+            WHEN coalesce(s.nonblank, 0) > 0 AND s.all_numeric THEN 'DOUBLE' ELSE 'STRING' END AS type
+FROM pos LEFT JOIN s USING (workbook, tab, position)
+"""
+
+TAB_SCAN_TYPED_SQL = f"""
+WITH types AS ({TAB_TYPE_INFERENCE_SQL}),
+cells AS (
+    SELECT c.workbook, c.tab, c.row_no, t.position, t.column_name, t.type,
+           coalesce(c.cells[t.position], '') AS cell
+    FROM tab_cells AS c JOIN types AS t ON c.workbook = t.workbook AND c.tab = t.tab
+    WHERE c.row_no > 0
+)
+SELECT workbook, tab, row_no, position, column_name,
+       CASE WHEN type = 'BIGINT' THEN try_cast(replace(trim(cell), ',', '') AS BIGINT) END AS long_value,
+       CASE WHEN type = 'DOUBLE' AND trim(cell) <> '' THEN try_cast(replace(trim(cell), ',', '') AS DOUBLE) END
+           AS double_value,
+       CASE WHEN type = 'STRING' THEN cell END AS text_value
+FROM cells
+"""
+
+_SQL_TAB_NAMES = """
+WITH t AS (
+    SELECT workbook, tab, replace(tab, ' ', '_') AS table_name,
+           CAST(sum(CASE WHEN row_no > 0 THEN 1 ELSE 0 END) AS BIGINT) AS data_rows,
+           CAST(max(CASE WHEN row_no = 0 THEN len(cells) END) AS BIGINT) AS header_len,
+           bool_or(CASE WHEN row_no = 0 THEN len(list_distinct(cells)) = len(cells) END) AS header_ok
+    FROM tab_cells GROUP BY workbook, tab
+), v AS (
+    SELECT *, coalesce(regexp_full_match(table_name, '[A-Za-z0-9_]+'), false) AS name_ok,
+           lower(table_name) AS fold
+    FROM t
+), c AS (SELECT workbook, fold, count(*) AS same FROM v WHERE name_ok GROUP BY workbook, fold)
+"""
+
+WORKBOOK_INGEST_SQL = _SQL_TAB_NAMES + """, s AS (
+    SELECT v.*, CASE WHEN NOT v.name_ok THEN 'bad_name' WHEN c.same > 1 THEN 'name_clash'
+                     WHEN NOT coalesce(v.header_ok, false) THEN 'bad_header' ELSE 'loaded' END AS status
+    FROM v LEFT JOIN c USING (workbook, fold)
+)
+SELECT workbook, tab, table_name, status, CASE WHEN status = 'loaded' THEN data_rows END AS rows,
+       CASE WHEN status = 'loaded' THEN header_len END AS columns
+FROM s
+"""
+
+TABLE_CREATE_SQL = _SQL_TAB_NAMES + """
+SELECT v.workbook, v.tab, v.table_name,
+       CASE WHEN NOT v.name_ok THEN 'bad_name' WHEN c.same > 1 THEN 'exists' ELSE 'created' END AS status
+FROM v LEFT JOIN c USING (workbook, fold)
+"""

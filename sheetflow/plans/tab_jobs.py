@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetflow.plans import ingest, read_table
 from sheetflow.session import scratch_path
 from sheetflow.sources import tabs
+from sheetflow.sources.csv_tabs import CsvWorkbook
 from sheetflow.sources.store import TableCatalog
 
 PLACEMENT_COLUMNS = ["race_id", "house_id", "place"]
@@ -77,3 +79,12 @@ def workbook_sql_job(spark: SparkSession, tables_dir: str, sql: str = WORKBOOK_S
     ingest.ingest_workbooks(_cells(spark, tables_dir), catalog)
     views = ingest.union_views(catalog, ["placements", "houses", "races"])
     return ingest.run_sql(spark, views, sql)
+
+
+def tab_csv_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the placements table as a header-first CSV tab of a fresh workbook and read it back as text."""
+    book = CsvWorkbook(spark, scratch_path(spark, "csv"))
+    book.write_tab("placements", read_table(spark, tables_dir, "placements"),
+                   order=[F.col("race_id").asc_nulls_last(), F.col("place").asc_nulls_last(),
+                          F.col("house_id").asc_nulls_last()])
+    return book.read_tab("placements")

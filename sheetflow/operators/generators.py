@@ -71,8 +71,19 @@ def pick_from(df: DataFrame, vocabulary: Sequence[str] | DataFrame, out: str, se
     return drawn.join(words, f"_{out}_idx").drop(f"_{out}_idx")
 
 
-def draw_house(df: DataFrame, houses: DataFrame, seed: int, tag: str, *keys: Column | str) -> DataFrame:
-    """Add ``house_id``, drawn uniformly with replacement from the distinct ``houses.id`` values."""
+def draw_house(df: DataFrame, houses: DataFrame | tuple[int, int], seed: int, tag: str,
+               *keys: Column | str) -> DataFrame:
+    """Add ``house_id``, drawn uniformly with replacement from the distinct ``houses.id`` values.
+
+    ``houses`` may instead be ``(first_id, count)`` when the ids are known to be
+    exactly ``first_id .. first_id + count - 1`` (as generated houses are); the
+    draw is then plain arithmetic with no join.
+    """
+    if isinstance(houses, tuple):
+        first_id, count = houses
+        if count <= 0:
+            raise ValueError("there are no houses to draw from")
+        return df.withColumn("house_id", (F.lit(first_id) + F.pmod(draw(seed, tag, *keys), F.lit(count))).cast("long"))
     numbered, size = indexed(houses, "id")
     if size == 0:
         raise ValueError("there are no houses to draw from")
@@ -199,12 +210,12 @@ def generate_races(spark: SparkSession, count: int, seed: int, adjectives: Seque
     return ids.select("id", random_phrase(adjectives, nouns, seed, "id").alias("name"))
 
 
-def generate_memberships(students: DataFrame, houses: DataFrame, seed: int) -> DataFrame:
+def generate_memberships(students: DataFrame, houses: DataFrame | tuple[int, int], seed: int) -> DataFrame:
     """Each distinct student id with one house id drawn uniformly from the distinct house ids."""
     return draw_house(distinct_keys(students, "id"), houses, seed, "membership", "id").select("id", "house_id")
 
 
-def generate_entrants(races: DataFrame, houses: DataFrame, seed: int, low: int = 1,
+def generate_entrants(races: DataFrame, houses: DataFrame | tuple[int, int], seed: int, low: int = 1,
                       high_exclusive: int = 6) -> DataFrame:
     """Each distinct race expanded into ``low``..``high_exclusive - 1`` entrants drawn from the houses."""
     race_ids = distinct_keys(races, "id").withColumnRenamed("id", "race_id")
@@ -216,7 +227,7 @@ def generate_entrants(races: DataFrame, houses: DataFrame, seed: int, low: int =
     return draw_house(slots, houses, seed, "entrant", "race_id", "slot").select("race_id", "slot", "house_id")
 
 
-def generate_placements(races: DataFrame, houses: DataFrame, seed: int, low: int = 1,
+def generate_placements(races: DataFrame, houses: DataFrame | tuple[int, int], seed: int, low: int = 1,
                         high_exclusive: int = 6) -> DataFrame:
     """Entrants per race with places 1..k in a random order per race."""
     entrants = generate_entrants(races, houses, seed, low, high_exclusive)

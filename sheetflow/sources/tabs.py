@@ -130,9 +130,12 @@ def column_types(cells: DataFrame) -> DataFrame:
     return joined.select(*TAB_KEYS, "position", "column_name", type_.alias("type"))
 
 
-def tab_schemas(cells: DataFrame) -> DataFrame:
-    """One row per tab with a usable header: names and inferred types aligned by position."""
-    types = column_types(cells).groupBy(*TAB_KEYS).agg(
+def tab_schemas(cells: DataFrame, types: DataFrame | None = None) -> DataFrame:
+    """One row per tab with a usable header: names and inferred types aligned by position.
+
+    ``types`` may pass in an already computed ``column_types(cells)``.
+    """
+    types = (column_types(cells) if types is None else types).groupBy(*TAB_KEYS).agg(
         F.array_sort(F.collect_list(F.struct("position", "type"))).alias("_typed"))
     good = headers(cells).where("header_ok").drop("header_ok")
     return good.join(types, TAB_KEYS, "left").select(

@@ -158,16 +158,18 @@ def race_names(races: DataFrame, seed: int, adjectives: Sequence[str] = RACE_ADJ
 def rank_shuffled(entrants: DataFrame, seed: int, group: str = "race_id", member: str = "house_id") -> DataFrame:
     """Number the entrants of each group 1..n in a uniformly random order.
 
-    Identical rows are separate entrants: each gets an occurrence number, and
-    the shuffle key is a hash of (group, member, occurrence), so the result is
-    reproducible and independent of partitioning.  Both windows share one hash
-    partitioning on the group column.
+    Identical rows are separate entrants.  Each (group, member) pair is counted
+    (partial aggregation, so a hot pair costs nothing) and expanded into
+    occurrences 1..m; the shuffle key is a hash of (group, member, occurrence),
+    so the result is reproducible and independent of partitioning.  Places are
+    numbered per group with ``number_rows``, which splits even a group holding a
+    third of all rows across tasks.
     """
-    by_group = entrants.select(group, member).repartition(group)
-    occurrence = F.row_number().over(Window.partitionBy(group, member).orderBy(F.lit(1)))
-    keyed = by_group.withColumn("_occ", occurrence).withColumn("_key", draw(seed, "shuffle", group, member, "_occ"))
-    place = F.row_number().over(Window.partitionBy(group).orderBy("_key", member, "_occ"))
-    return keyed.select(group, member, place.cast("long").alias("place"))
+    counts = entrants.groupBy(group, member).agg(F.count(F.lit(1)).alias("_m"))
+    expanded = counts.select(group, member, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m"))).alias("_occ"))
+    keyed = expanded.withColumn("_key", draw(seed, "shuffle", group, member, "_occ"))
+    ranked = number_rows(keyed, ["_key", member, "_occ"], name="place", within=[group])
+    return ranked.select(group, member, "place")
 
 
 def generate_students(spark: SparkSession, count: int, first_names: Sequence[str] | DataFrame,

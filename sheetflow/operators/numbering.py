@@ -31,6 +31,29 @@ def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
+def _restart_per_group(staged: DataFrame, offsets: DataFrame, within: Sequence[str], name: str) -> DataFrame:
+    """Positions counted from each group's first row.
+
+    A group's rows are contiguous in the range-partitioned order and may span
+    several partitions.  Its start is the smallest global position among its
+    (partition, group) pieces, so the big rows join a table keyed by
+    (partition, group): a group holding a third of all rows is split across
+    as many keys as it has partitions, and no join key exceeds one partition.
+    """
+    renamed = [f"__nr_w{i}" for i in range(len(within))]
+    pieces = staged.groupBy(_PID, *[F.col(c).alias(r) for c, r in zip(within, renamed)]) \
+        .agg(F.min(_LOCAL).alias("__nr_piece_first")) \
+        .join(F.broadcast(offsets), _PID) \
+        .withColumn("__nr_piece_start", F.col(_OFFSET) + F.col("__nr_piece_first"))
+    starts = pieces.groupBy(*[F.col(r).alias(r + "s") for r in renamed]).agg(
+        F.min("__nr_piece_start").alias(_FIRST))
+    keyed = pieces.join(starts, [F.col(r).eqNullSafe(F.col(r + "s")) for r in renamed]) \
+        .select(F.col(_PID).alias("__nr_kpid"), *renamed, _OFFSET, _FIRST)
+    cond = [F.col(_PID) == F.col("__nr_kpid")] + [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(within, renamed)]
+    return staged.join(keyed, cond).drop("__nr_kpid", *renamed) \
+        .withColumn(name, F.col(_OFFSET) + F.col(_LOCAL) - F.col(_FIRST))
+
+
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "position", start: int = 1,
                 within: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in the given order.
@@ -60,13 +83,9 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posit
             F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .select(_PID, _OFFSET)
     )
-    numbered = staged.join(F.broadcast(offsets), _PID).withColumn(
-        name, F.col(_OFFSET) + F.col(_LOCAL))
     if within:
-        renamed = [f"__nr_w{i}" for i in range(len(within))]
-        firsts = numbered.groupBy(*[F.col(c).alias(r) for c, r in zip(within, renamed)]) \
-            .agg(F.min(name).alias(_FIRST))
-        cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(within, renamed)]
-        numbered = numbered.join(firsts, cond).drop(*renamed).withColumn(name, F.col(name) - F.col(_FIRST))
+        numbered = _restart_per_group(staged, offsets, within, name)
+    else:
+        numbered = staged.join(F.broadcast(offsets), _PID).withColumn(name, F.col(_OFFSET) + F.col(_LOCAL))
     return numbered.withColumn(name, (F.col(name) + F.lit(start)).cast("long")).drop(
         _PID, _LOCAL, _TIE, _OFFSET, _FIRST)

@@ -8,16 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sheetflow",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "sheetflow",
                   extra: dict | None = None) -> SparkSession:
     """A session configured the way the jobs expect.
 
     AQE re-plans joins at run time (broadcast when a side measures small,
     split skewed partitions such as the house that enters a tenth of all
-    races), timestamps are UTC, and the web UI stays off.
+    races), timestamps are UTC, and the web UI stays off.  With ``master``
+    None the master comes from the submitting environment (a cluster).
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

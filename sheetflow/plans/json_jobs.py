@@ -74,13 +74,7 @@ def export_workbooks(cells: DataFrame, target: JsonFolder, shard_rows: int = DEF
 
 
 def _column_type(name: F.Column, any_text: F.Column, any_fraction: F.Column, any_integral: F.Column) -> F.Column:
-    low = F.lower(name)
-    dated = low.isin(*jt.DATE_NAMES)
-    for prefix in jt.DATE_PREFIXES:
-        dated = dated | low.startswith(prefix)
-    for suffix in jt.DATE_SUFFIXES:
-        dated = dated | low.endswith(suffix)
-    return (F.when(dated, F.lit("TIMESTAMP")).when(any_text, F.lit("STRING"))
+    return (F.when(jt.date_named(name), F.lit("TIMESTAMP")).when(any_text, F.lit("STRING"))
             .when(any_fraction, F.lit("DOUBLE")).when(any_integral, F.lit("BIGINT")).otherwise(F.lit("STRING")))
 
 

@@ -43,10 +43,15 @@ DATE_SUFFIXES = ["_at", "_time"]
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
-def is_date_name(name: str) -> bool:
-    """True for column names that hold epoch-millisecond timestamps."""
-    low = name.lower()
-    return low in DATE_NAMES or low.startswith(tuple(DATE_PREFIXES)) or low.endswith(tuple(DATE_SUFFIXES))
+def date_named(name: Column) -> Column:
+    """True for column names that hold epoch-millisecond timestamps (compared in lower case)."""
+    low = F.lower(name)
+    dated = low.isin(*DATE_NAMES)
+    for prefix in DATE_PREFIXES:
+        dated = dated | low.startswith(prefix)
+    for suffix in DATE_SUFFIXES:
+        dated = dated | low.endswith(suffix)
+    return dated
 
 
 def parse_shards(json_tabs: DataFrame) -> DataFrame:
@@ -216,11 +221,6 @@ def epoch_millis_to_timestamp(millis: Column) -> Column:
     return F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH))
 
 
-def column_value(rows: DataFrame, name: str) -> Column:
-    """The variant under a column name in ``json_rows`` output."""
-    return F.get("values", F.array_position("columns", F.lit(name)).cast("int") - 1)
-
-
 def table_scan(json_tabs: DataFrame, title: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows of every folder's tab of one title, and the folders whose tab is malformed."""
     subset = json_tabs.where(F.col("title") == F.lit(title))

@@ -243,6 +243,49 @@ def text_grid(rows: DataFrame, tab: str, columns: Sequence[str], row_no: str = "
     return header_row.unionByName(body)
 
 
+def _one_tab(cells: DataFrame, workbook: str, tab: str) -> tuple[DataFrame, list[str]]:
+    rows = cells.where((F.col("workbook") == workbook) & (F.col("tab") == tab))
+    header = rows.where(F.col("row_no") == 0).select("cells").first()
+    if header is None:
+        raise KeyError(f"tab {tab!r} of {workbook!r} has no header row")
+    names = list(header.cells)
+    if len(set(names)) != len(names):
+        raise ValueError(f"tab {tab!r} of {workbook!r} repeats a header name: {names}")
+    return rows, names
+
+
+def promote_header(cells: DataFrame, workbook: str, tab: str) -> DataFrame:
+    """One tab as a table whose columns are its header cells, all text, in sheet order.
+
+    Only the header row reaches the driver.  A header-only tab gives no rows;
+    a missing or repeated header raises.
+    """
+    rows, names = _one_tab(cells, workbook, tab)
+    return data_rows(rows).orderBy("row_no").select(
+        "row_no", *[cell_at("cells", F.lit(i + 1)).alias(n) for i, n in enumerate(names)])
+
+
+def read_tab_typed(cells: DataFrame, workbook: str, tab: str, schema: dict[str, str] | None = None) -> DataFrame:
+    """One tab as a typed table: BIGINT, DOUBLE or STRING per column.
+
+    Types are inferred from the cells unless ``schema`` maps every column name
+    to one of those types, which skips the inference pass.  Whole and decimal
+    cells drop thousands commas; blanks in number columns are NULL.
+    """
+    rows, names = _one_tab(cells, workbook, tab)
+    if schema is None:
+        found = {r.column_name: r.type for r in column_types(rows).collect()}
+        types = [found[n] for n in names]
+    else:
+        types = [schema[n].upper() for n in names]
+    picked = []
+    for i, (n, t) in enumerate(zip(names, types)):
+        cell = cell_at("cells", F.lit(i + 1))
+        value = parse_whole(cell) if t == "BIGINT" else parse_decimal(cell) if t == "DOUBLE" else cell
+        picked.append(value.alias(n))
+    return data_rows(rows).orderBy("row_no").select("row_no", *picked)
+
+
 # Reference SQL (DuckDB dialect) over a table named tab_cells.
 TAB_EXTENT_SQL = f"""
 SELECT workbook, tab, CAST(count(*) AS BIGINT) AS rows,

@@ -134,3 +134,17 @@ def test_against_sql(spark, sf001, name):
           "tab_scan_text": lambda: tabs.tab_text_columns(cells, "placements", ["race_id", "house_id", "place"])}[name]()
     sql = getattr(tabs, name.upper() + "_SQL")
     assert same_bag([tuple(r) for r in df.collect()], duck_rows(sql, sf001))
+
+
+def test_promote_and_typed_wide(odd):
+    wide = tabs.promote_header(odd, "w1", "t")
+    assert wide.columns == ["row_no", "id", "v", "note"]
+    assert [tuple(r) for r in wide.collect()][2] == (3, "1,000", "1e3", "")
+    typed = tabs.read_tab_typed(odd, "w1", "t")
+    assert typed.dtypes == [("row_no", "bigint"), ("id", "bigint"), ("v", "double"), ("note", "string")]
+    assert [r.id for r in typed.collect()] == [7, 3, 1000, None]
+    forced = tabs.read_tab_typed(odd, "w1", "t", schema={"id": "string", "v": "double", "note": "string"})
+    assert [r.id for r in forced.collect()] == ["007", " 3 ", "1,000", ""]
+    with pytest.raises(ValueError):
+        tabs.promote_header(odd, "w1", "dup")
+    assert tabs.promote_header(odd, "w1", "hdr only").count() == 0

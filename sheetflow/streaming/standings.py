@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sheetflow.functions.scoring import place_points
 from sheetflow.operators import scoring
+from sheetflow.operators.joins import salted_inner_join
 from sheetflow.sources.store import Versions
 
 PLACEMENTS_SCHEMA = "race_id bigint, house_id bigint, place bigint"
@@ -82,12 +83,26 @@ def run_standings_stream(spark: SparkSession, source: str, houses: DataFrame, ra
     return query
 
 
+def scored_detail(stream: DataFrame, races: DataFrame, houses: DataFrame, salt_buckets: int = 8) -> DataFrame:
+    """Each placement joined to every race row and house row of its ids, with points.
+
+    The house join is salted: streaming micro-batches run without adaptive skew
+    handling, and one house may enter a large share of all races.
+    """
+    r = races.select(F.col("id").alias("_rid"), "name")
+    h = houses.select(F.col("id").alias("_hid"), "house_name")
+    with_race = stream.join(r, stream["race_id"] == r["_rid"], "inner")
+    both = salted_inner_join(with_race, h, "house_id", "_hid", salt_buckets, ["race_id"])
+    return both.select(F.col("_rid").alias("race_id"), "name", F.col("_hid").alias("house_id"), "house_name",
+                       "place", place_points("place").alias("points"))
+
+
 def run_detail_stream(spark: SparkSession, source: str, races: DataFrame, houses: DataFrame, checkpoint: str,
                       output: str, available_now: bool = True, files_per_batch: int = 1,
-                      name_pattern: str | None = None):
+                      name_pattern: str | None = None, salt_buckets: int = 8):
     """Start (and with ``available_now`` run to the end of the available files) the detail query."""
     stream = placement_stream(spark, source, files_per_batch, name_pattern)
-    detail = scoring.placements_denormalized(stream, races, houses, ordered=False)
+    detail = scored_detail(stream, races, houses, salt_buckets)
     writer = (detail.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", output))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

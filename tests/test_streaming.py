@@ -61,3 +61,12 @@ def test_stream_from_single_file(spark, sf0001, scratch):
     st.run_standings_stream(spark, sf0001, houses, races, scratch + "/c", out, name_pattern="placements*.parquet")
     assert [tuple(r) for r in st.published_standings(spark, out).collect()] == \
         [tuple(r) for r in scoring.house_standings(placements, houses, races).collect()]
+
+
+def test_salted_join_matches_plain_join(spark):
+    from sheetflow.operators.joins import salted_inner_join
+    big = spark.range(0, 5000).selectExpr("id AS race_id", "CASE WHEN id % 3 = 0 THEN 7 ELSE id % 11 END AS house_id")
+    small = spark.createDataFrame([(7, "Hot"), (7, "Hot again"), (1, "One"), (None, "Null")], "hid bigint, n string")
+    plain = big.join(small, big["house_id"] == small["hid"])
+    salted = salted_inner_join(big, small, "house_id", "hid", 8, ["race_id"])
+    assert same_bag([tuple(r) for r in plain.collect()], [tuple(r) for r in salted.collect()])

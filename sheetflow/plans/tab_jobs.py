@@ -41,6 +41,11 @@ def grid_to_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tabs.grid_to_table(_cells(spark, tables_dir))
 
 
+def repeated_header_tabs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tab whose header repeats a name, with the repeated names; such tabs are never loaded."""
+    return tabs.bad_headers(_cells(spark, tables_dir)).select("workbook", "tab", "repeated")
+
+
 def tab_scan_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The placements tab of every workbook, all cells as text."""
     return tabs.tab_text_columns(_cells(spark, tables_dir), "placements", PLACEMENT_COLUMNS)

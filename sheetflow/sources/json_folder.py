@@ -1,13 +1,15 @@
 """Folders of column-oriented JSON tabs on any Hadoop file system.
 
-Layout: ``<root>/folder=<folder>/title=<title>/part-*.txt``.  Each line of a
-part file is one shard of the tab: a column-oriented JSON object
+Layout: ``<root>/v=<number>/folder=<folder>/title=<title>/part-*.txt``.  Each
+line of a part file is one shard of the tab: a column-oriented JSON object
 ``{"column": {"label": value, ...}, ...}`` whose labels are global row numbers,
 so shards can be written by different tasks and read in any order.  Shards
 hold a bounded number of rows, so no task ever builds a whole tab in memory.
 
-Writing a tab replaces all earlier files of that (folder, title) and leaves
-other tabs alone (dynamic partition overwrite).
+Writing tabs commits a new version holding the new shards of every written
+(folder, title) and the shards of all other tabs copied unchanged, so earlier
+files of a written tab are no longer part of the folder, a failed write leaves
+the previous version whole, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetflow.sources.json_tabs import column_oriented_body, json_string
+from sheetflow.sources.store import Versions
+
+_LINES_SCHEMA = "value string, folder string, title string"
 
 DEFAULT_SHARD_ROWS = 2000
 
@@ -27,16 +32,6 @@ def json_text_of_typed(cell: Column) -> Column:
             .when(cell["text_value"].isNotNull(), json_string(cell["text_value"])))
 
 
-def json_text_of_column(col: Column, data_type: str) -> Column:
-    """JSON text of a plain column value by its Spark type; NULL for null."""
-    if data_type in ("string",):
-        return json_string(col)
-    if data_type.startswith("timestamp"):
-        return F.timestamp_diff("MILLISECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"),
-                                col.cast("timestamp_ntz")).cast("string")
-    return col.cast("string")
-
-
 def shard_bodies(rows: DataFrame, keys: list[str], columns: Column | list[str], label: str,
                  json_values: str, shard_rows: int = DEFAULT_SHARD_ROWS) -> DataFrame:
     """Group labelled rows into bounded shards and render each as a column-oriented object.
@@ -68,15 +63,25 @@ class JsonFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def write(self, shards: DataFrame) -> None:
-        """Write ``(folder, title, body)`` shards, replacing every earlier file of each written tab."""
-        (shards.select("folder", "title", F.col("body").alias("value"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("folder", "title").text(self.root))
+        self._versions = Versions(spark, self.root)
+
+    def _lines(self) -> DataFrame:
+        latest = self._versions.latest()
+        if latest is None:
+            return self.spark.createDataFrame([], _LINES_SCHEMA)
+        return self.spark.read.schema(_LINES_SCHEMA).text(latest)
+
+    def write(self, shards: DataFrame) -> int:
+        """Commit ``(folder, title, body)`` shards as whole tabs, replacing those tabs; returns the version."""
+        new = shards.select(F.col("body").alias("value"), "folder", "title")
+        kept = self._lines().join(new.select("folder", "title").distinct(), ["folder", "title"], "left_anti")
+        version = self._versions.next_version()
+        (kept.unionByName(new).write.mode("errorifexists").partitionBy("folder", "title")
+         .text(self._versions.path(version)))
+        self._versions.mark(version)
+        return version
 
     def read(self) -> DataFrame:
         """All shards as ``(folder, title, shard, body)``; shard numbers are unique, not ordered."""
-        lines = self.spark.read.schema("value string, folder string, title string").text(self.root)
-        return lines.select("folder", "title", F.monotonically_increasing_id().alias("shard"),
-                            F.col("value").alias("body"))
+        return self._lines().select("folder", "title", F.monotonically_increasing_id().alias("shard"),
+                                    F.col("value").alias("body"))

@@ -48,8 +48,12 @@ def data_rows(cells: DataFrame) -> DataFrame:
 
 
 def bad_headers(cells: DataFrame) -> DataFrame:
-    """Tabs whose header repeats a name (blank names included), to be reported and skipped."""
-    return headers(cells).where(~F.col("header_ok")).select(*TAB_KEYS, "header")
+    """Tabs whose header repeats a name (blank names included), to be reported and skipped.
+
+    ``repeated`` lists each name that occurs more than once, in header order.
+    """
+    repeated = F.array_distinct(F.filter("header", lambda name: F.size(F.filter("header", lambda o: o == name)) > 1))
+    return headers(cells).where(~F.col("header_ok")).select(*TAB_KEYS, "header", repeated.alias("repeated"))
 
 
 def cell_at(cells: Column | str, position: Column) -> Column:

@@ -69,9 +69,10 @@ def run_standings_stream(spark: SparkSession, source: str, houses: DataFrame, ra
     versions = Versions(spark, output)
 
     def publish(batch: DataFrame, epoch: int) -> None:
+        # Every publish takes a fresh version, so a replayed batch never touches earlier files.
         standings = scoring.apply_house_rows(batch, houses, ())
-        version = epoch + 1
-        standings.write.mode("overwrite").parquet(f"{versions.path(version)}/standings")
+        version = versions.next_version()
+        standings.write.mode("errorifexists").parquet(f"{versions.path(version)}/standings")
         versions.mark(version)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint) \

@@ -148,3 +148,10 @@ def test_promote_and_typed_wide(odd):
     with pytest.raises(ValueError):
         tabs.promote_header(odd, "w1", "dup")
     assert tabs.promote_header(odd, "w1", "hdr only").count() == 0
+
+
+def test_repeated_names_reported(spark):
+    # Made-up header rows for the test.
+    cells = grid(spark, [("w", "x", 0, ["a", "", "b", "", "a"]), ("w", "y", 0, ["a", "b"])])
+    got = [tuple(r) for r in tabs.bad_headers(cells).select("tab", "repeated").collect()]
+    assert got == [("x", ["a", ""])]

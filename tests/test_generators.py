@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,3 +155,11 @@ def test_houses_generation(spark):
 def test_jobs_run_on_tables(spark, sf0001, job):
     df = getattr(jobs, job)(spark, sf0001)
     assert df.count() > 0
+
+
+def test_emails_match_full_unicode_lowercase(spark, sf001):
+    path = os.path.join(sf001, "students.parquet")
+    stored = duckdb.connect().execute(f"SELECT DISTINCT id, first_name, last_name FROM '{path}'").fetchall()
+    want = {i: (None if f is None or last is None else f"{f.lower()}.{last.lower()}@example.edu")
+            for i, f, last in stored}
+    assert dict(rows(gen.student_emails(spark.read.parquet(path)))) == want

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetflow.operators import scoring
+from sheetflow.operators import quality, scoring
 from sheetflow.plans import read_table
 
 
@@ -80,3 +80,9 @@ def sort_multi_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail rows with their 1-based position in race, place, house order."""
     p, r, h = _tables(spark, tables_dir, "placements", "races", "houses")
     return scoring.ranked_detail(p, r, h)
+
+
+def placement_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Placements the standings drop or score 0, and races whose places are not 1..k."""
+    p, r, h = _tables(spark, tables_dir, "placements", "races", "houses")
+    return quality.placement_anomalies(p, r, h)

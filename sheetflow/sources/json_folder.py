@@ -41,7 +41,8 @@ def shard_bodies(rows: DataFrame, keys: list[str], columns: Column | list[str],
     or an ``array<string>`` column shared by the rows of a key.
     """
     names = F.array(*[F.lit(c) for c in columns]) if isinstance(columns, list) else columns
-    staged = rows.withColumn("_names", names).withColumn("shard", F.floor(F.col(label) / F.lit(shard_rows)).cast("long"))
+    shard = F.floor(F.col(label) / F.lit(shard_rows)).cast("long")
+    staged = rows.withColumn("_names", names).withColumn("shard", shard)
     grouped = staged.groupBy(*keys, "shard").agg(
         F.first("_names").alias("_names"),
         F.array_sort(F.collect_list(F.struct(F.col(label).cast("long").alias("l"),

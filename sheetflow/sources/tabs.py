@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetflow.functions.cells import WHOLE_PATTERN, DECIMAL_PATTERN, parse_decimal, parse_whole
+from sheetflow.functions.cells import DECIMAL_PATTERN, parse_decimal, parse_whole
 from sheetflow.functions.text import ascii_lower, normalized_title, valid_table_name
 
 CELL_SCHEMA = "workbook string, tab string, row_no bigint, cells array<string>"

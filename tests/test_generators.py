@@ -129,8 +129,8 @@ def test_entrants_zero_low_bound(spark):
 
 
 def test_students_generation(spark):
-    df = gen.generate_students(spark, 3000, ["Ana", "Bo"], spark.createDataFrame([("Lee",), ("Ng",)], "last_name string"),
-                               seed=8)
+    last_names = spark.createDataFrame([("Lee",), ("Ng",)], "last_name string")
+    df = gen.generate_students(spark, 3000, ["Ana", "Bo"], last_names, seed=8)
     got = df.collect()
     assert [r.id for r in sorted(got)] == list(range(1250, 4250))
     assert len({r.student_id for r in got}) == 3000

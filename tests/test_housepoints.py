@@ -55,7 +55,8 @@ def test_transform_scores_and_writes_back(spark, cells, scratch):
         ("w1", 11, "South", 10, 4), ("w1", 10, "North", 6, 5)]
     assert sorted(tuple(r) for r in result.failed.collect()) == [("w2", "bad_header"), ("w3", "missing_tab")]
     after = store.cells()
-    results_tab = [tuple(r.cells) for r in after.where("workbook = 'w1' AND tab = 'results'").orderBy("row_no").collect()]
+    results_rows = after.where("workbook = 'w1' AND tab = 'results'").orderBy("row_no").collect()
+    results_tab = [tuple(r.cells) for r in results_rows]
     assert results_tab == [("house_id", "house_name", "total_points", "races_participated"),
                            ("11", "South", "10", "4"), ("10", "North", "6", "5")]
     detail = [tuple(r.cells) for r in after.where("workbook = 'w1' AND tab = 'placements_denormalized'")
@@ -102,7 +103,8 @@ def test_overwrite_tab(spark, scratch):
     store.commit(spark.createDataFrame([("t", "placements", 0, ["a", "b", "c", "d"])] +
                                        [("t", "placements", i, ["1", "2", "3", "4"]) for i in range(1, 6)] +
                                        [("t", "other", 0, ["x"])], tabs.CELL_SCHEMA))
-    rows = spark.createDataFrame([(2, None, 1), (1, 5, None), (1, 4, 2)], "race_id bigint, house_id bigint, place bigint")
+    rows = spark.createDataFrame([(2, None, 1), (1, 5, None), (1, 4, 2)],
+                                 "race_id bigint, house_id bigint, place bigint")
     got = [tuple(r) for r in hp.overwrite_tab(store, rows, "t", "placements", ["race_id", "house_id", "place"],
                                               ["race_id", "place", "house_id"]).orderBy("row_no").collect()]
     assert got == [(1, "1", "4", "2"), (2, "1", "5", ""), (3, "2", "", "1")]

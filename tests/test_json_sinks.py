@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from conftest import same_bag
 from sheetflow.plans import json_jobs

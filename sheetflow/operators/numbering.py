@@ -26,6 +26,9 @@ _TIE = "__nr_tie"
 _OFFSET = "__nr_offset"
 _FIRST = "__nr_first"
 
+# Largest group numbered with a plain per-group window; bigger groups take the split path.
+WINDOW_GROUP_LIMIT = 1_000_000
+
 
 def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
@@ -55,14 +58,17 @@ def _restart_per_group(staged: DataFrame, offsets: DataFrame, within: Sequence[s
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "position", start: int = 1,
-                within: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
+                within: Sequence[str] = (), partitions: int | None = None,
+                group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in the given order.
 
     ``order`` holds column names (ascending, NULLs last) or sort expressions.
     Rows that tie on every sort key take their numbers in an unspecified order.
     With ``within``, numbering restarts at ``start`` for each group of those
-    columns (the groups come first in the sort, so no group is gathered into
-    one task either).
+    columns.  The rows are checkpointed first and the largest group is
+    measured: groups of at most ``group_limit`` rows are numbered by a plain
+    window per group; otherwise the groups come first in a range-partitioned
+    order and are split across tasks, so no group is ever gathered into one.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -70,6 +76,13 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posit
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tied = df.withColumn(_TIE, F.monotonically_increasing_id())
+    if within:
+        tied = tied.checkpoint(eager=True)
+        largest = tied.groupBy(*within).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+        if largest <= group_limit:
+            per_group = Window.partitionBy(*within).orderBy(*_sort_cols(order), F.col(_TIE))
+            return tied.withColumn(name, (F.row_number().over(per_group) - 1 + F.lit(start)).cast("long")) \
+                .drop(_TIE)
     staged = (
         tied.repartitionByRange(max(1, partitions), *keys, F.col(_TIE))
         .sortWithinPartitions(*keys, F.col(_TIE))

@@ -29,7 +29,9 @@ def write_placements(placements: DataFrame, target: JsonFolder, folder: str,
     texts = F.array(*[F.col(c).cast("string") for c in PLACEMENT_COLUMNS])
     rows = labelled.select(F.lit(folder).alias("folder"), F.lit("placements").alias("title"), "row_label",
                            texts.alias("_json"))
-    target.write(shard_bodies(rows, ["folder", "title"], PLACEMENT_COLUMNS, "row_label", "_json", shard_rows))
+    written = rows.sparkSession.createDataFrame([(folder, "placements")], "folder string, title string")
+    target.write(shard_bodies(rows, ["folder", "title"], PLACEMENT_COLUMNS, "row_label", "_json", shard_rows),
+                 tabs=written)
     back, _ = jt.placements_scan(target.read().where(F.col("folder") == folder))
     return back.select(F.col("row_no").alias("row_label"), *PLACEMENT_COLUMNS)
 
@@ -44,7 +46,8 @@ def save_record_lists(json_tabs: DataFrame, target: JsonFolder, shard_rows: int
     """
     rows = jt.json_rows(jt.parsed_once(json_tabs), layout="records")
     texts = rows.withColumn("_json", F.transform("values", lambda v: F.to_json(v)))
-    target.write(shard_bodies(texts, jt.TITLE_KEYS, F.col("columns"), "row_no", "_json", shard_rows))
+    target.write(shard_bodies(texts, jt.TITLE_KEYS, F.col("columns"), "row_no", "_json", shard_rows),
+                 tabs=texts.select(*jt.TITLE_KEYS))
     back = jt.json_rows(jt.parsed_once(target.read()))
     entries = F.transform("columns", lambda c, i: F.struct(
         c.alias("column_name"), jt.variant_text(F.get("values", i)).alias("value")))
@@ -69,7 +72,8 @@ def export_workbooks(cells: DataFrame, target: JsonFolder, shard_rows: int = DEF
     empty = status.where(F.col("rows") == 0).join(tabs.headers(subset), tabs.TAB_KEYS).select(
         F.col("workbook").alias("folder"), F.col("table_name").alias("title"), F.lit(0).cast("long").alias("shard"),
         empty_tab_body(F.col("header")).alias("body"))
-    target.write(bodies.unionByName(empty))
+    target.write(bodies.unionByName(empty),
+                 tabs=status.select(F.col("workbook").alias("folder"), F.col("table_name").alias("title")))
     return status.select("workbook", "table_name", "rows", "columns")
 
 

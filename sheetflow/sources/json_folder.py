@@ -72,12 +72,18 @@ class JsonFolder:
             return self.spark.createDataFrame([], _LINES_SCHEMA)
         return self.spark.read.schema(_LINES_SCHEMA).text(latest)
 
-    def write(self, shards: DataFrame) -> int:
-        """Commit ``(folder, title, body)`` shards as whole tabs, replacing those tabs; returns the version."""
+    def write(self, shards: DataFrame, tabs: DataFrame | None = None) -> int:
+        """Commit ``(folder, title, body)`` shards as whole tabs, replacing those tabs; returns the version.
+
+        ``tabs`` may give the written ``(folder, title)`` pairs from cheaper
+        rows than the rendered shards, which are otherwise computed twice.
+        """
         new = shards.select(F.col("body").alias("value"), "folder", "title")
-        kept = self._lines().join(new.select("folder", "title").distinct(), ["folder", "title"], "left_anti")
         version = self._versions.next_version()
-        (kept.unionByName(new).write.mode("errorifexists").partitionBy("folder", "title")
+        if self._versions.latest() is not None:
+            written = (new if tabs is None else tabs).select("folder", "title").distinct()
+            new = self._lines().join(written, ["folder", "title"], "left_anti").unionByName(new)
+        (new.write.mode("errorifexists").partitionBy("folder", "title")
          .text(self._versions.path(version)))
         self._versions.mark(version)
         return version

@@ -125,12 +125,13 @@ def _assembled(columns: Column) -> Column:
     """Per shard: ``array<struct<row_key, values array<variant>>>`` with values aligned to ``columns``."""
     # Spark looks map keys up by scanning, so per-label lookups cost O(rows^2) per shard.  When every
     # column lists the same labels in the same order (checked exactly), values are zipped by position.
+    # ``_column_values`` (one value array per requested column) is computed once per shard beforehand.
     column_maps = F.map_values("as_columns")
     first_labels = F.map_keys(F.get(column_maps, 0))
     aligned = F.forall(column_maps, lambda m: F.map_keys(m) == first_labels)
-    column_values = F.transform(columns, lambda c: F.map_values(F.try_element_at("as_columns", c)))
     by_position = F.transform(first_labels, lambda label, i: F.struct(
-        label.cast("long").alias("row_key"), F.transform(column_values, lambda vs: F.get(vs, i)).alias("values")))
+        label.cast("long").alias("row_key"),
+        F.transform("_column_values", lambda vs: F.get(vs, i)).alias("values")))
     labels = F.array_distinct(F.flatten(F.transform(column_maps, F.map_keys)))
     by_lookup = F.transform(labels, lambda label: F.struct(
         label.cast("long").alias("row_key"),
@@ -175,6 +176,8 @@ def json_rows(parsed: DataFrame, columns: Sequence[str] | None = None, layout: s
     """
     meta = shard_meta(parsed, layout, columns)
     shards = parsed.join(meta, TITLE_KEYS + ["shard"])
+    shards = shards.withColumn("_column_values", F.when(F.col("layout") == "columns", F.transform(
+        "columns", lambda c: F.map_values(F.try_element_at("as_columns", c)))))
     exploded = shards.select(*TITLE_KEYS, "layout", "_offset", "columns", F.inline(_assembled(F.col("columns"))))
     row_no = F.when(F.col("layout") == "columns", F.col("row_key")).otherwise(F.col("_offset") + F.col("row_key"))
     return exploded.select(*TITLE_KEYS, row_no.cast("long").alias("row_no"), "columns", "values")

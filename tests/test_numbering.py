@@ -18,14 +18,15 @@ def test_hot_group_and_null_group(spark):
     hot = spark.range(0, 20000).select(F.lit("hot").alias("g"), F.col("id").alias("v"))
     small = spark.createDataFrame([("a", 5), ("a", 1), (None, 3), (None, 2), ("b", 9)], "g string, v bigint")
     df = hot.union(small)
-    got = number_rows(df, ["v"], name="n", within=["g"], partitions=8, start=0).collect()
-    by_group = {}
-    for r in got:
-        by_group.setdefault(r.g, []).append((r.n, r.v))
-    assert sorted(by_group["hot"]) == [(i, i) for i in range(20000)]
-    assert sorted(by_group["a"]) == [(0, 1), (1, 5)]
-    assert sorted(by_group[None]) == [(0, 2), (1, 3)]
-    assert by_group["b"] == [(0, 9)]
+    for limit in (1000, 1_000_000):
+        got = number_rows(df, ["v"], name="n", within=["g"], partitions=8, start=0, group_limit=limit).collect()
+        by_group = {}
+        for r in got:
+            by_group.setdefault(r.g, []).append((r.n, r.v))
+        assert sorted(by_group["hot"]) == [(i, i) for i in range(20000)]
+        assert sorted(by_group["a"]) == [(0, 1), (1, 5)]
+        assert sorted(by_group[None]) == [(0, 2), (1, 3)]
+        assert by_group["b"] == [(0, 9)]
 
 
 def test_ties_share_nothing(spark):

@@ -286,3 +286,156 @@ def column_oriented_body(labels: Column, names: Column, json_values: Column) ->
             F.lit('"'), e["l"].cast("string"), F.lit('":'), F.coalesce(F.get(e["v"], j), F.lit("null")))), ","),
         F.lit("}")))
     return F.concat(F.lit("{"), F.array_join(columns, ","), F.lit("}"))
+
+
+def _json_shards_sql(title: str | None) -> str:
+    """DuckDB SQL CTEs over json_tabs: top-level and second-level entries, and each usable shard's offset."""
+    where = f"WHERE title = '{title}'" if title else ""
+    return f"""
+s AS (
+    SELECT folder, title, shard, body, json_valid(body) AS ok FROM json_tabs {where}
+), top AS (
+    SELECT s.folder, s.title, s.shard, j.key AS k, j.value AS v, j.type AS t
+    FROM s, json_each(s.body) AS j WHERE s.ok
+), second AS (
+    SELECT top.folder, top.title, top.shard, top.k, top.t, j.key AS k2, j.value AS v2, j.type AS t2, j.id AS id2
+    FROM top, json_each(top.v) AS j WHERE top.t IN ('OBJECT', 'ARRAY')
+), shape AS (
+    SELECT s.folder, s.title, s.shard, s.ok, CASE WHEN s.ok THEN json_type(s.body) END AS root,
+           (SELECT coalesce(bool_and(t = 'OBJECT'), true) FROM top
+            WHERE top.folder = s.folder AND top.title = s.title AND top.shard = s.shard) AS all_objects,
+           (SELECT coalesce(bool_and(t = 'ARRAY'), true) FROM top
+            WHERE top.folder = s.folder AND top.title = s.title AND top.shard = s.shard) AS all_arrays,
+           (SELECT coalesce(bool_and(regexp_full_match(k2, '[0-9]+')), true) FROM second
+            WHERE second.folder = s.folder AND second.title = s.title AND second.shard = s.shard) AS numeric_labels
+    FROM s
+), layout AS (
+    SELECT folder, title, shard,
+           CASE WHEN NOT ok THEN 'invalid'
+                WHEN root = 'OBJECT' AND all_objects AND numeric_labels THEN 'columns'
+                WHEN root = 'OBJECT' AND all_arrays THEN 'arrays'
+                WHEN root = 'ARRAY' AND all_objects THEN 'records'
+                ELSE 'invalid' END AS layout
+    FROM shape
+), good AS (
+    SELECT * FROM layout WHERE (folder, title) NOT IN
+        (SELECT folder, title FROM layout WHERE layout = 'invalid')
+), sizes AS (
+    SELECT g.folder, g.title, g.shard, g.layout,
+           CASE WHEN g.layout = 'records' THEN (SELECT count(*) FROM top
+                    WHERE top.folder = g.folder AND top.title = g.title AND top.shard = g.shard)
+                WHEN g.layout = 'arrays' THEN (SELECT coalesce(max(json_array_length(top.v)), 0) FROM top
+                    WHERE top.folder = g.folder AND top.title = g.title AND top.shard = g.shard)
+                ELSE 0 END AS n
+    FROM good AS g
+), offsets AS (
+    SELECT *, coalesce(sum(n) OVER (PARTITION BY folder, title ORDER BY shard
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+    FROM sizes
+)"""
+
+
+def _json_rows_sql(title: str | None) -> str:
+    """DuckDB SQL: ``folder, title, layout, row_no, column_name, value, value_type, key_order``."""
+    return f"""
+WITH {_json_shards_sql(title).strip()}
+SELECT o.folder, o.title, o.layout,
+       CAST(CASE WHEN o.layout = 'columns' THEN CAST(x.k2 AS BIGINT)
+                 WHEN o.layout = 'arrays' THEN o.off + CAST(x.k2 AS BIGINT)
+                 ELSE o.off + CAST(x.k AS BIGINT) END AS BIGINT) AS row_no,
+       CASE WHEN o.layout = 'records' THEN x.k2 ELSE x.k END AS column_name,
+       x.v2 AS value, x.t2 AS value_type, x.id2 AS key_order
+FROM offsets AS o JOIN second AS x USING (folder, title, shard)
+"""
+
+
+def _integral_sql(value: str, kind: str) -> str:
+    return (f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN CAST({value} AS BIGINT) "
+            f"WHEN {kind} = 'DOUBLE' AND CAST({value} AS DOUBLE) = floor(CAST({value} AS DOUBLE)) "
+            f"THEN CAST(CAST({value} AS DOUBLE) AS BIGINT) END")
+
+
+# Reference SQL (DuckDB dialect) over a table named json_tabs: every folder's placements JSON tab.
+JSON_TABLE_SCAN_SQL = f"""
+WITH cells AS ({_json_rows_sql('placements')})
+SELECT folder, row_no,
+       max(CASE WHEN column_name = 'race_id' THEN {_integral_sql('value', 'value_type')} END) AS race_id,
+       max(CASE WHEN column_name = 'house_id' THEN {_integral_sql('value', 'value_type')} END) AS house_id,
+       max(CASE WHEN column_name = 'place' THEN {_integral_sql('value', 'value_type')} END) AS place
+FROM cells GROUP BY folder, row_no
+"""
+
+# Reference SQL (DuckDB dialect): every folder's sign ups JSON tab, typed.
+JSON_SIGNUPS_SCAN_SQL = f"""
+WITH cells AS ({_json_rows_sql('sign ups')})
+SELECT folder, row_no,
+       max(CASE WHEN column_name = 'student id' THEN {_integral_sql('value', 'value_type')} END) AS student_id,
+       max(CASE WHEN column_name = 'event' AND value_type = 'VARCHAR' THEN json_extract_string(value, '$') END)
+           AS event,
+       max(CASE WHEN column_name = 'fee' AND value_type IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN CAST(value AS DOUBLE) END) AS fee,
+       max(CASE WHEN column_name = 'created_at'
+                THEN epoch_ms({_integral_sql('value', 'value_type')}) END) AS created_at
+FROM cells GROUP BY folder, row_no
+"""
+
+# Reference SQL (DuckDB dialect): record-list JSON tabs as one text value per record and union column.
+RECORDS_TO_TABLE_SQL = f"""
+WITH {_json_shards_sql(None).strip()},
+records AS (
+    SELECT o.folder, o.title, o.shard, CAST(o.off + CAST(t.k AS BIGINT) AS BIGINT) AS row_no
+    FROM offsets AS o JOIN top AS t USING (folder, title, shard) WHERE o.layout = 'records'
+    AND (o.folder, o.title) NOT IN (SELECT folder, title FROM offsets WHERE layout <> 'records')
+), cells AS (
+    SELECT r.folder, r.title, r.row_no, x.k2 AS column_name, x.v2 AS value, x.t2 AS value_type, x.id2
+    FROM records AS r JOIN offsets AS o USING (folder, title, shard)
+    JOIN second AS x ON x.folder = r.folder AND x.title = r.title AND x.shard = r.shard
+                    AND CAST(o.off + CAST(x.k AS BIGINT) AS BIGINT) = r.row_no
+), firsts AS (
+    SELECT folder, title, column_name, min(row_no) AS first_row FROM cells GROUP BY ALL
+), ordered AS (
+    SELECT f.folder, f.title, f.column_name,
+           row_number() OVER (PARTITION BY f.folder, f.title ORDER BY f.first_row,
+                              (SELECT min(c.id2) FROM cells AS c WHERE c.folder = f.folder AND c.title = f.title
+                               AND c.row_no = f.first_row AND c.column_name = f.column_name)) AS position
+    FROM firsts AS f
+)
+SELECT r.folder, r.title, r.row_no, CAST(k.position AS BIGINT) AS position, k.column_name,
+       CASE WHEN c.value_type = 'VARCHAR' THEN json_extract_string(c.value, '$')
+            WHEN c.value_type = 'NULL' THEN NULL ELSE CAST(c.value AS VARCHAR) END AS value
+FROM records AS r JOIN ordered AS k USING (folder, title)
+LEFT JOIN cells AS c ON c.folder = r.folder AND c.title = r.title AND c.row_no = r.row_no
+                     AND c.column_name = k.column_name
+"""
+
+# Reference SQL (DuckDB dialect): record lists as saved column-oriented and read back.
+RECORDS_SAVED_SQL = f"""
+SELECT folder, title, row_no AS label, column_name, value FROM ({RECORDS_TO_TABLE_SQL})
+"""
+
+# Reference SQL (DuckDB dialect): the load report of every JSON tab of every folder.
+JSON_FOLDER_INGEST_SQL = f"""
+WITH {_json_shards_sql(None).strip()},
+status AS (
+    SELECT folder, title, bool_or(layout = 'invalid') AS bad FROM layout GROUP BY folder, title
+), shard_rows AS (
+    SELECT o.folder, o.title, o.shard,
+           CASE WHEN o.layout = 'columns' THEN (SELECT count(DISTINCT x.k2) FROM second AS x
+                    WHERE x.folder = o.folder AND x.title = o.title AND x.shard = o.shard)
+                ELSE o.n END AS n
+    FROM offsets AS o
+), names AS (
+    SELECT o.folder, o.title, CASE WHEN o.layout = 'records' THEN x.k2 ELSE x.k END AS column_name
+    FROM offsets AS o JOIN second AS x USING (folder, title, shard)
+    UNION ALL
+    SELECT o.folder, o.title, t.k FROM offsets AS o JOIN top AS t USING (folder, title, shard)
+    WHERE o.layout IN ('columns', 'arrays')
+)
+SELECT s.folder, s.title, replace(s.title, ' ', '_') AS table_name,
+       CASE WHEN s.bad THEN 'malformed' ELSE 'loaded' END AS status,
+       CASE WHEN NOT s.bad THEN (SELECT CAST(coalesce(sum(r.n), 0) AS BIGINT) FROM shard_rows AS r
+                                 WHERE r.folder = s.folder AND r.title = s.title) END AS rows,
+       CASE WHEN NOT s.bad THEN (SELECT CAST(count(DISTINCT m.column_name) AS BIGINT) FROM names AS m
+                                 WHERE m.folder = s.folder AND m.title = s.title) END AS columns
+FROM status AS s
+"""

@@ -189,3 +189,8 @@ SELECT CAST(row_number() OVER (ORDER BY race_id, place NULLS LAST, house_id NULL
        race_id, house_id, place
 FROM placements
 """
+
+# Reference SQL (DuckDB dialect): the export report, one row per loadable tab.
+WORKBOOK_TO_JSON_FOLDER_SQL = f"""
+SELECT workbook, table_name, rows, columns FROM ({tabs.WORKBOOK_INGEST_SQL}) WHERE status = 'loaded'
+"""

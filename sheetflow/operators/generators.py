@@ -5,7 +5,7 @@ the distinct keys of existing tables; every random choice is a seeded hash of
 the row's keys (see ``functions.random``), so output does not depend on
 partitioning and a retried task redraws the same values.  Choosing a value from
 a large vocabulary or a house key from the house table is an equi-join on a
-drawn 0-based index, so neither list ever passes through the driver.
+drawn 0-based index, so neither list ever passes through the Spark driver.
 """
 
 from __future__ import annotations

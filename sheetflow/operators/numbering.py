@@ -5,7 +5,7 @@ single task.  Here the rows are range-partitioned on the sort keys (plus a
 unique tie-break so that equal keys can still be split across partitions),
 sorted inside each partition, and numbered locally; each partition's offset is
 the total of the partitions before it.  Only one count per partition reaches
-the driver side of the plan, so the offsets table is bounded by the partition
+the Spark driver side of the plan, so the offsets table is bounded by the partition
 count and is safe to broadcast.  The staged rows are checkpointed so the count
 pass and the numbering pass see the same partition contents even if a task is
 retried.

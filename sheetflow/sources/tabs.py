@@ -261,7 +261,7 @@ def _one_tab(cells: DataFrame, workbook: str, tab: str) -> tuple[DataFrame, list
 def promote_header(cells: DataFrame, workbook: str, tab: str) -> DataFrame:
     """One tab as a table whose columns are its header cells, all text, in sheet order.
 
-    Only the header row reaches the driver.  A header-only tab gives no rows;
+    Only the header row reaches the Spark driver.  A header-only tab gives no rows;
     a missing or repeated header raises.
     """
     rows, names = _one_tab(cells, workbook, tab)

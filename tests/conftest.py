@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder, a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, the test-data folder, DuckDB reference SQL."""
 
 from __future__ import annotations
 

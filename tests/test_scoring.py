@@ -1,4 +1,4 @@
-"""Scoring joins, points, standings and detail: a hand-worked case and SQL oracles."""
+"""Scoring joins, points, standings and detail: a hand-worked case and reference SQL."""
 
 from __future__ import annotations
 

@@ -393,3 +393,13 @@ SELECT v.workbook, v.tab, v.table_name,
        CASE WHEN NOT v.name_ok THEN 'bad_name' WHEN c.same > 1 THEN 'exists' ELSE 'created' END AS status
 FROM v LEFT JOIN c USING (workbook, fold)
 """
+
+REPEATED_HEADER_TABS_SQL = """
+WITH h AS (
+    SELECT workbook, tab, unnest(cells) AS name, generate_subscripts(cells, 1) AS pos
+    FROM tab_cells WHERE row_no = 0
+), counted AS (
+    SELECT workbook, tab, name, min(pos) AS first_pos FROM h GROUP BY workbook, tab, name HAVING count(*) > 1
+)
+SELECT workbook, tab, list(name ORDER BY first_pos) AS repeated FROM counted GROUP BY workbook, tab
+"""

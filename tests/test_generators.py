@@ -163,3 +163,21 @@ def test_emails_match_full_unicode_lowercase(spark, sf001):
     want = {i: (None if f is None or last is None else f"{f.lower()}.{last.lower()}@example.edu")
             for i, f, last in stored}
     assert dict(rows(gen.student_emails(spark.read.parquet(path)))) == want
+
+
+def test_generator_statistics_on_tables(spark, sf001):
+    placements = jobs.gen_placements_job(spark, sf001, seed=17)
+    races = spark.read.parquet(os.path.join(sf001, "races.parquet"))
+    houses = spark.read.parquet(os.path.join(sf001, "houses.parquet"))
+    race_count = races.select("id").distinct().count()
+    per_race = placements.groupBy("race_id").agg(F.count(F.lit(1)).alias("n"), F.max("place").alias("top"),
+                                                 F.countDistinct("place").alias("d"))
+    assert per_race.where("n <> top OR n <> d OR n > 5").count() == 0
+    assert abs(placements.count() / race_count - 3) < 0.06
+    assert placements.join(houses.select(F.col("id").alias("house_id")).distinct(), "house_id", "left_anti").count() == 0
+    assert placements.join(races.select(F.col("id").alias("race_id")).distinct(), "race_id", "left_anti").count() == 0
+    names = collections.Counter(r.name for r in jobs.gen_races_job(spark, sf001, seed=17).collect())
+    assert len(names) == 36 and all(abs(v / sum(names.values()) - 1 / 36) < 0.1 / 36 for v in names.values())
+    grades = collections.Counter(r.value for r in jobs.random_int_job(spark, sf001, seed=17).collect())
+    assert set(grades) == set(range(1, 13))
+    assert all(abs(v / sum(grades.values()) - 1 / 12) < 0.1 / 12 for v in grades.values())

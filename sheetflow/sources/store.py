@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sheetflow.functions.text import ascii_lower
@@ -110,16 +110,31 @@ class WorkbookStore:
         self._versions.mark(version)
         return version
 
-    def replace_tabs(self, new_tabs: DataFrame, base: DataFrame | None = None) -> int:
+    def replace_tabs(self, new_tabs: DataFrame, base: DataFrame | None = None,
+                     measure: Sequence[tuple[str, str]] = ()) -> int | tuple[int, dict]:
         """Commit ``base`` (the current cells by default) with whole tabs replaced or added.
 
         Every (workbook, tab) present in ``new_tabs`` is dropped from the base
         and replaced by the new rows; all other tabs are copied unchanged.
+        With ``measure``, the grid rows and header length of those (workbook,
+        tab) pairs are counted while the version is written (``df.observe``,
+        no second scan) and returned as ``{(workbook, tab): (rows, columns)}``.
         """
         base = self.cells() if base is None else base
         replaced = new_tabs.select(*TAB_KEYS).distinct()
         kept = base.join(replaced, TAB_KEYS, "left_anti")
-        return self.commit(kept.unionByName(new_tabs.select(*base.columns)))
+        merged = kept.unionByName(new_tabs.select(*base.columns))
+        if not measure:
+            return self.commit(merged)
+        observation = Observation("tab_extent")
+        metrics = []
+        for i, (workbook, tab) in enumerate(measure):
+            in_tab = (F.col("workbook") == workbook) & (F.col("tab") == tab)
+            metrics += [F.sum(F.when(in_tab & (F.col("row_no") > 0), 1).otherwise(0)).alias(f"rows_{i}"),
+                        F.max(F.when(in_tab & (F.col("row_no") == 0), F.size("cells"))).alias(f"cols_{i}")]
+        version = self.commit(merged.observe(observation, *metrics))
+        found = observation.get
+        return version, {pair: (found[f"rows_{i}"], found[f"cols_{i}"]) for i, pair in enumerate(measure)}
 
     def tab(self, workbook: str, tab: str, version: int | None = None) -> DataFrame:
         """One tab's grid rows."""

@@ -179,6 +179,33 @@ def tab_scan_typed(cells: DataFrame) -> DataFrame:
     return rows.select(*TAB_KEYS, "row_no", F.inline(entries))
 
 
+def tab_sizes(cells: DataFrame) -> DataFrame:
+    """One pass over the grid rows: per tab, data rows, header length and whether the header is usable."""
+    return cells.groupBy(*TAB_KEYS).agg(
+        F.sum(F.when(F.col("row_no") > 0, 1).otherwise(0)).cast("long").alias("data_rows"),
+        F.max(F.when(F.col("row_no") == 0, F.size("cells"))).cast("long").alias("header_len"),
+        F.max(F.when(F.col("row_no") == 0, F.size(F.array_distinct("cells")) == F.size("cells")))
+        .alias("header_ok"))
+
+
+def _named(titles: DataFrame, existing: DataFrame | None) -> DataFrame:
+    titles = titles.withColumn("table_name", normalized_title("tab")) \
+        .withColumn("_ok", valid_table_name("table_name")).withColumn("_fold", ascii_lower("table_name"))
+    clashes = titles.where("_ok").groupBy("workbook", "_fold").agg(F.count(F.lit(1)).alias("_same"))
+    named = titles.join(clashes, ["workbook", "_fold"], "left")
+    if existing is not None:
+        present = existing.select("workbook", ascii_lower("table_name").alias("_fold")).distinct() \
+            .withColumn("_present", F.lit(True))
+        return named.join(present, ["workbook", "_fold"], "left")
+    return named.withColumn("_present", F.lit(None).cast("boolean"))
+
+
+def _name_status() -> Column:
+    return (F.when(~F.col("_ok"), F.lit("bad_name"))
+            .when((F.col("_same") > 1) | F.coalesce(F.col("_present"), F.lit(False)), F.lit("exists"))
+            .otherwise(F.lit("created")))
+
+
 def tab_names(cells: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Table names for every (workbook, tab) and whether each can be created.
 
@@ -188,20 +215,8 @@ def tab_names(cells: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     case, a name in ``existing(workbook, table_name)`` or another title's name
     in the same workbook (every such title); else ``created``.
     """
-    titles = cells.select(*TAB_KEYS).distinct().withColumn("table_name", normalized_title("tab"))
-    titles = titles.withColumn("_ok", valid_table_name("table_name")).withColumn("_fold", ascii_lower("table_name"))
-    clashes = titles.where("_ok").groupBy("workbook", "_fold").agg(F.count(F.lit(1)).alias("_same"))
-    named = titles.join(clashes, ["workbook", "_fold"], "left")
-    if existing is not None:
-        present = existing.select("workbook", ascii_lower("table_name").alias("_fold")).distinct() \
-            .withColumn("_present", F.lit(True))
-        named = named.join(present, ["workbook", "_fold"], "left")
-    else:
-        named = named.withColumn("_present", F.lit(None).cast("boolean"))
-    status = (F.when(~F.col("_ok"), F.lit("bad_name"))
-              .when((F.col("_same") > 1) | F.coalesce(F.col("_present"), F.lit(False)), F.lit("exists"))
-              .otherwise(F.lit("created")))
-    return named.select(*TAB_KEYS, "table_name", status.alias("status"))
+    named = _named(cells.select(*TAB_KEYS).distinct(), existing)
+    return named.select(*TAB_KEYS, "table_name", _name_status().alias("status"))
 
 
 def ingest_status(cells: DataFrame) -> DataFrame:
@@ -210,23 +225,18 @@ def ingest_status(cells: DataFrame) -> DataFrame:
     ``status`` is ``bad_name``, then ``name_clash`` (another tab of the
     workbook gives the same name ignoring ASCII case), then ``bad_header``
     (a repeated header name), else ``loaded``; ``rows`` (data rows) and
-    ``columns`` (header length) are set for loaded tabs only.
+    ``columns`` (header length) are set for loaded tabs only.  Names and sizes
+    come from a single aggregate over the grid rows.
     """
-    names = tab_names(cells).withColumn(
-        "status", F.when(F.col("status") == "exists", F.lit("name_clash")).otherwise(F.col("status")))
-    sizes = cells.groupBy(*TAB_KEYS).agg(
-        F.sum(F.when(F.col("row_no") > 0, 1).otherwise(0)).cast("long").alias("_rows"),
-        F.max(F.when(F.col("row_no") == 0, F.size("cells"))).cast("long").alias("_columns"),
-        F.max(F.when(F.col("row_no") == 0, F.size(F.array_distinct("cells")) == F.size("cells")))
-        .alias("_header_ok"))
-    joined = names.join(sizes, TAB_KEYS)
-    status = (F.when(F.col("status") != "created", F.col("status"))
-              .when(~F.coalesce(F.col("_header_ok"), F.lit(False)), F.lit("bad_header"))
+    named = _named(tab_sizes(cells), None)
+    status = (F.when(~F.col("_ok"), F.lit("bad_name"))
+              .when(F.col("_same") > 1, F.lit("name_clash"))
+              .when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("bad_header"))
               .otherwise(F.lit("loaded")))
     loaded = status == "loaded"
-    return joined.select(*TAB_KEYS, "table_name", status.alias("status"),
-                         F.when(loaded, F.col("_rows")).alias("rows"),
-                         F.when(loaded, F.col("_columns")).alias("columns"))
+    return named.select(*TAB_KEYS, "table_name", status.alias("status"),
+                        F.when(loaded, F.col("data_rows")).alias("rows"),
+                        F.when(loaded, F.col("header_len")).alias("columns"))
 
 
 def text_grid(rows: DataFrame, tab: str, columns: Sequence[str], row_no: str = "row_no",

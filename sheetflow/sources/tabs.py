@@ -170,13 +170,16 @@ def tab_scan_typed(cells: DataFrame) -> DataFrame:
     double_value, text_value.  BIGINT cells drop commas (``1,000`` is 1000) and
     blanks become NULL; DOUBLE cells likewise; STRING cells stay exactly as stored.
     """
-    rows = typed_rows(cells)
-    entries = F.transform("header", lambda name, i: F.struct(
-        (i + 1).cast("long").alias("position"), name.alias("column_name"),
-        F.get("values", i)["long_value"].alias("long_value"),
-        F.get("values", i)["double_value"].alias("double_value"),
-        F.get("values", i)["text_value"].alias("text_value")))
-    return rows.select(*TAB_KEYS, "row_no", F.inline(entries))
+    # Grid rows are short, so header positions are exploded first (carrying the row's cells) and
+    # each cell is parsed by ordinary, code-generated expressions.
+    joined = data_rows(cells).join(tab_schemas(cells), TAB_KEYS)
+    exploded = joined.select(*TAB_KEYS, "row_no", "cells", "types",
+                             F.posexplode("header").alias("_i", "column_name"))
+    position = (F.col("_i") + 1).cast("long")
+    value = typed_value(cell_at("cells", position), F.get("types", F.col("_i")))
+    return exploded.select(*TAB_KEYS, "row_no", position.alias("position"), "column_name",
+                           value["long_value"].alias("long_value"), value["double_value"].alias("double_value"),
+                           value["text_value"].alias("text_value"))
 
 
 def tab_sizes(cells: DataFrame) -> DataFrame:

@@ -252,3 +252,35 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY race_id, place NULLS LAST, house_id, nam
        race_id, name, house_id, house_name, place, points
 FROM d
 """
+
+
+def student_house_roster(students: DataFrame, memberships: DataFrame, houses: DataFrame,
+                         placements: DataFrame, races: DataFrame) -> DataFrame:
+    """Each student with each house they belong to and that house's standing.
+
+    Students are taken once per id (repeated ids are copies); a membership is a
+    distinct (student id, house id) pair, so a student listed in two houses
+    appears twice.  Memberships whose student or house is unknown drop out; a
+    house id with two names gives a row per name.  ``total_points`` is the
+    house's standing total, NULL when the house has no scored placement.
+    """
+    s = students.dropDuplicates(["id"]).select("id", "student_id", "first_name", "last_name", "grade")
+    m = memberships.select("id", "house_id").where(F.col("house_id").isNotNull()).distinct()
+    h = houses.select(F.col("id").alias("house_id"), "house_name").distinct()
+    standing = standings_unordered(placements, houses, races).select("house_id", "house_name", "total_points")
+    joined = s.join(m, "id").join(h, "house_id")
+    with_points = joined.join(standing, [joined["house_id"] == standing["house_id"],
+                                         joined["house_name"].eqNullSafe(standing["house_name"])], "left")
+    return with_points.select(s["id"], "student_id", "first_name", "last_name", "grade", joined["house_id"],
+                              joined["house_name"], "total_points")
+
+
+STUDENT_HOUSE_ROSTER_SQL = f"""
+WITH s AS (SELECT DISTINCT id, student_id, first_name, last_name, grade FROM students),
+m AS (SELECT DISTINCT id, house_id FROM students_houses WHERE house_id IS NOT NULL),
+h AS (SELECT DISTINCT id AS house_id, house_name FROM houses),
+standing AS ({HOUSE_STANDINGS_SQL.split('ORDER BY')[0]})
+SELECT s.id, s.student_id, s.first_name, s.last_name, s.grade, h.house_id, h.house_name, standing.total_points
+FROM s JOIN m ON s.id = m.id JOIN h ON m.house_id = h.house_id
+LEFT JOIN standing ON standing.house_id = h.house_id AND standing.house_name IS NOT DISTINCT FROM h.house_name
+"""

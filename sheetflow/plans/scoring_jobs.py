@@ -86,3 +86,9 @@ def placement_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Placements the standings drop or score 0, and races whose places are not 1..k."""
     p, r, h = _tables(spark, tables_dir, "placements", "races", "houses")
     return quality.placement_anomalies(p, r, h)
+
+
+def student_house_roster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every student with their houses and each house's standing total."""
+    s, m, h, p, r = _tables(spark, tables_dir, "students", "students_houses", "houses", "placements", "races")
+    return scoring.student_house_roster(s, m, h, p, r)

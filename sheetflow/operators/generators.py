@@ -29,6 +29,8 @@ RACE_ADJECTIVES = ["Amber", "Brisk", "Coastal", "Daring", "Early", "Final"]
 RACE_NOUNS = ["Relay", "Mile", "Hurdles", "Derby", "Steeplechase", "Shuttle"]
 
 _IDX = "_idx"
+# Vocabularies of at most this many distinct words are picked from a literal array, larger ones by a join.
+LITERAL_VOCABULARY_LIMIT = 1000
 
 
 def sequence_ids(spark: SparkSession, count: int, offset: int) -> DataFrame:
@@ -63,9 +65,16 @@ def pick_from(df: DataFrame, vocabulary: Sequence[str] | DataFrame, out: str, se
     if not isinstance(vocabulary, DataFrame):
         return df.withColumn(out, random_pick(list(vocabulary), seed, tag, *keys))
     word_column = word_column or vocabulary.columns[0]
-    numbered, size = indexed(vocabulary, word_column)
+    words = distinct_keys(vocabulary, word_column)
+    size = words.count()
     if size == 0:
         raise ValueError("vocabulary must not be empty")
+    if size <= LITERAL_VOCABULARY_LIMIT:
+        # Proven small: the words, in Spark's own ascending order, become a literal array.  The drawn
+        # position is the same as on the join path, so the picks are identical.
+        listed = [r[0] for r in words.orderBy(F.col(word_column).asc()).collect()]
+        return df.withColumn(out, random_pick(listed, seed, tag, *keys))
+    numbered = number_rows(words, [word_column], name=_IDX, start=0)
     words = numbered.select(F.col(_IDX).alias(f"_{out}_idx"), F.col(word_column).alias(out))
     drawn = df.withColumn(f"_{out}_idx", F.pmod(draw(seed, tag, *keys), F.lit(size)))
     return drawn.join(words, f"_{out}_idx").drop(f"_{out}_idx")

@@ -181,3 +181,12 @@ def test_generator_statistics_on_tables(spark, sf001):
     grades = collections.Counter(r.value for r in jobs.random_int_job(spark, sf001, seed=17).collect())
     assert set(grades) == set(range(1, 13))
     assert all(abs(v / sum(grades.values()) - 1 / 12) < 0.1 / 12 for v in grades.values())
+
+
+def test_vocabulary_paths_pick_the_same(spark, monkeypatch):
+    keys = spark.range(0, 3000)
+    vocab = spark.createDataFrame([(f"w{i:03d}",) for i in range(40)] + [(None,), ("w005",)], "word string")
+    literal = dict(rows(gen.random_picks(keys, vocab, seed=4, word_column="word")))
+    monkeypatch.setattr(gen, "LITERAL_VOCABULARY_LIMIT", 0)
+    joined = dict(rows(gen.random_picks(keys, vocab, seed=4, word_column="word")))
+    assert literal == joined and len(set(literal.values())) == 40

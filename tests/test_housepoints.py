@@ -129,3 +129,19 @@ def test_transform_matches_typed_scoring(spark, sf001, scratch):
     p, h, r = hp.workbook_tables(cells.where(F.col("workbook").isin(ok)))
     want = scoring.standings_unordered(p, h, r, by=["workbook"])
     assert same_bag([tuple(x) for x in result.standings.collect()], [tuple(x) for x in want.collect()])
+
+
+def test_failed_write_keeps_the_old_tab(spark, scratch):
+    store = WorkbookStore(spark, scratch + "/wb")
+    store.commit(spark.createDataFrame([("t", "placements", 0, ["race_id"]), ("t", "placements", 1, ["1"])],
+                                       tabs.CELL_SCHEMA))
+    before = sorted(tuple(r) for r in store.cells().collect())
+    broken = spark.createDataFrame([("t", "placements", 0, ["race_id"])], tabs.CELL_SCHEMA) \
+        .withColumn("cells", F.when(F.col("row_no") == 0, F.raise_error(F.lit("write interrupted")))
+                    .otherwise(F.col("cells")).cast("array<string>"))
+    with pytest.raises(Exception):
+        store.replace_tabs(broken)
+    assert store.current_version() == 1
+    assert sorted(tuple(r) for r in store.cells().collect()) == before
+    store.replace_tabs(spark.createDataFrame([("t", "placements", 0, ["x"])], tabs.CELL_SCHEMA))
+    assert [tuple(r.cells) for r in store.tab("t", "placements").collect()] == [("x",)]

@@ -56,3 +56,14 @@ def test_repeated_header_and_grid(spark, scratch):
     grid = book.to_grid("wb")
     assert [tuple(r) for r in tabs.bad_headers(grid).select("tab").collect()] == [("scratch",)]
     assert grid.where("row_no = 1").first().cells == ["1", "2", "3"]
+
+
+def test_failed_write_keeps_the_old_tab(spark, scratch):
+    from pyspark.sql import functions as F
+    book = CsvWorkbook(spark, scratch + "/book")
+    book.write_tab("t", spark.createDataFrame([("1",)], "a string"))
+    broken = spark.createDataFrame([("2",)], "a string") \
+        .withColumn("a", F.raise_error(F.lit("interrupted")).cast("string"))
+    with pytest.raises(Exception):
+        book.write_tab("t", broken)
+    assert [tuple(r) for r in book.read_tab("t").collect()] == [(1, "1")]

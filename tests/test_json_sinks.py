@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 
 from conftest import same_bag
 from sheetflow.plans import json_jobs
@@ -76,3 +78,14 @@ def test_ingest_folders_types(spark, scratch):
     assert got[0][:2] == (1, 1.25) and str(got[0][2]) == "2026-09-01 00:00:00" and got[0][3] == "007"
     assert got[1] == (2, 3.0, None, "7")
     assert [tuple(r) for r in catalog.table("f", "races").collect()] == [(1, "Mile"), (2, None)]
+
+
+def test_failed_json_write_keeps_the_old_folder(spark, scratch):
+    from pyspark.sql import functions as F
+    folder = JsonFolder(spark, scratch + "/json")
+    good = spark.createDataFrame([("f", "t", '{"a": {"0": 1}}')], "folder string, title string, body string")
+    folder.write(good)
+    broken = good.withColumn("body", F.raise_error(F.lit("interrupted")).cast("string"))
+    with pytest.raises(Exception):
+        folder.write(broken)
+    assert [tuple(r)[3] for r in folder.read().collect()] == ['{"a": {"0": 1}}']

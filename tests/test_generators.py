@@ -174,8 +174,10 @@ def test_generator_statistics_on_tables(spark, sf001):
                                                  F.countDistinct("place").alias("d"))
     assert per_race.where("n <> top OR n <> d OR n > 5").count() == 0
     assert abs(placements.count() / race_count - 3) < 0.06
-    assert placements.join(houses.select(F.col("id").alias("house_id")).distinct(), "house_id", "left_anti").count() == 0
-    assert placements.join(races.select(F.col("id").alias("race_id")).distinct(), "race_id", "left_anti").count() == 0
+    house_ids = houses.select(F.col("id").alias("house_id")).distinct()
+    race_ids = races.select(F.col("id").alias("race_id")).distinct()
+    assert placements.join(house_ids, "house_id", "left_anti").count() == 0
+    assert placements.join(race_ids, "race_id", "left_anti").count() == 0
     names = collections.Counter(r.name for r in jobs.gen_races_job(spark, sf001, seed=17).collect())
     assert len(names) == 36 and all(abs(v / sum(names.values()) - 1 / 36) < 0.1 / 36 for v in names.values())
     grades = collections.Counter(r.value for r in jobs.random_int_job(spark, sf001, seed=17).collect())

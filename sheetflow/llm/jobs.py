@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm import decontamination, language, outliers, packing, quality, token_files, toxicity
+from sheetflow.llm import decontamination, language, near_duplicates, outliers, packing, quality, token_files, toxicity
 from sheetflow.llm.common import table
 from sheetflow.llm.tokens import read_tokenizer
 from sheetflow.session import scratch_path
@@ -37,6 +37,12 @@ def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "page_id", "declared", "language", "confidence", "accepted")
 
 
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, and how many documents it is linked to."""
+    found = near_duplicates.find_near_duplicates(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.col("near_class").alias("class_id"), "n_links", "is_first")
+
+
 def _fold(folds: int) -> Column:
     """Which of ``folds`` evaluation folds a document belongs to, fixed by its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

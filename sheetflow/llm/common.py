@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,3 +78,31 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = 256) ->
     values = batch.column(column)
     for start in range(0, len(values), size):
         yield start, values.slice(start, size).to_pylist()
+
+
+def in_blocks(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Deal rows (key, row, members) so that any two of a key's ``members`` rows meet in some (key, p, q).
+
+    Keys of up to ``size`` members stay whole.  ``block`` tells the two sides of p != q apart.
+    """
+    blocks = F.ceil(F.col("members") / size).cast("int")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("row"), blocks).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rows = rows.withColumns({"p": F.least("block", "other"), "q": F.greatest("block", "other")}).drop("other", "members")
+    return rows.repartition(shuffle_width(rows.sparkSession), key, "p", "q").sortWithinPartitions(key, "p", "q")
+
+
+def key_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each (key, p, q) of sorted batches."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if rest is not None:
+            table = pa.concat_tables([rest, table])
+        marks = np.stack([table[c].to_numpy() for c in (key, "p", "q")])
+        cuts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1).tolist()]
+        for a, b in pairwise(cuts):
+            yield table.slice(a, b - a)
+        rest = table.slice(cuts[-1]) if table.num_rows else None
+    if rest is not None:
+        yield rest

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm import decontamination, language, near_duplicates, outliers, packing, quality, token_files, toxicity
+from sheetflow.llm import decontamination, language, near_duplicates, outliers, packing, quality, repeats, token_files, toxicity
 from sheetflow.llm.common import table
 from sheetflow.llm.tokens import read_tokenizer
 from sheetflow.session import scratch_path
@@ -43,6 +43,12 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.col("near_class").alias("class_id"), "n_links", "is_first")
 
 
+def repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    found = repeats.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def _fold(folds: int) -> Column:
     """Which of ``folds`` evaluation folds a document belongs to, fixed by its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetflow.llm.common import add_columns, store, text_slices
+from sheetflow.llm.common import add_columns, store, text_slices, without
 
 #: The class of texts in none of the languages the model knows.
 UNKNOWN = "und"
@@ -118,8 +118,10 @@ def train_text_model(texts: DataFrame, size: int = TRAINING_TEXTS) -> TextModel:
     return TextModel([*languages, UNKNOWN], np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
-def identify_languages(rows: DataFrame, model: TextModel) -> DataFrame:
-    """Add language, confidence and accepted to ``rows`` with text, declared, suffix, host and domain; text goes.
+def identify_languages(rows: DataFrame, model: TextModel, keep_text: bool = False) -> DataFrame:
+    """Add language, confidence and accepted to ``rows`` with text, declared, suffix, host and domain.
+
+    The text itself is left out of the result unless ``keep_text``.
 
     Evidence that is null counts neither way.  Accepted rows have a known language with a posterior of at
     least CONFIDENCE and some letters in their text; null and empty texts are not accepted.  Every row stays.
@@ -139,7 +141,8 @@ def identify_languages(rows: DataFrame, model: TextModel) -> DataFrame:
 
     lettered = rows.withColumn("has_letters", F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False)))
     read = add_columns(lettered, [T.StructField(c, T.DoubleType()) for c in own], make)
-    read = store(read.drop("text"), "language-evidence")
+    whole_text = ["text"] if keep_text else []
+    read = store(read if keep_text else read.drop("text"), "language-evidence")
 
     sums = [F.sum(c).alias(c) for c in own]
     whole = read.agg(*sums).first()
@@ -174,7 +177,7 @@ def identify_languages(rows: DataFrame, model: TextModel) -> DataFrame:
         F.col(f"score_{own[0]}").alias("s"), F.lit(codes[0]).alias("code"))
     joined = joined.withColumn("best", best)
     share = 1 / sum(F.exp(F.col(f"score_{c}") - F.col("best.s")) for c in own)
-    kept = [c for c in rows.columns if c not in ("text", "language", "confidence", "accepted")]
+    kept = whole_text + [c for c in without(rows, ["text", "language", "confidence", "accepted"])]
     accepted = (F.col("best.code") != UNKNOWN) & (share >= CONFIDENCE) & F.col("has_letters")
     return joined.select(*kept, F.col("best.code").alias("language"), share.alias("confidence"),
                          accepted.alias("accepted"))

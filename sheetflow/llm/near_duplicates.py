@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
 from math import comb
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetflow.llm.common import add_columns, shuffle_width, store, text_slices, without
+from sheetflow.llm.common import add_columns, in_blocks, key_groups, store, text_slices, without
 from sheetflow.llm.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -135,34 +134,6 @@ def strongest_forest(signatures: np.ndarray, least: dict[int, int]) -> list[tupl
     return pairs
 
 
-def _in_blocks(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """Deal rows (key, row, members) so that any two of a key's ``members`` rows meet in some (key, p, q).
-
-    Keys of up to ``size`` members stay whole.  ``block`` tells the two sides of p != q apart.
-    """
-    blocks = F.ceil(F.col("members") / size).cast("int")
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("row"), blocks).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rows = rows.withColumns({"p": F.least("block", "other"), "q": F.greatest("block", "other")}).drop("other", "members")
-    return rows.repartition(shuffle_width(rows.sparkSession), key, "p", "q").sortWithinPartitions(key, "p", "q")
-
-
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of each (key, p, q) of sorted batches."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        if rest is not None:
-            table = pa.concat_tables([rest, table])
-        marks = np.stack([table[c].to_numpy() for c in (key, "p", "q")])
-        cuts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1).tolist()]
-        for a, b in pairwise(cuts):
-            yield table.slice(a, b - a)
-        rest = table.slice(cuts[-1]) if table.num_rows else None
-    if rest is not None:
-        yield rest
-
-
 def candidate_pairs(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Pairs (a, b) of rows that connect all likely partners among ``texts`` (row, signature, bands)."""
     least = least_matches(threshold)
@@ -172,7 +143,7 @@ def candidate_pairs(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
-        for group in _groups(batches, "bucket"):
+        for group in key_groups(batches, "bucket"):
             rows = group["row"].to_numpy()
             raw = np.frombuffer(b"".join(group["signature"].to_pylist()), dtype=np.uint8).reshape(len(rows), VALUES)
             found += [(int(rows[a]), int(rows[b])) for a, b in strongest_forest(raw, least)]
@@ -181,7 +152,7 @@ def candidate_pairs(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame
                 found = []
         yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return _in_blocks(members, "bucket", BUCKET_BLOCK).mapInArrow(run, "a long, b long").distinct()
+    return in_blocks(members, "bucket", BUCKET_BLOCK).mapInArrow(run, "a long, b long").distinct()
 
 
 def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -215,7 +186,7 @@ def exact_links(groups: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        for group in _groups(batches, "group"):
+        for group in key_groups(batches, "group"):
             rows, copies, block = (group[c].to_numpy() for c in ("row", "copies", "block"))
             links = similar([shingler(t) for t in group["text"].to_pylist()], threshold)
             if group["p"][0] != group["q"][0]:
@@ -230,7 +201,7 @@ def exact_links(groups: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array((links @ copies).astype(np.int64)), pa.array(near)],
                                              names=["row", "links", "near"])
 
-    return _in_blocks(groups, "group", GROUP_BLOCK).mapInArrow(run, "row long, links long, near long")
+    return in_blocks(groups, "group", GROUP_BLOCK).mapInArrow(run, "row long, links long, near long")
 
 
 def find_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -266,8 +237,8 @@ def find_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
         return compute
 
     kept = without(docs, ["near_class", "n_links", "is_first"])
-    whole = store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*kept).alias("doc"), "text"),
-                  "near-documents")
+    others = F.struct(F.lit(0).alias("_"), *[c for c in kept if c.lower() != "text"])
+    whole = store(docs.select(F.monotonically_increasing_id().alias("row"), others.alias("doc"), "text"), "near-documents")
     prints = store(add_columns(whole.select("row", "text"), fields, make).drop("text"), "near-signatures")
     same = store(prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(
         F.min("row").alias("first"), F.count("*").alias("copies")), "near-copies")
@@ -287,5 +258,5 @@ def find_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     verdicts = prints.select("row", "fingerprint").join(firsts, "fingerprint", "left").select(
         "row", F.coalesce("class", "row").alias("near_class"), F.coalesce("links", F.lit(0)).alias("n_links"))
-    return whole.select("row", "doc").join(verdicts, "row").select(
-        "doc.*", "near_class", "n_links", (F.col("near_class") == F.col("row")).alias("is_first"))
+    return whole.join(verdicts, "row").select(
+        *[F.col("text") if c.lower() == "text" else F.col("doc")[c].alias(c) for c in kept], "near_class", "n_links", (F.col("near_class") == F.col("row")).alias("is_first"))

@@ -17,7 +17,7 @@ from array import array
 from tokenizers import Tokenizer
 
 #: Parts kept per worker before its memory is cleared.
-PARTS_KEPT = 1_500_000
+PARTS_KEPT = 600_000
 
 _PART = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")

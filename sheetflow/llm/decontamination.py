@@ -157,18 +157,28 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     without words match nothing, rows with a null item_id count as item "null", and repeated item_ids as
     one item.  Columns of ``docs`` with the names added are replaced; all rows stay, repeated ones too.
     """
+    return _search(docs, benchmark, window, _FOUND, lambda batch, *found: list(found))
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, fields: list[T.StructField], finish) -> DataFrame:
+    """Add ``fields``, which ``finish`` makes of a batch and what was found in each of its texts.
+
+    It runs in the task that searches, so that a task needs one Python process, not two.
+    """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // AUTOMATON_BYTES) or 1
+    broadcast = docs.sparkSession.sparkContext.broadcast
     for n in range(passes):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n)
-        texts = [(r.item_id, r.text) for r in block.collect()]  # at most about AUTOMATON_BYTES
-        found = add_columns(docs, _FOUND, _searcher(docs.sparkSession.sparkContext.broadcast(texts), window, n > 0))
-        docs = found if n == passes - 1 else store(found, "benchmark-pass")
-    return docs
+        texts = broadcast([(r.item_id, r.text) for r in block.collect()])  # at most about AUTOMATON_BYTES
+        if n < passes - 1:
+            searcher = _searcher(texts, window, n > 0, lambda batch, *found: list(found))
+            docs = store(add_columns(docs, _FOUND, searcher), "benchmark-pass")
+    return add_columns(docs, fields, _searcher(texts, window, passes > 1, finish))
 
 
-def _searcher(texts, window: int, again: bool):
+def _searcher(texts, window: int, again: bool, finish):
     """``again``: add to what earlier passes found."""
     def make():
         automaton = ItemAutomaton([(name, words_of(text)) for name, text in texts.value], window)
@@ -185,7 +195,7 @@ def _searcher(texts, window: int, again: bool):
             if again:
                 spans = [join_stretches(a + b) for a, b in zip(spans, batch.column("hit_spans").to_pylist(), strict=True)]
                 items = [sorted({*a, *b}) for a, b in zip(items, batch.column("items").to_pylist(), strict=True)]
-            return [counts, spans, items]
+            return finish(batch, counts, spans, items)
 
         return compute
 
@@ -215,28 +225,24 @@ def cut_words(text: str, spans: list[list[int]]) -> str:
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, one_in: int = 20) -> DataFrame:
     """``docs`` with the passages of contaminated documents cut out of text, and n_chars brought up to date.
 
-    A document is contaminated if at least one in ``one_in`` of its words is hit; others stay as they are.  Documents of which no word is left go.
+    A document is contaminated if at least one in ``one_in`` of its words is hit; others stay as they are.
+    Documents of which no word is left go.
     """
-    found = find_benchmark_passages(docs, benchmark)
-
-    def make():
-        def compute(batch: pa.RecordBatch) -> list:
-            texts = []
-            for text, n, spans in zip(batch.column("text"), batch.column("n_words").to_pylist(),
-                                      batch.column("hit_spans").to_pylist(), strict=True):
-                hit = sum(b - a for a, b in spans)
-                text = text.as_py()
-                if hit and hit * one_in >= n:
-                    text = None if hit == n else cut_words(text, spans)
-                    texts.append((text, True))
-                else:
-                    texts.append((text, False))
-            return [[t for t, _ in texts], [c and t is None for t, c in texts]]
-
-        return compute
-
-    cut = add_columns(found, [T.StructField("text", T.StringType()), T.StructField("hit_spans", T.BooleanType())], make)
-    kept = cut.where(~F.col("hit_spans"))
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    def cut(batch: pa.RecordBatch, counts: list, spans: list, items: list) -> list:
+        texts, cleared = [], []
+        for text, n, own in zip(batch.column("text"), counts, spans, strict=True):
+            hit = sum(end - first for first, end in own)
+            text, contaminated = text.as_py(), hit > 0 and hit * one_in >= n
+            texts.append(cut_words(text, own) if contaminated else text)
+            cleared.append(contaminated and hit == n)
+        return [texts, cleared]
+
+    others = [c for c in docs.columns if c.lower() != "text"]
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("doc"), "text")
+    fields = [T.StructField("text", T.StringType()), T.StructField("cleared", T.BooleanType())]
+    kept = _search(rows, benchmark, WINDOW, fields, cut).where("NOT cleared")
+    columns = {c: F.col("doc")[c] for c in others}
+    for c in others:
+        if c.lower() == "n_chars":
+            columns[c] = F.coalesce(F.length("text").cast(docs.schema[c].dataType), columns[c])
+    return kept.select(*[columns.get(c, F.col("text")).alias(c) for c in docs.columns])

@@ -31,16 +31,14 @@ from sheetflow.sources.store import Versions
 PLACEMENTS_SCHEMA = "race_id bigint, house_id bigint, place bigint"
 
 
-def placement_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
-                     name_pattern: str | None = None) -> DataFrame:
-    """Placement files in the folder ``source`` as a stream, a bounded number of files per batch.
+def placement_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Placement files at ``source``, a folder or a path pattern, as a stream.
 
-    ``name_pattern`` (a glob on file names) picks the placement files when the
-    folder also holds other tables.
+    A batch takes every file that has arrived, or at most ``files_per_batch``.
     """
-    reader = spark.readStream.schema(PLACEMENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if name_pattern:
-        reader = reader.option("pathGlobFilter", name_pattern)
+    reader = spark.readStream.schema(PLACEMENTS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
@@ -62,10 +60,10 @@ def published_standings(spark: SparkSession, output: str) -> DataFrame:
 
 
 def run_standings_stream(spark: SparkSession, source: str, houses: DataFrame, races: DataFrame,
-                         checkpoint: str, output: str, available_now: bool = True, files_per_batch: int = 1,
-                         name_pattern: str | None = None):
+                         checkpoint: str, output: str, available_now: bool = True,
+                         files_per_batch: int | None = None):
     """Start (and with ``available_now`` run to the end of the available files) the standings query."""
-    totals = _house_totals(placement_stream(spark, source, files_per_batch, name_pattern), races)
+    totals = _house_totals(placement_stream(spark, source, files_per_batch), races)
     versions = Versions(spark, output)
 
     def publish(batch: DataFrame, epoch: int) -> None:
@@ -99,10 +97,10 @@ def scored_detail(stream: DataFrame, races: DataFrame, houses: DataFrame, salt_b
 
 
 def run_detail_stream(spark: SparkSession, source: str, races: DataFrame, houses: DataFrame, checkpoint: str,
-                      output: str, available_now: bool = True, files_per_batch: int = 1,
-                      name_pattern: str | None = None, salt_buckets: int = 8):
+                      output: str, available_now: bool = True, files_per_batch: int | None = None,
+                      salt_buckets: int = 8):
     """Start (and with ``available_now`` run to the end of the available files) the detail query."""
-    stream = placement_stream(spark, source, files_per_batch, name_pattern)
+    stream = placement_stream(spark, source, files_per_batch)
     detail = scored_detail(stream, races, houses, salt_buckets)
     writer = (detail.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", output))

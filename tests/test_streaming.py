@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import shutil
+
+import pytest
 
 from conftest import same_bag
 from sheetflow.operators import scoring
+from sheetflow.plans import scoring_jobs, stream_jobs
 from sheetflow.streaming import standings as st
 
 
@@ -53,14 +57,20 @@ def test_detail_stream_appends_once(spark, sf0001, scratch):
     assert same_bag(got, want)
 
 
-def test_stream_from_single_file(spark, sf0001, scratch):
-    houses = spark.read.parquet(os.path.join(sf0001, "houses.parquet"))
-    races = spark.read.parquet(os.path.join(sf0001, "races.parquet"))
-    placements = spark.read.parquet(os.path.join(sf0001, "placements.parquet"))
-    out = scratch + "/standings"
-    st.run_standings_stream(spark, sf0001, houses, races, scratch + "/c", out, name_pattern="placements*.parquet")
-    assert [tuple(r) for r in st.published_standings(spark, out).collect()] == \
-        [tuple(r) for r in scoring.house_standings(placements, houses, races).collect()]
+@pytest.mark.parametrize("parts", [None, 3])
+def test_stream_jobs_equal_the_batch_jobs(spark, sf0001, tmp_path, parts):
+    """Whether the placements table is one file or a folder of part files."""
+    for name in ("placements", "houses", "races"):
+        stored = os.path.join(sf0001, f"{name}.parquet")
+        if parts:
+            spark.read.parquet(stored).repartition(parts).write.parquet(str(tmp_path / f"{name}.parquet"))
+        else:
+            shutil.copy(stored, tmp_path)
+    folder = str(tmp_path)
+    standings = [tuple(r) for r in scoring_jobs.house_standings_job(spark, folder).collect()]
+    assert standings and [tuple(r) for r in stream_jobs.house_standings_stream_job(spark, folder).collect()] == standings
+    detail = [tuple(r) for r in scoring_jobs.placements_denormalized_job(spark, folder).collect()]
+    assert same_bag([tuple(r) for r in stream_jobs.placements_denormalized_stream_job(spark, folder).collect()], detail)
 
 
 def test_salted_join_matches_plain_join(spark):

@@ -24,10 +24,6 @@ _PID = "__nr_pid"
 _LOCAL = "__nr_local"
 _TIE = "__nr_tie"
 _OFFSET = "__nr_offset"
-_FIRST = "__nr_first"
-
-# Largest group numbered with a plain per-group window; bigger groups take the split path.
-WINDOW_GROUP_LIMIT = 1_000_000
 
 
 def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
@@ -38,37 +34,36 @@ def _restart_per_group(staged: DataFrame, offsets: DataFrame, within: Sequence[s
     """Positions counted from each group's first row.
 
     A group's rows are contiguous in the range-partitioned order and may span
-    several partitions.  Its start is the smallest global position among its
-    (partition, group) pieces, so the big rows join a table keyed by
-    (partition, group): a group holding a third of all rows is split across
-    as many keys as it has partitions, and no join key exceeds one partition.
+    several partitions.  Its rows are numbered within each partition, so no
+    window holds more than one partition's share of a group.  Only the first
+    group of a partition can have begun earlier: what it carries over is one row
+    per partition.
     """
-    renamed = [f"__nr_w{i}" for i in range(len(within))]
-    pieces = staged.groupBy(_PID, *[F.col(c).alias(r) for c, r in zip(within, renamed)]) \
-        .agg(F.min(_LOCAL).alias("__nr_piece_first")) \
-        .join(F.broadcast(offsets), _PID) \
-        .withColumn("__nr_piece_start", F.col(_OFFSET) + F.col("__nr_piece_first"))
-    starts = pieces.groupBy(*[F.col(r).alias(r + "s") for r in renamed]).agg(
-        F.min("__nr_piece_start").alias(_FIRST))
-    keyed = pieces.join(starts, [F.col(r).eqNullSafe(F.col(r + "s")) for r in renamed]) \
-        .select(F.col(_PID).alias("__nr_kpid"), *renamed, _OFFSET, _FIRST)
-    cond = [F.col(_PID) == F.col("__nr_kpid")] + [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(within, renamed)]
-    return staged.join(keyed, cond).drop("__nr_kpid", *renamed) \
-        .withColumn(name, F.col(_OFFSET) + F.col(_LOCAL) - F.col(_FIRST))
+    keys = [f"__nr_w{i}" for i in range(len(within))]
+    placed = staged.select(_PID, _LOCAL, *[F.col(c).alias(k) for c, k in zip(within, keys, strict=True)]) \
+        .join(F.broadcast(offsets), _PID).withColumn("__nr_at", F.col(_OFFSET) + F.col(_LOCAL))
+    heads = placed.where(F.col(_LOCAL) == 0).select(F.col(_PID).alias("__nr_hpid"), F.col("__nr_at").alias("__nr_hat"),
+                                                   *[F.col(k).alias(k + "h") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(k + "h")) for k in keys]
+    carried = placed.join(F.broadcast(heads), same).groupBy("__nr_hpid", "__nr_hat", *[k + "h" for k in keys]).agg(
+        (F.col("__nr_hat") - F.min("__nr_at")).alias("__nr_carried")).drop("__nr_hat")
+    rank = F.row_number().over(Window.partitionBy(_PID, *within).orderBy(_LOCAL)) - 1
+    of_head = [F.col(_PID) == F.col("__nr_hpid")] + [
+        F.col(c).eqNullSafe(F.col(k + "h")) for c, k in zip(within, keys, strict=True)]
+    return staged.withColumn(name, rank).join(F.broadcast(carried), of_head, "left") \
+        .withColumn(name, F.col(name) + F.coalesce("__nr_carried", F.lit(0))) \
+        .drop("__nr_hpid", "__nr_carried", *[k + "h" for k in keys])
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "position", start: int = 1,
-                within: Sequence[str] = (), partitions: int | None = None,
-                group_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+                within: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in the given order.
 
     ``order`` holds column names (ascending, NULLs last) or sort expressions.
     Rows that tie on every sort key take their numbers in an unspecified order.
     With ``within``, numbering restarts at ``start`` for each group of those
-    columns.  The rows are checkpointed first and the largest group is
-    measured: groups of at most ``group_limit`` rows are numbered by a plain
-    window per group; otherwise the groups come first in a range-partitioned
-    order and are split across tasks, so no group is ever gathered into one.
+    columns; groups come first in the range-partitioned order and are split
+    across tasks, so no group is ever gathered into one.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -76,13 +71,6 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posit
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tied = df.withColumn(_TIE, F.monotonically_increasing_id())
-    if within:
-        tied = tied.checkpoint(eager=True)
-        largest = tied.groupBy(*within).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-        if largest <= group_limit:
-            per_group = Window.partitionBy(*within).orderBy(*_sort_cols(order), F.col(_TIE))
-            return tied.withColumn(name, (F.row_number().over(per_group) - 1 + F.lit(start)).cast("long")) \
-                .drop(_TIE)
     staged = (
         tied.repartitionByRange(max(1, partitions), *keys, F.col(_TIE))
         .sortWithinPartitions(*keys, F.col(_TIE))
@@ -100,5 +88,4 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posit
         numbered = _restart_per_group(staged, offsets, within, name)
     else:
         numbered = staged.join(F.broadcast(offsets), _PID).withColumn(name, F.col(_OFFSET) + F.col(_LOCAL))
-    return numbered.withColumn(name, (F.col(name) + F.lit(start)).cast("long")).drop(
-        _PID, _LOCAL, _TIE, _OFFSET, _FIRST)
+    return numbered.withColumn(name, (F.col(name) + F.lit(start)).cast("long")).drop(_PID, _LOCAL, _TIE, _OFFSET)

@@ -18,8 +18,8 @@ def test_hot_group_and_null_group(spark):
     hot = spark.range(0, 20000).select(F.lit("hot").alias("g"), F.col("id").alias("v"))
     small = spark.createDataFrame([("a", 5), ("a", 1), (None, 3), (None, 2), ("b", 9)], "g string, v bigint")
     df = hot.union(small)
-    for limit in (1000, 1_000_000):
-        got = number_rows(df, ["v"], name="n", within=["g"], partitions=8, start=0, group_limit=limit).collect()
+    for partitions in (1, 8, 40):
+        got = number_rows(df, ["v"], name="n", within=["g"], partitions=partitions, start=0).collect()
         by_group = {}
         for r in got:
             by_group.setdefault(r.g, []).append((r.n, r.v))
@@ -29,6 +29,15 @@ def test_hot_group_and_null_group(spark):
         assert by_group["b"] == [(0, 9)]
 
 
+def test_repeated_groups_of_two_columns(spark):
+    df = spark.range(0, 9000).selectExpr("id % 3 AS a", "IF(id % 2 = 0, NULL, id % 5) AS b", "id AS v")
+    groups = {}
+    for r in number_rows(df, ["v"], name="n", within=["a", "b"], partitions=25).collect():
+        groups.setdefault((r.a, r.b), []).append((r.v, r.n))
+    assert len(groups) == 18
+    assert all([n for _, n in sorted(g)] == list(range(1, len(g) + 1)) for g in groups.values())
+
+
 def test_ties_share_nothing(spark):
     df = spark.createDataFrame([(1,)] * 500 + [(2,)] * 3, "k bigint")
     got = sorted((r.position, r.k) for r in number_rows(df, ["k"], partitions=5).collect())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetflow.functions.text import ascii_lower, normalized_title
 from sheetflow.operators.numbering import number_rows
 from sheetflow.plans import read_table
 from sheetflow.session import ensure_checkpoint_dir, scratch_path
@@ -44,13 +45,13 @@ def save_record_lists(json_tabs: DataFrame, target: JsonFolder, shard_rows: int
     keep the digits they were written with.  Returns ``folder, title, label,
     column_name, value``.
     """
-    rows = jt.json_rows(jt.parsed_once(json_tabs), layout="records")
-    texts = rows.withColumn("_json", F.transform("values", lambda v: F.to_json(v)))
+    rows = jt.json_rows(jt.parsed_once(jt.with_exact_values(json_tabs)), layout="records")
+    texts = rows.withColumn("_json", F.transform("values", jt.exact_json))
     target.write(shard_bodies(texts, jt.TITLE_KEYS, F.col("columns"), "row_no", "_json", shard_rows),
                  tabs=texts.select(*jt.TITLE_KEYS))
-    back = jt.json_rows(jt.parsed_once(target.read()))
+    back = jt.json_rows(jt.parsed_once(jt.with_exact_values(target.read())))
     entries = F.transform("columns", lambda c, i: F.struct(
-        c.alias("column_name"), jt.variant_text(F.get("values", i)).alias("value")))
+        c.alias("column_name"), jt.exact_text(F.get("values", i)).alias("value")))
     return back.select(*jt.TITLE_KEYS, F.col("row_no").alias("label"), F.inline(entries))
 
 
@@ -95,11 +96,17 @@ def ingest_folders(json_tabs: DataFrame, catalog: TableCatalog) -> DataFrame:
 
     A column whose numbers are all integral is BIGINT, else DOUBLE; any text
     makes it STRING (``"007"`` stays text); date-named columns hold timestamps
-    from epoch milliseconds.  Returns ``folder, title, table_name, status
-    (loaded or malformed), rows, columns``.
+    from epoch milliseconds.  Titles of a folder whose table names are equal,
+    ignoring ASCII case, are not loaded.  Returns ``folder, title, table_name,
+    status (loaded, malformed or name_clash), rows, columns``.
     """
     parsed = jt.parsed_once(json_tabs)
-    status = jt.title_status(parsed)
+    fold = ascii_lower(normalized_title("title"))
+    status = jt.title_status(parsed).withColumn("_fold", fold)
+    shared = status.where("NOT malformed").groupBy("folder", "_fold").agg(F.count(F.lit(1)).alias("_titles"))
+    status = status.join(shared, ["folder", "_fold"], "left").withColumn(
+        "_clash", ~F.col("malformed") & (F.col("_titles") > 1)).checkpoint(eager=True)
+    parsed = parsed.join(status.where("_clash").select(*jt.TITLE_KEYS), jt.TITLE_KEYS, "left_anti")
     good = jt.valid_shards(parsed)
     cols = jt.title_columns(good)
     rows = jt.json_rows(parsed)
@@ -117,7 +124,7 @@ def ingest_folders(json_tabs: DataFrame, catalog: TableCatalog) -> DataFrame:
                      F.coalesce("_integral", F.lit(False))).alias("type")).checkpoint(eager=True)
     type_lists = typed_cols.groupBy(*jt.TITLE_KEYS).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "type"))), lambda s: s["type"]).alias("_types"))
-    table_name = F.regexp_replace("title", " ", "_")
+    table_name = normalized_title("title")
     values = F.transform("values", lambda v, i: _typed_json_cell(v, F.get("_types", i)))
     catalog_rows = rows.join(type_lists, jt.TITLE_KEYS).select(
         F.col("folder").alias("namespace"), table_name.alias("table_name"), "row_no",
@@ -127,9 +134,10 @@ def ingest_folders(json_tabs: DataFrame, catalog: TableCatalog) -> DataFrame:
     catalog.create(catalog_rows, catalog_cols)
     widths = cols.select(*jt.TITLE_KEYS, F.size("columns").cast("long").alias("_width"))
     out = status.join(widths, jt.TITLE_KEYS, "left")
-    loaded = ~F.col("malformed")
+    loaded = ~F.col("malformed") & ~F.col("_clash")
     return out.select(*jt.TITLE_KEYS, table_name.alias("table_name"),
-                      F.when(loaded, F.lit("loaded")).otherwise(F.lit("malformed")).alias("status"),
+                      F.when(loaded, F.lit("loaded")).when(F.col("_clash"), F.lit("name_clash"))
+                      .otherwise(F.lit("malformed")).alias("status"),
                       F.when(loaded, F.col("rows")).alias("rows"),
                       F.when(loaded, F.coalesce("_width", F.lit(0)).cast("long")).alias("columns"))
 

@@ -26,9 +26,13 @@ DEFAULT_SHARD_ROWS = 2000
 
 
 def json_text_of_typed(cell: Column) -> Column:
-    """JSON text of a typed cell ``struct<long_value, double_value, text_value, ...>``; NULL for null."""
+    """JSON text of a typed cell ``struct<long_value, double_value, text_value, ...>``; NULL for null.
+
+    JSON has no infinity; a number beyond the range of a double reads back as one.
+    """
+    number = cell["double_value"].cast("string")
     return (F.when(cell["long_value"].isNotNull(), cell["long_value"].cast("string"))
-            .when(cell["double_value"].isNotNull(), cell["double_value"].cast("string"))
+            .when(cell["double_value"].isNotNull(), F.replace(number, F.lit("Infinity"), F.lit("1e999")))
             .when(cell["text_value"].isNotNull(), json_string(cell["text_value"])))
 
 

@@ -15,14 +15,14 @@ accepted, chosen per title:
 Anything else, including a truncated file, makes the whole title malformed.
 
 Each shard is parsed once into maps of ``VARIANT`` values, which keeps the key
-order as written, tells strings from numbers (``"007"`` stays text) and keeps
-decimal digits as written.  Rows are assembled inside the shard's own row with
+order as written and tells strings from numbers (``"007"`` stays text).  Rows are assembled inside the shard's own row with
 array functions, so a shard never meets another shard except through two small
 per-title tables: row offsets for the positional layouts and the column order.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,19 +54,66 @@ def date_named(name: Column) -> Column:
     return dated
 
 
+def _one_value(body: str, form: str) -> Column:
+    """The body read as ``form``; NULL on any syntax error, a cut-off file, or text after its one value."""
+    # Spark ignores text after a complete value, so the body is read as the only item of an array.
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{form}>", {"allowNonNumericNumbers": "false"})
+    return F.when(F.size(items) == 1, F.get(items, 0))
+
+
+# A JSON string that is no key, a string that is one, a bracket, or a number.
+_TOKEN = re.compile(r'(?P<text>"(?:[^"\\]|\\.)*"(?!\s*:))|"(?:[^"\\]|\\.)*"|(?P<open>[\[{])|(?P<close>[\]}])'
+                    r'|(?P<number>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?![\w.+-]))', re.DOTALL)
+
+
+def _tag_scalars(body: str) -> str:
+    """JSON text with the table's numbers as strings "n<digits as written>" and its strings as "s<characters>"."""
+    depth = 0
+
+    def tagged(token: re.Match) -> str:
+        nonlocal depth
+        depth += (token["open"] is not None) - (token["close"] is not None)
+        if depth == 2 and token["number"]:
+            return f'"n{token[0]}"'
+        return f'"s{token[0][1:]}' if depth == 2 and token["text"] else token[0]
+
+    return _TOKEN.sub(tagged, body)
+
+
+def with_exact_values(json_tabs: DataFrame) -> DataFrame:
+    """``json_tabs`` to be read with ``exact_text`` and ``exact_json``, which keep numbers as they were written.
+
+    Spark's JSON functions give a number's value, not its digits (2.50 becomes 2.5), so each body is
+    rewritten first, in batches.  In all three layouts a table's values are two brackets deep.
+    """
+    tag = F.pandas_udf(lambda bodies: bodies.map(_tag_scalars), "string")
+    return json_tabs.withColumn("body", tag("body"))
+
+
+def exact_text(value: Column) -> Column:
+    """A value of ``with_exact_values`` as text: characters, a number as written, JSON for nested values."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.substring(value.cast("string"), 2, 2**31 - 1)) \
+        .otherwise(value.cast("string"))
+
+
+def exact_json(value: Column) -> Column:
+    """A value of ``with_exact_values`` as JSON text, NULL for null."""
+    return F.when((F.schema_of_variant(value) == "STRING") & value.cast("string").startswith("s"),
+                  json_string(exact_text(value))) \
+        .when(F.schema_of_variant(value) == "STRING", exact_text(value)).otherwise(F.to_json(value))
+
+
 def parse_shards(json_tabs: DataFrame) -> DataFrame:
     """Each shard with its layout (``columns``, ``arrays``, ``records`` or ``invalid``) and parsed body."""
-    # A map or array root parses to NULL on any syntax error (a truncated file included), so the
-    # three layout parses double as the validity check.
     first = F.regexp_extract("body", r"^\s*(\S)", 1)
-    as_columns = F.when(first == "{", F.from_json("body", "map<string,map<string,variant>>"))
-    as_arrays = F.when(first == "{", F.from_json("body", "map<string,array<variant>>"))
-    as_records = F.when(first == "[", F.from_json("body", "array<map<string,variant>>"))
+    as_columns = F.when(first == "{", _one_value("body", "map<string,map<string,variant>>"))
+    as_arrays = F.when(first == "{", _one_value("body", "map<string,array<variant>>"))
+    as_records = F.when(first == "[", _one_value("body", "array<map<string,variant>>"))
     parsed = json_tabs.select(*TITLE_KEYS, "shard", as_columns.alias("as_columns"),
                               as_arrays.alias("as_arrays"), as_records.alias("as_records"))
     records_ok = F.col("as_records").isNotNull() & F.forall("as_records", lambda r: r.isNotNull())
     labels_ok = F.forall(F.flatten(F.transform(F.map_values("as_columns"), lambda m: F.map_keys(m))),
-                         lambda k: k.rlike("^[0-9]+$"))
+                         lambda k: k.rlike(r"^[0-9]+\z"))
     layout = (F.when(F.col("as_columns").isNotNull() & labels_ok, F.lit("columns"))
               .when(F.col("as_arrays").isNotNull(), F.lit("arrays"))
               .when(records_ok, F.lit("records"))
@@ -199,7 +246,7 @@ def variant_kind(value: Column) -> Column:
 
 
 def variant_text(value: Column) -> Column:
-    """A JSON value as text: a string's characters, a number as written, JSON for nested values."""
+    """A JSON value as text: a string's characters, a number's value, JSON for nested values."""
     return value.cast("string")
 
 
@@ -260,10 +307,10 @@ def records_as_text(json_tabs: DataFrame) -> DataFrame:
     Columns: folder, title, row_no, position (1-based first appearance),
     column_name, value (NULL for null or an absent key).
     """
-    rows = json_rows(parsed_once(json_tabs), layout="records")
+    rows = json_rows(parsed_once(with_exact_values(json_tabs)), layout="records")
     entries = F.transform("columns", lambda c, i: F.struct(
         (i + 1).cast("long").alias("position"), c.alias("column_name"),
-        variant_text(F.get("values", i)).alias("value")))
+        exact_text(F.get("values", i)).alias("value")))
     return rows.select(*TITLE_KEYS, "row_no", F.inline(entries))
 
 

@@ -136,6 +136,10 @@ class WorkbookStore:
         found = observation.get
         return version, {pair: (found[f"rows_{i}"], found[f"cols_{i}"]) for i, pair in enumerate(measure)}
 
+    def tables(self, version: int) -> TableCatalog:
+        """The typed tables loaded from a version's tabs."""
+        return TableCatalog(self.spark, f"{self._versions.path(version)}/tables")
+
     def tab(self, workbook: str, tab: str, version: int | None = None) -> DataFrame:
         """One tab's grid rows."""
         return self.cells(version).where((F.col("workbook") == workbook) & (F.col("tab") == tab))

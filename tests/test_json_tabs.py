@@ -11,7 +11,10 @@ import duckdb
 import pytest
 
 from conftest import same_bag
+from sheetflow.plans.json_jobs import ingest_folders, save_record_lists
 from sheetflow.sources import json_tabs as jt
+from sheetflow.sources.json_folder import JsonFolder
+from sheetflow.sources.store import TableCatalog
 
 
 def frame(spark, rows):
@@ -69,7 +72,38 @@ def test_records_text(spark):
     body = '[{"b": 1}, {"a": "007", "b": 2.50, "c": "\\u00e9"}]'
     got = sorted(tuple(r) for r in jt.records_as_text(frame(spark, [("f", "t", 0, body)])).collect())
     assert got == [("f", "t", 0, 1, "b", "1"), ("f", "t", 0, 2, "a", None), ("f", "t", 0, 3, "c", None),
-                   ("f", "t", 1, 1, "b", "2.5"), ("f", "t", 1, 2, "a", "007"), ("f", "t", 1, 3, "c", "é")]
+                   ("f", "t", 1, 1, "b", "2.50"), ("f", "t", 1, 2, "a", "007"), ("f", "t", 1, 3, "c", "é")]
+
+
+def test_numbers_stay_as_written(spark, scratch):
+    body = ('[{"a": 2.50, "b": "n1", "12": 1e3}, {"a": 100.0, "b": "s \\"x\\" : 5, [", "12": -0.10},'
+            ' {"a": true, "b": {"c": [1.5, "z"]}, "12": 12345678901234567890.123456789}]')
+    tabs = frame(spark, [("f", "t", 0, body)])
+    want = {(0, "a"): "2.50", (0, "b"): "n1", (0, "12"): "1e3", (1, "a"): "100.0", (1, "b"): 's "x" : 5, [',
+            (1, "12"): "-0.10", (2, "a"): "true", (2, "b"): '{"c":[1.5,"z"]}',
+            (2, "12"): "12345678901234567890.123456789"}
+    assert {(r.row_no, r.column_name): r.value for r in jt.records_as_text(tabs).collect()} == want
+    saved = save_record_lists(tabs, JsonFolder(spark, scratch + "/json")).collect()
+    assert {(r.label, r.column_name): r.value for r in saved} == want
+
+
+# Deliberately broken bodies, made up for the test.
+@pytest.mark.parametrize("body", ['[{"a": 1}] junk', '[{"a": 1}] [{"a": 2}]', '[{"a": Infinity}]', '[{"a": NaN}]',
+                                  '{"a": {"0": 1}} x', '{"a": [1]}, {"a": [2]}', '[{"a": 01}]', '[{"a": 1}', '', '3',
+                                  '{"a": {"0\\n": 1}}'])
+def test_invalid_bodies_are_malformed(spark, body):
+    for tabs in (frame(spark, [("f", "t", 0, body)]), jt.with_exact_values(frame(spark, [("f", "t", 0, body)]))):
+        assert [r.malformed for r in jt.title_status(jt.parse_shards(tabs)).collect()] == [True]
+
+
+def test_titles_with_one_table_name_are_not_loaded(spark, scratch):
+    tabs = frame(spark, [("f", "sign ups", 0, '[{"a": 1}]'), ("f", "Sign_ups", 0, '[{"b": 2}]'),
+                         ("g", "sign ups", 0, '[{"a": 1}]'), ("g", "sign_ups", 0, '[{"a"')])
+    catalog = TableCatalog(spark, scratch + "/catalog")
+    assert sorted((r.folder, r.title, r.status) for r in ingest_folders(tabs, catalog).collect()) == [
+        ("f", "Sign_ups", "name_clash"), ("f", "sign ups", "name_clash"), ("g", "sign ups", "loaded"),
+        ("g", "sign_ups", "malformed")]
+    assert [tuple(r) for r in catalog.names().collect()] == [("g", "sign_ups")]
 
 
 def _brute_titles(folder):

@@ -36,4 +36,4 @@ def normalized_title(title: Column | str) -> Column:
 def valid_table_name(name: Column | str) -> Column:
     """True when the name is non-empty ASCII letters, digits and underscores."""
     name = F.col(name) if isinstance(name, str) else name
-    return F.coalesce(name.rlike("^[A-Za-z0-9_]+$"), F.lit(False))
+    return F.coalesce(name.rlike(r"^[A-Za-z0-9_]+\z"), F.lit(False))

@@ -29,8 +29,8 @@ RACE_ADJECTIVES = ["Amber", "Brisk", "Coastal", "Daring", "Early", "Final"]
 RACE_NOUNS = ["Relay", "Mile", "Hurdles", "Derby", "Steeplechase", "Shuttle"]
 
 _IDX = "_idx"
-# Vocabularies of at most this many distinct words are picked from a literal array, larger ones by a join.
-LITERAL_VOCABULARY_LIMIT = 1000
+# Repeats of one entrant that a task writes out at a time.
+_REPEATS = 10_000
 
 
 def sequence_ids(spark: SparkSession, count: int, offset: int) -> DataFrame:
@@ -65,16 +65,9 @@ def pick_from(df: DataFrame, vocabulary: Sequence[str] | DataFrame, out: str, se
     if not isinstance(vocabulary, DataFrame):
         return df.withColumn(out, random_pick(list(vocabulary), seed, tag, *keys))
     word_column = word_column or vocabulary.columns[0]
-    words = distinct_keys(vocabulary, word_column)
-    size = words.count()
+    numbered, size = indexed(vocabulary, word_column)
     if size == 0:
         raise ValueError("vocabulary must not be empty")
-    if size <= LITERAL_VOCABULARY_LIMIT:
-        # Proven small: the words, in Spark's own ascending order, become a literal array.  The drawn
-        # position is the same as on the join path, so the picks are identical.
-        listed = [r[0] for r in words.orderBy(F.col(word_column).asc()).collect()]
-        return df.withColumn(out, random_pick(listed, seed, tag, *keys))
-    numbered = number_rows(words, [word_column], name=_IDX, start=0)
     words = numbered.select(F.col(_IDX).alias(f"_{out}_idx"), F.col(word_column).alias(out))
     drawn = df.withColumn(f"_{out}_idx", F.pmod(draw(seed, tag, *keys), F.lit(size)))
     return drawn.join(words, f"_{out}_idx").drop(f"_{out}_idx")
@@ -169,13 +162,17 @@ def rank_shuffled(entrants: DataFrame, seed: int, group: str = "race_id", member
 
     Identical rows are separate entrants.  Each (group, member) pair is counted
     (partial aggregation, so a hot pair costs nothing) and expanded into
-    occurrences 1..m; the shuffle key is a hash of (group, member, occurrence),
-    so the result is reproducible and independent of partitioning.  Places are
-    numbered per group with ``number_rows``, which splits even a group holding a
-    third of all rows across tasks.
+    occurrences 1..m, a block of them per task; the shuffle key is a hash of
+    (group, member, occurrence), so the result is reproducible and independent
+    of partitioning.  Places are numbered per group with ``number_rows``, which
+    splits even a group holding a third of all rows across tasks.
     """
     counts = entrants.groupBy(group, member).agg(F.count(F.lit(1)).alias("_m"))
-    expanded = counts.select(group, member, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m"))).alias("_occ"))
+    blocks = counts.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m"),
+                                                             F.lit(_REPEATS).cast("long"))))
+    blocks = blocks.repartition(group, member, "_from")
+    expanded = blocks.select(group, member, F.explode(F.sequence(
+        "_from", F.least(F.col("_m"), F.col("_from") + (_REPEATS - 1)))).alias("_occ"))
     keyed = expanded.withColumn("_key", draw(seed, "shuffle", group, member, "_occ"))
     ranked = number_rows(keyed, ["_key", member, "_occ"], name="place", within=[group])
     return ranked.select(group, member, "place")

@@ -3,8 +3,9 @@
 The standings are inner joins, so orphan and NULL keys vanish silently, and a
 place outside the points scale scores 0 without complaint.  This report lists
 each such placement with its issue, plus every race whose places are not
-exactly 1..k each once.  It is built from anti-joins and aggregates only, so a
-race or house with a huge share of the rows is folded before any shuffle.
+exactly 1..k each once.  One pass over the placements flags every row issue;
+places are counted per race and place before anything is rolled up to races, so
+a race or house with a huge share of the rows is folded before any shuffle.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 
 from sheetflow.functions.scoring import POINTS_BY_PLACE
 
-ISSUE_COLUMNS = ["race_id", "house_id", "place", "issue"]
-
 
 def placement_anomalies(placements: DataFrame, races: DataFrame, houses: DataFrame,
                         scale: Sequence[int] = POINTS_BY_PLACE) -> DataFrame:
@@ -30,28 +29,28 @@ def placement_anomalies(placements: DataFrame, races: DataFrame, houses: DataFra
     race, ``place_gap`` when a race's distinct places are not 1..k.
     """
     p = placements.select("race_id", "house_id", "place")
-    race_ids = races.select(F.col("id").alias("race_id")).distinct()
-    house_ids = houses.select(F.col("id").alias("house_id")).distinct()
-
-    def tagged(df: DataFrame, issue: str) -> DataFrame:
-        return df.select(*ISSUE_COLUMNS[:3], F.lit(issue).alias("issue"))
+    known_races = races.select(F.col("id").alias("race_id")).distinct().withColumn("_race", F.lit(True))
+    known_houses = houses.select(F.col("id").alias("house_id")).distinct().withColumn("_house", F.lit(True))
+    flags = {
+        "unknown_race": F.col("_race").isNull(),
+        "null_house": F.col("house_id").isNull(),
+        "unknown_house": F.col("house_id").isNotNull() & F.col("_house").isNull(),
+        "null_place": F.col("place").isNull(),
+        "off_scale": ~F.col("place").between(1, len(scale)),
+    }
+    issues = F.array_compact(F.array(*[F.when(found, F.lit(issue)) for issue, found in flags.items()]))
+    row_issues = p.join(known_races, "race_id", "left").join(known_houses, "house_id", "left").select(
+        "race_id", "house_id", "place", F.explode(issues).alias("issue"))
 
-    unknown_race = tagged(p.join(race_ids, "race_id", "left_anti"), "unknown_race")
-    null_house = tagged(p.where(F.col("house_id").isNull()), "null_house")
-    unknown_house = tagged(p.where(F.col("house_id").isNotNull()).join(house_ids, "house_id", "left_anti"),
-                           "unknown_house")
-    null_place = tagged(p.where(F.col("place").isNull()), "null_place")
-    off_scale = tagged(p.where(F.col("place").isNotNull() & ~F.col("place").between(1, len(scale))), "off_scale")
-    repeated = p.where(F.col("place").isNotNull()).groupBy("race_id", "place").agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") > 1).select("race_id", F.lit(None).cast("long").alias("house_id"), "place",
-                                       F.lit("repeated_place").alias("issue"))
-    spans = p.where(F.col("place").isNotNull()).groupBy("race_id").agg(
-        F.countDistinct("place").alias("_d"), F.min("place").alias("_low"), F.max("place").alias("_top"))
-    gaps = spans.where((F.col("_low") != 1) | (F.col("_top") != F.col("_d"))).select(
-        "race_id", F.lit(None).cast("long").alias("house_id"), F.lit(None).cast("long").alias("place"),
-        F.lit("place_gap").alias("issue"))
-    return unknown_race.unionByName(null_house).unionByName(unknown_house).unionByName(null_place) \
-        .unionByName(off_scale).unionByName(repeated).unionByName(gaps)
+    none = F.lit(None).cast("long")
+    places = p.where(F.col("place").isNotNull()).groupBy("race_id", "place").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = places.where("_n > 1").select("race_id", none.alias("house_id"), "place",
+                                             F.lit("repeated_place").alias("issue"))
+    races_run = places.groupBy("race_id").agg(F.count(F.lit(1)).alias("_places"), F.min("place").alias("_low"),
+                                              F.max("place").alias("_top"))
+    gaps = races_run.where("_low != 1 OR _top != _places").select(
+        "race_id", none.alias("house_id"), none.alias("place"), F.lit("place_gap").alias("issue"))
+    return row_issues.unionByName(repeated).unionByName(gaps)
 
 
 # Reference SQL (DuckDB dialect) over tables named placements, races and houses.

@@ -43,9 +43,9 @@ def random_pick_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SE
     return gen.random_picks(students, name_vocabulary(students, "first_name"), seed, word_column="first_name")
 
 
-def unique_code_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A distinct ``S`` code of up to six digits per student id."""
-    return gen.unique_codes(read_table(spark, tables_dir, "students"), seed)
+def unique_code_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, digits: int = 6) -> DataFrame:
+    """A distinct ``S`` code of up to six digits per student id; more students need more ``digits``."""
+    return gen.unique_codes(read_table(spark, tables_dir, "students"), seed, digits)
 
 
 def derive_email_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,11 +63,14 @@ def rank_shuffled_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_
     return gen.rank_shuffled(read_table(spark, tables_dir, "placements"), seed)
 
 
-def gen_students_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """As many generated students as there are stored ones, named from the stored names."""
+def gen_students_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, digits: int = 6) -> DataFrame:
+    """As many generated students as there are stored ones, named from the stored names.
+
+    Their codes have up to ``digits`` digits, which must suffice for all of them.
+    """
     students = read_table(spark, tables_dir, "students")
     return gen.generate_students(spark, distinct_count(students), name_vocabulary(students, "first_name"),
-                                 name_vocabulary(students, "last_name"), seed)
+                                 name_vocabulary(students, "last_name"), seed, digits)
 
 
 def gen_houses_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

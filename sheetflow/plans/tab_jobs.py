@@ -13,22 +13,11 @@ from sheetflow.sources.store import TableCatalog
 
 PLACEMENT_COLUMNS = ["race_id", "house_id", "place"]
 
-# Standings per workbook over its ingested tabs, written in Spark SQL with a CTE.
-# Cells that are not whole numbers never match a key and score 0 as places.
-WORKBOOK_STANDINGS_SQL = """
-WITH scored AS (
-    SELECT p.namespace AS workbook, try_cast(h.id AS BIGINT) AS house_id, h.house_name,
-           CASE try_cast(p.place AS BIGINT)
-               WHEN 1 THEN 6 WHEN 2 THEN 5 WHEN 3 THEN 4 WHEN 4 THEN 3 WHEN 5 THEN 2 WHEN 6 THEN 1
-               ELSE 0 END AS points
-    FROM placements AS p
-    JOIN houses AS h ON p.namespace = h.namespace AND try_cast(p.house_id AS BIGINT) = try_cast(h.id AS BIGINT)
-    JOIN races AS r ON p.namespace = r.namespace AND try_cast(p.race_id AS BIGINT) = try_cast(r.id AS BIGINT)
-)
-SELECT workbook, house_id, house_name,
-       CAST(SUM(points) AS BIGINT) AS total_points, COUNT(*) AS races_participated
-FROM scored
-GROUP BY workbook, house_id, house_name
+# Races that no placement of their workbook names, over its ingested tabs, in Spark SQL with a CTE.
+RACES_NOT_RUN_SQL = """
+WITH run AS (SELECT DISTINCT namespace, try_cast(race_id AS BIGINT) AS race_id FROM placements)
+SELECT races.namespace AS workbook, try_cast(races.id AS BIGINT) AS race_id, races.name
+FROM races LEFT ANTI JOIN run ON races.namespace = run.namespace AND try_cast(races.id AS BIGINT) = run.race_id
 """
 
 
@@ -78,8 +67,11 @@ def workbook_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_workbooks(_cells(spark, tables_dir), catalog)
 
 
-def workbook_sql_job(spark: SparkSession, tables_dir: str, sql: str = WORKBOOK_STANDINGS_SQL) -> DataFrame:
-    """Ingest every workbook, then run SQL over the ingested tabs by table name."""
+def workbook_sql_job(spark: SparkSession, tables_dir: str, sql: str = RACES_NOT_RUN_SQL) -> DataFrame:
+    """Ingest every workbook, then run SQL over the ingested tabs by table name.
+
+    By default it lists the races that nobody has been placed in yet.
+    """
     catalog = TableCatalog(spark, scratch_path(spark, "catalog"))
     ingest.ingest_workbooks(_cells(spark, tables_dir), catalog)
     views = ingest.union_views(catalog, ["placements", "houses", "races"])

@@ -185,10 +185,35 @@ def test_generator_statistics_on_tables(spark, sf001):
     assert all(abs(v / sum(grades.values()) - 1 / 12) < 0.1 / 12 for v in grades.values())
 
 
-def test_vocabulary_paths_pick_the_same(spark, monkeypatch):
+def test_vocabulary_frame_and_list_pick_the_same(spark):
     keys = spark.range(0, 3000)
-    vocab = spark.createDataFrame([(f"w{i:03d}",) for i in range(40)] + [(None,), ("w005",)], "word string")
-    literal = dict(rows(gen.random_picks(keys, vocab, seed=4, word_column="word")))
-    monkeypatch.setattr(gen, "LITERAL_VOCABULARY_LIMIT", 0)
-    joined = dict(rows(gen.random_picks(keys, vocab, seed=4, word_column="word")))
-    assert literal == joined and len(set(literal.values())) == 40
+    words = [f"w{i:03d}" for i in range(40)]
+    vocabulary = spark.createDataFrame([(w,) for w in words] + [(None,), ("w005",)], "word string")
+    from_frame = dict(rows(gen.random_picks(keys, vocabulary, seed=4, word_column="word")))
+    assert from_frame == dict(rows(gen.random_picks(keys, words, seed=4))) and len(set(from_frame.values())) == 40
+
+
+def test_rank_shuffled_with_one_entrant_repeated(spark, monkeypatch):
+    monkeypatch.setattr(gen, "_REPEATS", 7)
+    entrants = spark.range(0, 500).selectExpr("1L AS race_id", "IF(id < 450, 4L, id) AS house_id")
+    got = rows(gen.rank_shuffled(entrants, seed=3))
+    assert sorted(place for *_, place in got) == list(range(1, 501))
+    assert sum(house == 4 for _, house, _ in got) == 450
+
+
+def test_codes_take_more_digits_when_asked(spark, tmp_path):
+    spark.range(0, 30).selectExpr("id", "'Ana' AS first_name", "'Lee' AS last_name").write.parquet(
+        str(tmp_path / "students.parquet"))
+    for job in (jobs.gen_students_job, jobs.unique_code_job):
+        with pytest.raises(ValueError):
+            job(spark, str(tmp_path), digits=1)
+        assert job(spark, str(tmp_path), digits=2).count() == 30
+
+
+def test_memberships_fill_houses_evenly(spark):
+    students = spark.range(0, 20000).union(spark.range(0, 50))
+    houses = spark.createDataFrame([(7,), (7,), (9,), (12,), (30,)], "id bigint")
+    got = rows(gen.generate_memberships(students, houses, seed=6))
+    assert sorted(i for i, _ in got) == list(range(20000))
+    shares = collections.Counter(h for _, h in got)
+    assert set(shares) == {7, 9, 12, 30} and all(abs(n / 20000 - 0.25) < 0.02 for n in shares.values())

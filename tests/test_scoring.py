@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 
 from conftest import duck_rows, same_bag
 from sheetflow.operators import scoring as sc
+from sheetflow.operators.quality import placement_anomalies
 
 
 @pytest.fixture(scope="module")
@@ -71,26 +74,62 @@ def _load(spark, folder):
     return [spark.read.parquet(f"{folder}/{t}.parquet") for t in ("placements", "houses", "races")]
 
 
-@pytest.mark.parametrize("name", ["house_standings", "placements_denormalized", "sort_descending",
-                                  "sort_multi_key"])
-def test_ordered_queries_match_sql(spark, sf001, name):
-    p, h, r = _load(spark, sf001)
-    if name == "house_standings":
-        df, sql = sc.house_standings(p, h, r), sc.HOUSE_STANDINGS_SQL
-    elif name == "placements_denormalized":
-        df, sql = sc.placements_denormalized(p, r, h), sc.PLACEMENTS_DENORMALIZED_SQL
-    elif name == "sort_descending":
-        df, sql = sc.ranked_standings(p, h, r).orderBy("position"), sc.SORT_DESCENDING_SQL + " ORDER BY position"
-    else:
-        df, sql = sc.ranked_detail(p, r, h).orderBy("position"), sc.SORT_MULTI_KEY_SQL + " ORDER BY position"
-    got = [tuple(x) for x in df.collect()]
-    want = duck_rows(sql, sf001)
-    if name == "sort_multi_key":
-        # Rows equal in every sort column are interchangeable: compare sort keys in order, rows as a bag.
-        assert [g[:6] for g in got] == [w[:6] for w in want]
-        assert same_bag(got, want)
-    else:
-        assert got == want
+def _last(value):
+    """Sorts None after everything else."""
+    return value is None, value
+
+
+def _paired(placements, houses, races):
+    """Every placement with each race row and each house row of its ids, scored, in plain Python."""
+    race_rows, house_rows = defaultdict(list), defaultdict(list)
+    for r in races.select("id", "name").collect():
+        race_rows[r.id].append(r.name)
+    for r in houses.select("id", "house_name").collect():
+        house_rows[r.id].append(r.house_name)
+    return [(p.race_id, race, p.house_id, house, p.place, 7 - p.place if p.place in range(1, 7) else 0)
+            for p in placements.select("race_id", "house_id", "place").collect()
+            for race in race_rows.get(p.race_id, []) for house in house_rows.get(p.house_id, [])]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_standings_and_detail_match_plain_python(spark, data_root, folder):
+    p, h, r = _load(spark, f"{data_root}/{folder}")
+    paired = _paired(p, h, r)
+    totals = defaultdict(lambda: [0, 0])
+    for _, _, house_id, house, _, points in paired:
+        totals[house_id, house][0] += points
+        totals[house_id, house][1] += 1
+    standings = sorted([(*k, *v) for k, v in totals.items()], key=lambda x: (-x[2], x[0], _last(x[1])))
+    assert [tuple(x) for x in sc.house_standings(p, h, r).collect()] == standings
+    ranked = [tuple(x) for x in sc.ranked_standings(p, h, r).orderBy("position").collect()]
+    assert ranked == [(i, *x[:3]) for i, x in enumerate(standings, start=1)]
+
+    detail = sorted(paired, key=lambda x: (x[0], _last(x[4]), x[2], _last(x[1]), _last(x[3])))
+    assert [tuple(x) for x in sc.placements_denormalized(p, r, h).collect()] == detail
+    numbered = [tuple(x) for x in sc.ranked_detail(p, r, h).orderBy("position").collect()]
+    assert numbered == [(i, *x) for i, x in enumerate(detail, start=1)]
+
+
+def test_roster_hand_worked(spark, worked):
+    placements, houses, races = worked
+    # Made-up students: one in two houses, one listed twice, one in an unknown house, one in none.
+    students = spark.createDataFrame([(1, "S1", "Ana", "Lee", 3), (1, "S1", "Ana", "Lee", 3), (2, "S2", "Bo", "Ng", 4),
+                                      (3, "S3", "Cy", "Ode", 5), (4, "S4", "Di", "Poe", 6)],
+                                     "id bigint, student_id string, first_name string, last_name string, grade bigint")
+    memberships = spark.createDataFrame([(1, 10), (1, 10), (1, 14), (2, 11), (3, 99), (4, None), (8, 10)],
+                                        "id bigint, house_id bigint")
+    got = sc.student_house_roster(students, memberships, houses, placements, races)
+    assert same_bag([(r.id, r.house_id, r.house_name, r.total_points) for r in got.collect()],
+                    [(1, 10, "North", 15), (1, 14, "Idle", None), (2, 11, "South", 6)])
+
+
+def test_anomalies_hand_worked(worked):
+    placements, houses, races = worked
+    got = [tuple(r) for r in placement_anomalies(placements, races, houses).collect()]
+    assert same_bag(got, [
+        (9, 11, 1, "unknown_race"), (None, 12, 1, "unknown_race"), (1, 99, 4, "unknown_house"),
+        (3, 13, None, "null_place"), (3, 13, 0, "off_scale"), (3, 13, 7, "off_scale"),
+        (2, None, None, "place_gap"), (3, None, None, "place_gap")])
 
 
 @pytest.mark.parametrize("name", ["project_rename", "place_points", "join_dimension", "join_key_only",

@@ -29,8 +29,8 @@ RACE_ADJECTIVES = ["Amber", "Brisk", "Coastal", "Daring", "Early", "Final"]
 RACE_NOUNS = ["Relay", "Mile", "Hurdles", "Derby", "Steeplechase", "Shuttle"]
 
 _IDX = "_idx"
-# Repeats of one entrant that a task writes out at a time.
-_REPEATS = 10_000
+# Copies of one row that a task writes out at a time.
+_COPIES = 10_000
 
 
 def sequence_ids(spark: SparkSession, count: int, offset: int) -> DataFrame:
@@ -54,6 +54,14 @@ def indexed(values: DataFrame, column: str) -> tuple[DataFrame, int]:
     return numbered, numbered.count()
 
 
+def count_out(df: DataFrame, low: Column, high: Column, out: str) -> DataFrame:
+    """Each row once for every whole number ``out`` from ``low`` to ``high`` (no fewer), a block of them per task."""
+    blocks = df.withColumn("_from", F.explode(F.sequence(low.cast("long"), high.cast("long"), F.lit(_COPIES).cast("long"))))
+    blocks = blocks.repartition(*df.columns, "_from")
+    last = F.least(high.cast("long"), F.col("_from") + (_COPIES - 1))
+    return blocks.withColumn(out, F.explode(F.sequence("_from", last))).drop("_from")
+
+
 def pick_from(df: DataFrame, vocabulary: Sequence[str] | DataFrame, out: str, seed: int, tag: str,
               *keys: Column | str, word_column: str | None = None) -> DataFrame:
     """Add ``out``: a uniform pick from a vocabulary, drawn from the row keys.
@@ -168,11 +176,7 @@ def rank_shuffled(entrants: DataFrame, seed: int, group: str = "race_id", member
     splits even a group holding a third of all rows across tasks.
     """
     counts = entrants.groupBy(group, member).agg(F.count(F.lit(1)).alias("_m"))
-    blocks = counts.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m"),
-                                                             F.lit(_REPEATS).cast("long"))))
-    blocks = blocks.repartition(group, member, "_from")
-    expanded = blocks.select(group, member, F.explode(F.sequence(
-        "_from", F.least(F.col("_m"), F.col("_from") + (_REPEATS - 1)))).alias("_occ"))
+    expanded = count_out(counts, F.lit(1), F.col("_m"), "_occ").drop("_m")
     keyed = expanded.withColumn("_key", draw(seed, "shuffle", group, member, "_occ"))
     ranked = number_rows(keyed, ["_key", member, "_occ"], name="place", within=[group])
     return ranked.select(group, member, "place")
@@ -223,6 +227,34 @@ def generate_memberships(students: DataFrame, houses: DataFrame | tuple[int, int
     return draw_house(distinct_keys(students, "id"), houses, seed, "membership", "id").select("id", "house_id")
 
 
+def fill_memberships(students: DataFrame, memberships: DataFrame, houses: DataFrame) -> DataFrame:
+    """A house for every student without one, the smallest houses filled first.
+
+    Returns ``id, house_id`` per student id that no membership pairs with a
+    known house.  Afterwards a house that received a student has at most one
+    member more than any other.  Free places are ordered by how many members a
+    house has when they are taken, then by house id; students take them in id order.
+    """
+    ids, house_ids = distinct_keys(students, "id"), distinct_keys(houses, "id").withColumnRenamed("id", "house_id")
+    members = memberships.select("id", "house_id").distinct().join(ids, "id", "left_semi").join(
+        house_ids, "house_id", "left_semi")
+    waiting = number_rows(ids.join(members, "id", "left_anti"), ["id"], name="_place")
+    count = waiting.count()
+    sizes = house_ids.join(members.groupBy("house_id").agg(F.count(F.lit(1)).alias("_n")), "house_id", "left") \
+        .select("house_id", F.coalesce("_n", F.lit(0)).alias("_size")).checkpoint(eager=True)
+    # Filling the h smallest houses, with m members, up to a level of l members each takes h * l - m students.
+    # Houses of d different sizes have over d * d / 2 members, so there are few sizes.
+    smaller = Window.orderBy("_size")
+    levels = sizes.groupBy("_size").agg(F.count(F.lit(1)).alias("_h")).select(
+        F.sum("_h").over(smaller).alias("_h"), F.sum(F.col("_h") * F.col("_size")).over(smaller).alias("_m"))
+    level = levels.agg(F.min(F.ceil((F.lit(count) + F.col("_m")) / F.col("_h")))).first()[0]
+    if level is None and count:
+        raise ValueError(f"{count} students need a house and there is none")
+    free = count_out(sizes.where(F.col("_size") < F.lit(level)), F.col("_size"), F.lit(level) - 1, "_level")
+    places = number_rows(free, ["_level", "house_id"], name="_place")
+    return waiting.join(places, "_place").select("id", "house_id")
+
+
 def generate_entrants(races: DataFrame, houses: DataFrame | tuple[int, int], seed: int, low: int = 1,
                       high_exclusive: int = 6) -> DataFrame:
     """Each distinct race expanded into ``low``..``high_exclusive - 1`` entrants drawn from the houses."""

@@ -91,6 +91,13 @@ def gen_memberships_job(spark: SparkSession, tables_dir: str, seed: int = DEFAUL
                                     read_table(spark, tables_dir, "houses"), seed)
 
 
+def memberships_fill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A house for every stored student without one, so that house sizes even out."""
+    return gen.fill_memberships(read_table(spark, tables_dir, "students"),
+                                read_table(spark, tables_dir, "students_houses"),
+                                read_table(spark, tables_dir, "houses"))
+
+
 def gen_entrants_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """One to five entrants for every stored race, drawn from the stored houses."""
     return gen.generate_entrants(read_table(spark, tables_dir, "races"),

@@ -92,3 +92,9 @@ def student_house_roster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every student with their houses and each house's standing total."""
     s, m, h, p, r = _tables(spark, tables_dir, "students", "students_houses", "houses", "placements", "races")
     return scoring.student_house_roster(s, m, h, p, r)
+
+
+def head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record of every two houses that met in a race."""
+    p, h, r = _tables(spark, tables_dir, "placements", "houses", "races")
+    return scoring.head_to_head(p, h, r)

@@ -194,7 +194,7 @@ def test_vocabulary_frame_and_list_pick_the_same(spark):
 
 
 def test_rank_shuffled_with_one_entrant_repeated(spark, monkeypatch):
-    monkeypatch.setattr(gen, "_REPEATS", 7)
+    monkeypatch.setattr(gen, "_COPIES", 7)
     entrants = spark.range(0, 500).selectExpr("1L AS race_id", "IF(id < 450, 4L, id) AS house_id")
     got = rows(gen.rank_shuffled(entrants, seed=3))
     assert sorted(place for *_, place in got) == list(range(1, 501))
@@ -217,3 +217,32 @@ def test_memberships_fill_houses_evenly(spark):
     assert sorted(i for i, _ in got) == list(range(20000))
     shares = collections.Counter(h for _, h in got)
     assert set(shares) == {7, 9, 12, 30} and all(abs(n / 20000 - 0.25) < 0.02 for n in shares.values())
+
+
+def test_fill_memberships_evens_out_houses(spark, monkeypatch):
+    monkeypatch.setattr(gen, "_COPIES", 3)
+    students = spark.range(0, 60).union(spark.range(0, 5))
+    houses = spark.createDataFrame([(1,), (2,), (2,), (3,), (4,)], "id bigint")
+    # House 1 has 30 members, house 2 has 2 and one that is no student; 40 and 41 are in no known house.
+    stored = [(i, 1) for i in range(30)] + [(30, 2), (31, 2), (31, 2), (99, 2), (40, 77), (41, None)]
+    memberships = spark.createDataFrame(stored, "id bigint, house_id bigint")
+    got = rows(gen.fill_memberships(students, memberships, houses))
+    assert sorted(i for i, _ in got) == list(range(32, 60))
+    assert collections.Counter(h for _, h in got) == {2: 8, 3: 10, 4: 10}
+    assert sorted(got) == sorted(rows(gen.fill_memberships(students.repartition(5), memberships, houses)))
+    assert rows(gen.fill_memberships(students.where("id < 30"), memberships, houses)) == []
+    with pytest.raises(ValueError):
+        gen.fill_memberships(students, memberships, houses.limit(0))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_filled_houses_on_tables(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    students, houses, stored = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("students", "houses", "students_houses"))
+    known, ids = {r.id for r in houses.collect()}, {r.id for r in students.collect()}
+    members = {(r.id, r.house_id) for r in stored.collect() if r.house_id in known and r.id in ids}
+    new = rows(jobs.memberships_fill_job(spark, path))
+    assert sorted(i for i, _ in new) == sorted(ids - {i for i, _ in members})
+    sizes = collections.Counter(dict.fromkeys(known, 0))
+    sizes.update(h for _, h in [*members, *new])
+    assert all(sizes[h] <= min(sizes.values()) + 1 for _, h in new)

@@ -65,6 +65,9 @@ def test_transform_scores_and_writes_back(spark, cells, scratch):
     assert detail[1:4] == [("1", "Relay", "10", "North", "1", "6"), ("1", "Relay", "11", "South", "2", "5"),
                            ("1", "Relay", "11", "South", "2", "5")]
     assert ("2", "Mile", "10", "North", "", "0") in detail
+    loaded = {(r.namespace, r.table_name) for r in result.tables.names().collect()}
+    assert loaded == {("w1", t) for t in ("houses", "races", "placements", "race_notes", "results")}
+    assert result.tables.table("w1", "houses").dtypes == [("id", "bigint"), ("house_name", "string")]
     assert after.where("workbook = 'w2'").count() == 4
     assert after.where("tab = 'race notes'").count() == 1
     first = sorted(tuple(r) for r in after.collect())
@@ -91,7 +94,10 @@ def test_stage_and_end_to_end(spark, scratch):
     again = hp.stage(spark, store, "fresh", inputs, only="races").collect()
     assert [(r.title, r.rows) for r in again] == [("races", 200)]
     assert sorted(tuple(r) for r in store.cells().collect()) == before
-    standings = hp.end_to_end(spark, WorkbookStore(spark, scratch + "/e2e"), "fresh", inputs).collect()
+    finished = WorkbookStore(spark, scratch + "/e2e")
+    standings = hp.end_to_end(spark, finished, "fresh", inputs).collect()
+    assert {r.tab for r in finished.cells().select("tab").distinct().collect()} == {
+        *hp.STAGED_TABLES, "results", "placements_denormalized"}
     total = sum(r.races_participated for r in standings)
     assert total == report["placements"][0]
     assert all(2 * r.races_participated <= r.total_points <= 6 * r.races_participated for r in standings)

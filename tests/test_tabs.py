@@ -9,6 +9,8 @@ import duckdb
 import pytest
 
 from conftest import duck_rows, same_bag
+from sheetflow.functions.cells import is_decimal_cell, is_whole_cell
+from sheetflow.functions.text import valid_table_name
 from sheetflow.sources import tabs
 
 WHOLE = re.compile(r"^[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$")
@@ -155,3 +157,9 @@ def test_repeated_names_reported(spark):
     cells = grid(spark, [("w", "x", 0, ["a", "", "b", "", "a"]), ("w", "y", 0, ["a", "b"])])
     got = [tuple(r) for r in tabs.bad_headers(cells).select("tab", "repeated").collect()]
     assert got == [("x", ["a", ""])]
+
+
+def test_a_line_break_ends_no_number_and_no_name(spark):
+    row = spark.createDataFrame([("5\n", "1.5\n", "races\n")], "whole string, decimal string, name string")
+    assert tuple(row.select(is_whole_cell("whole"), is_decimal_cell("decimal"), valid_table_name("name")).first()) == (
+        False, False, False)

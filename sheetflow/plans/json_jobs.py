@@ -63,14 +63,13 @@ def export_workbooks(cells: DataFrame, target: JsonFolder, shard_rows: int = DEF
     """
     ensure_checkpoint_dir(cells.sparkSession)
     status = tabs.ingest_status(cells).where(F.col("status") == "loaded").checkpoint(eager=True)
-    chosen = status.select(*tabs.TAB_KEYS, "table_name")
-    subset = cells.join(chosen.select(*tabs.TAB_KEYS), tabs.TAB_KEYS, "left_semi")
-    typed = tabs.typed_rows(subset).join(chosen, tabs.TAB_KEYS)
+    layouts = tabs.tab_layouts(cells, status.select(*tabs.TAB_KEYS, "table_name", "rows"))
+    typed = tabs.typed_rows(cells, layouts)
     labelled = number_rows(typed, ["row_no"], name="_label", start=0, within=["workbook", "tab"])
     rows = labelled.select(F.col("workbook").alias("folder"), F.col("table_name").alias("title"), "_label",
                            "header", F.transform("values", json_text_of_typed).alias("_json"))
     bodies = shard_bodies(rows, ["folder", "title"], F.col("header"), "_label", "_json", shard_rows)
-    empty = status.where(F.col("rows") == 0).join(tabs.headers(subset), tabs.TAB_KEYS).select(
+    empty = layouts.where(F.col("rows") == 0).select(
         F.col("workbook").alias("folder"), F.col("table_name").alias("title"), F.lit(0).cast("long").alias("shard"),
         empty_tab_body(F.col("header")).alias("body"))
     target.write(bodies.unionByName(empty),
@@ -97,16 +96,23 @@ def ingest_folders(json_tabs: DataFrame, catalog: TableCatalog) -> DataFrame:
     A column whose numbers are all integral is BIGINT, else DOUBLE; any text
     makes it STRING (``"007"`` stays text); date-named columns hold timestamps
     from epoch milliseconds.  Titles of a folder whose table names are equal,
-    ignoring ASCII case, are not loaded.  Returns ``folder, title, table_name,
-    status (loaded, malformed or name_clash), rows, columns``.
+    ignoring ASCII case, are not loaded, nor are names the catalog already has.
+    Returns ``folder, title, table_name, status (loaded, malformed, name_clash
+    or exists), rows, columns``.
     """
     parsed = jt.parsed_once(json_tabs)
     fold = ascii_lower(normalized_title("title"))
     status = jt.title_status(parsed).withColumn("_fold", fold)
     shared = status.where("NOT malformed").groupBy("folder", "_fold").agg(F.count(F.lit(1)).alias("_titles"))
-    status = status.join(shared, ["folder", "_fold"], "left").withColumn(
-        "_clash", ~F.col("malformed") & (F.col("_titles") > 1)).checkpoint(eager=True)
-    parsed = parsed.join(status.where("_clash").select(*jt.TITLE_KEYS), jt.TITLE_KEYS, "left_anti")
+    table_name = normalized_title("title")
+    taken = catalog.taken(status.select(F.col("folder").alias("namespace"), table_name.alias("table_name"))).select(
+        F.col("namespace").alias("folder"), ascii_lower("table_name").alias("_fold"), F.lit(True).alias("_taken"))
+    outcome = F.when(F.col("malformed"), "malformed").when(F.col("_titles") > 1, "name_clash") \
+        .when(F.col("_taken"), "exists").otherwise("loaded")
+    status = status.join(shared, ["folder", "_fold"], "left").join(taken.distinct(), ["folder", "_fold"], "left") \
+        .withColumn("_outcome", outcome).checkpoint(eager=True)
+    parsed = parsed.join(status.where("_outcome IN ('name_clash', 'exists')").select(*jt.TITLE_KEYS), jt.TITLE_KEYS,
+                         "left_anti")
     good = jt.valid_shards(parsed)
     cols = jt.title_columns(good)
     rows = jt.json_rows(parsed)
@@ -124,20 +130,17 @@ def ingest_folders(json_tabs: DataFrame, catalog: TableCatalog) -> DataFrame:
                      F.coalesce("_integral", F.lit(False))).alias("type")).checkpoint(eager=True)
     type_lists = typed_cols.groupBy(*jt.TITLE_KEYS).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "type"))), lambda s: s["type"]).alias("_types"))
-    table_name = normalized_title("title")
     values = F.transform("values", lambda v, i: _typed_json_cell(v, F.get("_types", i)))
     catalog_rows = rows.join(type_lists, jt.TITLE_KEYS).select(
         F.col("folder").alias("namespace"), table_name.alias("table_name"), "row_no",
         values.cast(f"array<{TYPED_CELL}>").alias("values"))
     catalog_cols = typed_cols.select(F.col("folder").alias("namespace"), table_name.alias("table_name"),
                                      "position", "column_name", "type")
-    catalog.create(catalog_rows, catalog_cols)
+    catalog.append(catalog_rows, catalog_cols)
     widths = cols.select(*jt.TITLE_KEYS, F.size("columns").cast("long").alias("_width"))
     out = status.join(widths, jt.TITLE_KEYS, "left")
-    loaded = ~F.col("malformed") & ~F.col("_clash")
-    return out.select(*jt.TITLE_KEYS, table_name.alias("table_name"),
-                      F.when(loaded, F.lit("loaded")).when(F.col("_clash"), F.lit("name_clash"))
-                      .otherwise(F.lit("malformed")).alias("status"),
+    loaded = F.col("_outcome") == "loaded"
+    return out.select(*jt.TITLE_KEYS, table_name.alias("table_name"), F.col("_outcome").alias("status"),
                       F.when(loaded, F.col("rows")).alias("rows"),
                       F.when(loaded, F.coalesce("_width", F.lit(0)).cast("long")).alias("columns"))
 

@@ -172,30 +172,23 @@ class TableCatalog:
         """``(namespace, table_name)`` of every table."""
         return self.columns().select("namespace", "table_name").distinct()
 
-    def create(self, rows: DataFrame, columns: DataFrame) -> DataFrame:
-        """Add tables; a name already present (ignoring ASCII case) is refused, never replaced.
-
-        Returns ``(namespace, table_name, created)`` for every offered table.
-        """
-        offered = columns.select("namespace", "table_name").distinct()
-        existing = self.names().select("namespace", ascii_lower("table_name").alias("_fold")) \
-            .distinct().withColumn("_taken", F.lit(True))
-        decided = offered.withColumn("_fold", ascii_lower("table_name")) \
-            .join(existing, ["namespace", "_fold"], "left") \
-            .select("namespace", "table_name", F.col("_taken").isNull().alias("created"))
-        fresh = decided.where("created").select("namespace", "table_name")
+    def taken(self, offered: DataFrame) -> DataFrame:
+        """Those of the ``(namespace, table_name)`` rows whose name a table already has, ignoring ASCII case."""
+        held = self.names().select("namespace", ascii_lower("table_name").alias("_fold"))
+        return offered.select("namespace", "table_name").distinct().withColumn("_fold", ascii_lower("table_name")) \
+            .join(held, ["namespace", "_fold"], "left_semi").select("namespace", "table_name")
+
+    def append(self, rows: DataFrame, columns: DataFrame) -> None:
+        """Add tables under names that are not ``taken``."""
         version = self._versions.next_version()
         path = self._versions.path(version)
-        columns.join(fresh, ["namespace", "table_name"], "left_semi") \
-            .select("namespace", "table_name", F.col("position").cast("long"), "column_name", "type") \
+        columns.select("namespace", "table_name", F.col("position").cast("long"), "column_name", "type") \
             .write.mode("errorifexists").parquet(f"{path}/columns")
-        rows.join(fresh, ["namespace", "table_name"], "left_semi") \
-            .select("namespace", "table_name", F.col("row_no").cast("long"),
+        rows.select("namespace", "table_name", F.col("row_no").cast("long"),
                     F.col("values").cast(f"array<{TYPED_CELL}>")) \
             .sortWithinPartitions("namespace", "table_name", "row_no") \
             .write.mode("errorifexists").parquet(f"{path}/rows")
         self._versions.mark(version)
-        return decided
 
     def table(self, namespace: str, table_name: str) -> DataFrame:
         """One table as a typed DataFrame, rows in their original order."""

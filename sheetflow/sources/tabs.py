@@ -147,6 +147,11 @@ def tab_schemas(cells: DataFrame, types: DataFrame | None = None) -> DataFrame:
         F.coalesce(F.transform("_typed", lambda s: s["type"]), F.array().cast("array<string>")).alias("types"))
 
 
+def tab_layouts(cells: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``tab_schemas`` of the chosen tabs with the other columns of ``chosen``: one small row per tab, computed once."""
+    return tab_schemas(cells).join(chosen, TAB_KEYS).checkpoint(eager=True)
+
+
 def typed_value(cell: Column, type_: Column) -> Column:
     """A cell as (long_value, double_value, text_value), only the field of its column type set."""
     return F.struct(
@@ -156,11 +161,14 @@ def typed_value(cell: Column, type_: Column) -> Column:
 
 
 def typed_rows(cells: DataFrame, schemas: DataFrame | None = None) -> DataFrame:
-    """Data rows with every header position typed: ``values ARRAY<STRUCT<...>>`` aligned to the header."""
+    """Data rows with every header position typed: ``values ARRAY<STRUCT<...>>`` aligned to the header.
+
+    Columns that ``schemas`` has beside those of ``tab_schemas`` are kept.
+    """
     schemas = tab_schemas(cells) if schemas is None else schemas
     joined = data_rows(cells).join(schemas, TAB_KEYS)
     values = F.transform("header", lambda name, i: typed_value(cell_at("cells", i + 1), F.get("types", i)))
-    return joined.select(*TAB_KEYS, "row_no", "header", "types", values.alias("values"))
+    return joined.select(*schemas.columns, "row_no", values.alias("values"))
 
 
 def tab_scan_typed(cells: DataFrame) -> DataFrame:

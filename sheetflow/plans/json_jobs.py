@@ -90,6 +90,13 @@ def _typed_json_cell(value: F.Column, type_: F.Column) -> F.Column:
         F.when(type_ == "TIMESTAMP", jt.epoch_millis_to_timestamp(jt.variant_long(value))).alias("time_value"))
 
 
+def with_shared_names(status: DataFrame) -> DataFrame:
+    """Title status with ``_fold``, the table name in lower case, and ``_titles``, the well-formed titles it serves."""
+    named = status.withColumn("_fold", ascii_lower(normalized_title("title")))
+    shared = named.where("NOT malformed").groupBy("folder", "_fold").agg(F.count(F.lit(1)).alias("_titles"))
+    return named.join(shared, ["folder", "_fold"], "left")
+
+
 def ingest_folders(json_tabs: DataFrame, catalog: TableCatalog) -> DataFrame:
     """Load every well-formed JSON tab of every folder, typed, into the folder's namespace.
 
@@ -101,16 +108,13 @@ def ingest_folders(json_tabs: DataFrame, catalog: TableCatalog) -> DataFrame:
     or exists), rows, columns``.
     """
     parsed = jt.parsed_once(json_tabs)
-    fold = ascii_lower(normalized_title("title"))
-    status = jt.title_status(parsed).withColumn("_fold", fold)
-    shared = status.where("NOT malformed").groupBy("folder", "_fold").agg(F.count(F.lit(1)).alias("_titles"))
+    status = with_shared_names(jt.title_status(parsed))
     table_name = normalized_title("title")
     taken = catalog.taken(status.select(F.col("folder").alias("namespace"), table_name.alias("table_name"))).select(
         F.col("namespace").alias("folder"), ascii_lower("table_name").alias("_fold"), F.lit(True).alias("_taken"))
     outcome = F.when(F.col("malformed"), "malformed").when(F.col("_titles") > 1, "name_clash") \
         .when(F.col("_taken"), "exists").otherwise("loaded")
-    status = status.join(shared, ["folder", "_fold"], "left").join(taken.distinct(), ["folder", "_fold"], "left") \
-        .withColumn("_outcome", outcome).checkpoint(eager=True)
+    status = status.join(taken.distinct(), ["folder", "_fold"], "left").withColumn("_outcome", outcome).checkpoint(eager=True)
     parsed = parsed.join(status.where("_outcome IN ('name_clash', 'exists')").select(*jt.TITLE_KEYS), jt.TITLE_KEYS,
                          "left_anti")
     good = jt.valid_shards(parsed)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetflow.operators import quality, scoring
+from sheetflow.operators import history, quality, scoring
 from sheetflow.plans import read_table
 
 
@@ -98,3 +98,9 @@ def head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The record of every two houses that met in a race."""
     p, h, r = _tables(spark, tables_dir, "placements", "houses", "races")
     return scoring.head_to_head(p, h, r)
+
+
+def standings_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals of every house after each race it entered, and who led."""
+    p, h, r = _tables(spark, tables_dir, "placements", "houses", "races")
+    return history.standings_history(p, h, r)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import argparse
 
-from sheetflow.plans import generator_jobs, housepoints_jobs, json_jobs, scoring_jobs, stream_jobs, tab_jobs
+from sheetflow.plans import generator_jobs, housepoints_jobs, json_jobs, merge, scoring_jobs, stream_jobs, tab_jobs
 from sheetflow.session import build_session
 
-_MODULES = [scoring_jobs, generator_jobs, tab_jobs, json_jobs, housepoints_jobs, stream_jobs]
+_MODULES = [scoring_jobs, generator_jobs, tab_jobs, json_jobs, housepoints_jobs, stream_jobs, merge]
 
 
 def available_jobs() -> dict:

@@ -72,11 +72,26 @@ def export_workbooks(cells: DataFrame, target: JsonFolder, shard_rows: int = DEF
     empty = layouts.where(F.col("rows") == 0).select(
         F.col("workbook").alias("folder"), F.col("table_name").alias("title"), F.lit(0).cast("long").alias("shard"),
         empty_tab_body(F.col("header")).alias("body"))
-    target.write(bodies.unionByName(empty),
+    types = layouts.select(F.col("workbook").alias("folder"), F.col("table_name").alias("title"), F.inline(
+        F.transform("header", lambda name, i: F.struct((i + 1).cast("long").alias("position"),
+                                                       name.alias("column_name"), F.get("types", i).alias("type")))))
+    target.write(bodies.unionByName(empty), columns=types,
                  tabs=status.select(F.col("workbook").alias("folder"), F.col("table_name").alias("title")))
     return status.select("workbook", "table_name", "rows", "columns")
 
 
+def read_exported_tab(target: JsonFolder, workbook: str, table_name: str) -> DataFrame:
+    """A tab that ``export_workbooks`` wrote: ``row_no`` from 0 in sheet order, then its columns with their types."""
+    chosen = (F.col("folder") == workbook) & (F.col("title") == table_name)
+    columns = target.columns().where(chosen).orderBy("position").collect()
+    if not columns:
+        raise KeyError(f"no exported tab {table_name!r} of {workbook!r}")
+    rows = jt.json_rows(jt.parsed_once(target.read().where(chosen)), [c.column_name for c in columns])
+    typed = {"BIGINT": jt.variant_long, "DOUBLE": jt.variant_double, "STRING": jt.variant_string}
+    return rows.select("row_no", *[typed[c.type](F.get("values", i)).alias(c.column_name)
+                                   for i, c in enumerate(columns)]).orderBy("row_no")
+
+
 def _column_type(name: F.Column, any_text: F.Column, any_fraction: F.Column, any_integral: F.Column) -> F.Column:
     return (F.when(jt.date_named(name), F.lit("TIMESTAMP")).when(any_text, F.lit("STRING"))
             .when(any_fraction, F.lit("DOUBLE")).when(any_integral, F.lit("BIGINT")).otherwise(F.lit("STRING")))

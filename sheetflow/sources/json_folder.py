@@ -10,6 +10,9 @@ Writing tabs commits a new version holding the new shards of every written
 (folder, title) and the shards of all other tabs copied unchanged, so earlier
 files of a written tab are no longer part of the folder, a failed write leaves
 the previous version whole, and nothing is ever deleted.
+
+JSON has one kind of number, so a version also keeps the column types of tabs
+that were written with them, in ``_columns``.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from sheetflow.sources.json_tabs import column_oriented_body, json_string
 from sheetflow.sources.store import Versions
 
 _LINES_SCHEMA = "value string, folder string, title string"
+_COLUMNS_SCHEMA = "folder string, title string, position bigint, column_name string, type string"
 
 DEFAULT_SHARD_ROWS = 2000
 
@@ -76,19 +80,30 @@ class JsonFolder:
             return self.spark.createDataFrame([], _LINES_SCHEMA)
         return self.spark.read.schema(_LINES_SCHEMA).text(latest)
 
-    def write(self, shards: DataFrame, tabs: DataFrame | None = None) -> int:
+    def columns(self) -> DataFrame:
+        """``(folder, title, position, column_name, type)`` of the tabs written with their types."""
+        latest = self._versions.latest()
+        if latest is None:
+            return self.spark.createDataFrame([], _COLUMNS_SCHEMA)
+        return self.spark.read.schema(_COLUMNS_SCHEMA).parquet(f"{latest}/_columns")
+
+    def write(self, shards: DataFrame, tabs: DataFrame | None = None, columns: DataFrame | None = None) -> int:
         """Commit ``(folder, title, body)`` shards as whole tabs, replacing those tabs; returns the version.
 
         ``tabs`` may give the written ``(folder, title)`` pairs from cheaper
         rows than the rendered shards, which are otherwise computed twice.
+        ``columns`` gives the written tabs' types, as ``columns()`` returns them.
         """
         new = shards.select(F.col("body").alias("value"), "folder", "title")
+        types = self.spark.createDataFrame([], _COLUMNS_SCHEMA) if columns is None else columns
         version = self._versions.next_version()
         if self._versions.latest() is not None:
             written = (new if tabs is None else tabs).select("folder", "title").distinct()
+            types = self.columns().join(written, ["folder", "title"], "left_anti").unionByName(types)
             new = self._lines().join(written, ["folder", "title"], "left_anti").unionByName(new)
         (new.write.mode("errorifexists").partitionBy("folder", "title")
          .text(self._versions.path(version)))
+        types.write.parquet(f"{self._versions.path(version)}/_columns")
         self._versions.mark(version)
         return version
 

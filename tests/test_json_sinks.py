@@ -58,6 +58,22 @@ def test_export_workbooks_reads_back_typed(spark, scratch):
     assert {(r.title, r.rows) for r in status} == {("race_notes", 2), ("sign_ups", 0)}
 
 
+def test_an_exported_tab_keeps_its_types(spark, scratch):
+    # Made-up workbook rows for the test.
+    cells = spark.createDataFrame([
+        ("w", "log", 0, ["id", "time", "code"]), ("w", "log", 1, ["1", "1.0", "007"]), ("w", "log", 2, ["", "2", "x"]),
+        ("w", "log", 3, ["2,000", "1e999", ""]), ("w", "bare", 0, ["n"]),
+    ], tabs.CELL_SCHEMA)
+    folder = JsonFolder(spark, scratch + "/json")
+    json_jobs.export_workbooks(cells, folder, shard_rows=2)
+    json_jobs.export_workbooks(cells.where("tab = 'bare'"), folder)
+    back = json_jobs.read_exported_tab(folder, "w", "log")
+    assert [t for _, t in back.dtypes] == ["bigint", "bigint", "double", "string"]
+    assert [tuple(r) for r in back.collect()] == [
+        (0, 1, 1.0, "007"), (1, None, 2.0, "x"), (2, 2000, float("inf"), "")]
+    assert json_jobs.read_exported_tab(folder, "w", "bare").count() == 0
+
+
 def test_ingest_folders_types(spark, scratch):
     # Made-up folder of JSON tabs for the test.
     frame = spark.createDataFrame([

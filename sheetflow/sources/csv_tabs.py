@@ -8,12 +8,13 @@ tab.  A failed write therefore leaves the old tab whole.
 
 Reading returns text exactly as stored: blanks are ``""``, cells may hold
 quotes, commas and newlines (parts are read whole, ``multiLine``), and
-``row_no`` gives sheet order: part files are named in write order and rows
+``row_no`` gives sheet order: part files are numbered in write order and rows
 keep their order inside each file.  A header that repeats a name is refused.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
@@ -24,6 +25,9 @@ from sheetflow.operators.numbering import number_rows
 from sheetflow.sources.store import Versions
 from sheetflow.sources.tabs import CELL_SCHEMA
 
+# The number that Spark gives a part file; it has five digits or more.
+_PART_NUMBER = r"part-([0-9]+)[^/]*$"
+
 _CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -83,8 +87,9 @@ class CsvWorkbook:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(latest)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return sorted(str(s.getPath()) for s in fs.listStatus(path)
-                      if s.getPath().getName().startswith("part-"))
+        parts = [str(s.getPath()) for s in fs.listStatus(path)]
+        return sorted((p for p in parts if re.search(_PART_NUMBER, p)),
+                      key=lambda p: int(re.search(_PART_NUMBER, p)[1]))
 
     def header(self, title: str) -> list[str]:
         """The raw header cells of a tab: the first line of its first part."""
@@ -98,8 +103,9 @@ class CsvWorkbook:
         """Data rows as ``row_no`` and ``c0..c{width-1}`` text columns, blanks as ``""``."""
         data = self.spark.read.options(**_CSV_OPTIONS).schema(
             ", ".join(f"`c{i}` string" for i in range(max(width, 1)))).csv(self._latest(title))
-        placed = data.withColumn("_file", F.input_file_name()).withColumn("_seq", F.monotonically_increasing_id())
-        numbered = number_rows(placed, ["_file", "_seq"], name="row_no")
+        part = F.regexp_extract(F.input_file_name(), _PART_NUMBER, 1).cast("long")
+        placed = data.withColumn("_part", part).withColumn("_seq", F.monotonically_increasing_id())
+        numbered = number_rows(placed, ["_part", "_seq"], name="row_no")
         return numbered.select("row_no", *[F.coalesce(F.col(f"c{i}"), F.lit("")).alias(f"c{i}")
                                            for i in range(width)])
 

@@ -40,6 +40,18 @@ def test_sheet_order_over_many_parts(spark, scratch):
     assert len(got) == 5000
 
 
+def test_part_numbers_of_six_digits_come_last(spark, scratch):
+    # Made-up part files for the test.
+    version = os.path.join(scratch, "book", "t", "v=000001")
+    os.makedirs(version)
+    for part, value in (("100000", "last"), ("99999", "first")):
+        with open(os.path.join(version, f"part-{part}-x-c000.csv"), "w") as f:
+            f.write(f'"a"\n"{value}"\n')
+    open(os.path.join(version, "_COMMITTED"), "w").close()
+    got = CsvWorkbook(spark, scratch + "/book").read_tab("t").orderBy("row_no")
+    assert [tuple(r) for r in got.collect()] == [(1, "first"), (2, "last")]
+
+
 def test_repeated_header_and_grid(spark, scratch):
     book = CsvWorkbook(spark, scratch + "/book")
     with pytest.raises(ValueError):

@@ -15,10 +15,14 @@ from sheetflow.llm.jobs import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language the evidence settles."""
+    """Documents whose language the evidence settles, and those in a language that no declaration taught.
+
+    Texts without letters go, and those that known languages explain about equally well.
+    """
     evidence = language.document_evidence(docs)
     found = language.identify_languages(evidence, language.train_text_model(evidence), keep_text=True)
-    return found.where("accepted").select(docs.columns)
+    unlearnt = (F.col("language") == language.UNKNOWN) & F.regexp_like("text", F.lit(r"\p{L}"))
+    return found.where(F.col("accepted") | unlearnt).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,11 +27,11 @@ UNKNOWN = "und"
 #: Texts a language's trigram model is fitted to, at most about.
 TRAINING_TEXTS = 1_000
 
-#: Fewest texts declared in a language for it to be learnt.
-LEAST_TEXTS = 20
-
 BUCKETS = 1 << 16
 
+#: Trigrams' worth of trust in the corpus-wide counts when a language is learnt; one mislabelled text then stays weak.
+UNSEEN_WEIGHT = BUCKETS / 2
+
 #: A text's trigrams count as at most this many independent ones; neighbours overlap and repeat.
 TEXT_WEIGHT = 40.0
 
@@ -91,16 +91,16 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 def train_text_model(texts: DataFrame, size: int = TRAINING_TEXTS) -> TextModel:
     """Fit trigram models to about ``size`` rows of ``texts`` (text, declared) for each declared language.
 
-    Codes declared for fewer than LEAST_TEXTS texts are not learnt.  Without any, all texts are UNKNOWN.
+    Every declared language is learnt, however few its texts: the fewer trigrams it has shown, the more its
+    model follows those of the whole corpus.  Without any declaration, all texts are UNKNOWN.
     """
     texts = texts.select("text", "declared").where("text IS NOT NULL AND declared IS NOT NULL")
-    counts = {r.declared: r["count"] for r in texts.groupBy("declared").count().where(
-        F.col("count") >= LEAST_TEXTS).collect()}  # codes have two or three letters
+    counts = {r.declared: r["count"] for r in texts.groupBy("declared").count().collect()}  # codes of 2 or 3 letters
     languages = sorted(set(counts) - {UNKNOWN})
     if not languages:
         return TextModel([UNKNOWN], np.zeros((BUCKETS, 1), dtype=np.float32))
-    limit = F.create_map(*[F.lit(x) for code in languages for x in (code, int(1e6 * size / counts[code]))])
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit[F.col("declared")])
+    limit = F.create_map(*[F.lit(x) for code in languages for x in (code, 1e12 * size / counts[code])])
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(10**12)) < limit[F.col("declared")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
@@ -111,9 +111,12 @@ def train_text_model(texts: DataFrame, size: int = TRAINING_TEXTS) -> TextModel:
         yield pa.RecordBatch.from_pydict({"declared": pa.array(seen, pa.string()),
                                           "counts": pa.array([t.tobytes() for t in seen.values()], pa.binary())})
 
-    table = np.full((BUCKETS, len(languages) + 1), 0.5)
+    table = np.zeros((BUCKETS, len(languages) + 1))
     for row in sample.repartition(4).mapInArrow(count, "declared string, counts binary").toLocalIterator():
         table[:, languages.index(row.declared)] += np.frombuffer(row.counts, dtype=np.int64)
+    everywhere = table.sum(axis=1)
+    unseen = (everywhere / max(1.0, everywhere.sum()) + 1 / BUCKETS) / 2
+    table += unseen[:, None] * UNSEEN_WEIGHT
     table[:, -1] = 1.0
     return TextModel([*languages, UNKNOWN], np.log(table / table.sum(axis=0)).astype(np.float32))
 

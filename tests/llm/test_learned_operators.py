@@ -63,3 +63,15 @@ def test_language_evidence(spark):
     assert found["https://de0.example.de/short"].language == "de"  # by its host and suffix
     assert found["http://en1.example.com/w"].language == "de"  # a wrong declaration
     assert not found[None].accepted and not found["nonsense"].accepted and not found["http://en1.example.com/e"].accepted
+
+
+def test_rare_languages_are_learnt(spark):
+    draw = random.Random(4)
+    sounds = {"en": ["th", "ing", "ea", "wh", "ou"], "de": ["sch", "ung", "ei", "pf", "tz"], "fi": ["yy", "kk", "ää", "uo", "lla"]}
+    many = {"en": 200, "de": 30, "fi": 2}
+    rows = [(code, " ".join("".join(draw.choices(sounds[code], k=3)) for _ in range(60)), code, "web")
+            for code, n in many.items() for _ in range(n)]
+    rows.append(("fi", " ".join("".join(draw.choices(sounds["fi"], k=3)) for _ in range(60)), None, "web"))
+    docs = language.document_evidence(spark.createDataFrame(rows, "want string, text string, lang string, source string"))
+    found = language.identify_languages(docs, language.train_text_model(docs)).collect()
+    assert len(found) == len(rows) and all(r.language == r.want and r.accepted for r in found)

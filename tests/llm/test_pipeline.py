@@ -15,3 +15,11 @@ def test_stages_narrow_the_documents(spark, sf0001):
             break
         assert found.columns == docs.columns and 0 < found.count() <= left
         docs, left = found, found.count()
+
+
+def test_documents_without_declared_languages_stay(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").selectExpr(
+        "doc_id", "text", "CAST(NULL AS STRING) lang", "source", "n_chars")
+    empty = docs.limit(1).selectExpr("-1L doc_id", "'12 34' text", "lang", "source", "5L n_chars")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(empty), sf0001)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in docs.collect())

@@ -35,9 +35,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character that a cut runs through is dropped.
     """
-    left = repeats.remove_repeats(docs)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    left = left.withColumn("text", text).where("n_removed = 0 OR trim(text) != ''")
+    left = repeats.remove_repeats(docs, whole_characters=True)
+    left = left.withColumn("text", F.col("kept").cast("string")).where("n_removed = 0 OR trim(text) != ''")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

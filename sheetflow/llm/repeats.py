@@ -268,13 +268,22 @@ def _stored_parts(docs: DataFrame) -> DataFrame:
     return stored
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _whole_characters(text: bytes, first: int, end: int) -> tuple[int, int]:
+    """The span first..end of UTF-8 ``text``, widened by the rest of a character that either end cuts through."""
+    def border(i: int) -> bool:
+        return i == len(text) or text[i] & 0xC0 != 0x80
+
+    return (next((i for i in range(first, max(first - 4, -1), -1) if border(i)), first),
+            next((i for i in range(end, min(end + 4, len(text) + 1)) if border(i)), end))
+
+
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``docs`` with kept, the bytes left of each text, and n_bytes, n_removed and n_spans; text goes.
 
     Every byte covered by a LENGTH-byte string that also starts anywhere else in ``docs``, the same text
     included, is removed; all strings are judged on the texts as given, and none crosses texts.  Null texts
     are empty, repeated rows remove each other if long enough, and every row stays.  Other columns of the
-    names added are replaced.
+    names added are replaced.  With ``whole_characters``, a character that a cut runs through goes whole.
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     stored = _stored_parts(docs.select("text", *[c for c in without(docs, added) if c.lower() != "text"]))
@@ -301,6 +310,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         kept, numbers = [], []
         for row, text in zip(table["row"].to_pylist(), table["text"], strict=True):
             text, own = text.as_py() or b"", spans.get(row, [])
+            if whole_characters:
+                own = [_whole_characters(text, *span) for span in own]
             edges_ = [0, *(x for span in own for x in span), len(text)]
             kept.append(b"".join(text[i:j] for i, j in zip(edges_[::2], edges_[1::2], strict=True)))
             numbers.append((len(text), len(text) - len(kept[-1]), len(own)))

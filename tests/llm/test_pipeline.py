@@ -1,5 +1,7 @@
 """The corpus pipeline over a table with nulls and repeated rows."""
 
+import random
+
 import corpus_pipeline
 
 
@@ -23,3 +25,13 @@ def test_documents_without_declared_languages_stay(spark, sf0001):
     empty = docs.limit(1).selectExpr("-1L doc_id", "'12 34' text", "lang", "source", "5L n_chars")
     kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(empty), sf0001)
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in docs.collect())
+
+
+def test_cuts_drop_only_the_characters_they_run_through(spark):
+    # Replacement characters and passage are made up for the test; é, © and è share a byte at each end of it.
+    passage = "".join(random.Random(6).choices("abcdefgh ", k=300)).replace(" ", "x")
+    texts = ["Alone �.", f"one � é{passage}é end", f"two ©{passage}è stop"]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert left == {0: "Alone �.", 1: "one �  end", 2: "two  stop"}

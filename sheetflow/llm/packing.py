@@ -139,11 +139,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
                 yield r["doc_id"], r["start"], r["ids"], r["doc_tokens"]
 
     done = store(_pack_pass(docs, documents, id_type, length, windows, 0, keep_ids, False), "packed")
-    packed, level, last = done.where("sequence_id IS NOT NULL"), 0, False
+    packed, level, last, most = done.where("sequence_id IS NOT NULL"), 0, False, None
     while not last:
         opened = done.where("sequence_id IS NULL")
         left = opened.agg(F.sum("length")).first()[0] or 0
-        tasks, level = max(1, -(-left // MERGED_IDS)), level + 1
+        needed = -(-left // MERGED_IDS)
+        tasks, level = max(1, needed if most is None else min(needed, most)), level + 1
+        most = tasks // 2  # open windows may hold as many ids after a pass as before it, so tasks must get fewer
         last = tasks == 1
         merged = _pack_pass(opened.coalesce(tasks), leftovers, id_type, length, 1 if last else windows, level,
                             keep_ids, last)

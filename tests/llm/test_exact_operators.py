@@ -175,9 +175,10 @@ def test_elias_fano():
     assert len(token_files.EliasFano.encode(values).to_bytes()) < 3000 * 12 / 8 + 60
 
 
-def test_packing(docs, monkeypatch):
-    monkeypatch.setattr(packing, "MERGED_IDS", 300)
-    rows = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 1, length=64, windows=3, keep_ids=True).collect()
+@pytest.mark.parametrize("windows", [3, 40])
+def test_packing(docs, monkeypatch, windows):
+    monkeypatch.setattr(packing, "MERGED_IDS", 300)  # fewer than two tasks' open windows hold
+    rows = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 1, length=64, windows=windows, keep_ids=True).collect()
     texts = {i if i != 5 else None: t for i, t in enumerate(made_texts())}
     for doc, text in texts.items():
         pieces = sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.start)

@@ -36,8 +36,8 @@ def _restart_per_group(staged: DataFrame, offsets: DataFrame, within: Sequence[s
     A group's rows are contiguous in the range-partitioned order and may span
     several partitions.  Its rows are numbered within each partition, so no
     window holds more than one partition's share of a group.  Only the first
-    group of a partition can have begun earlier: what it carries over is one row
-    per partition.
+    group of a partition can have begun earlier: where such groups begin is
+    aggregated first, so what is carried over is one row per partition.
     """
     keys = [f"__nr_w{i}" for i in range(len(within))]
     placed = staged.select(_PID, _LOCAL, *[F.col(c).alias(k) for c, k in zip(within, keys, strict=True)]) \
@@ -45,8 +45,9 @@ def _restart_per_group(staged: DataFrame, offsets: DataFrame, within: Sequence[s
     heads = placed.where(F.col(_LOCAL) == 0).select(F.col(_PID).alias("__nr_hpid"), F.col("__nr_at").alias("__nr_hat"),
                                                    *[F.col(k).alias(k + "h") for k in keys])
     same = [F.col(k).eqNullSafe(F.col(k + "h")) for k in keys]
-    carried = placed.join(F.broadcast(heads), same).groupBy("__nr_hpid", "__nr_hat", *[k + "h" for k in keys]).agg(
-        (F.col("__nr_hat") - F.min("__nr_at")).alias("__nr_carried")).drop("__nr_hat")
+    begun = placed.join(F.broadcast(heads), same, "left_semi").groupBy(*keys).agg(F.min("__nr_at").alias("__nr_from"))
+    carried = begun.join(F.broadcast(heads), same).select(
+        "__nr_hpid", *[k + "h" for k in keys], (F.col("__nr_hat") - F.col("__nr_from")).alias("__nr_carried"))
     rank = F.row_number().over(Window.partitionBy(_PID, *within).orderBy(_LOCAL)) - 1
     of_head = [F.col(_PID) == F.col("__nr_hpid")] + [
         F.col(c).eqNullSafe(F.col(k + "h")) for c, k in zip(within, keys, strict=True)]

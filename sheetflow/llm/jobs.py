@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetflow.llm import decontamination, language, near_duplicates, outliers, packing, quality, repeats, token_files, toxicity
+from sheetflow.llm import (decontamination, language, near_duplicates, outliers, packing, quality, repeats, sharding,
+                           token_files, toxicity, whitening)
 from sheetflow.llm.common import table
 from sheetflow.llm.tokens import read_tokenizer
 from sheetflow.session import scratch_path
@@ -88,3 +89,23 @@ def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2,048 ids."""
     return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
                                   end_id=1).drop("ids")
+
+
+def sharding_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal all documents to 40 shards of nearly equal bytes, equal texts together."""
+    docs = table(spark, tables_dir, "documents")
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    dealt = sharding.assign_shards(docs.select("doc_id", "text", checksum.alias("text_crc32")), 40)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whiten all embeddings along their first 16 components, one row per vector and component."""
+    vectors = table(spark, tables_dir, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    explained = F.array(*[F.lit(x) for x in model.explained]).cast("array<double>")
+    return whitening.whiten(vectors.select("vec_id", "embedding"), model) \
+        .select("vec_id", F.expr("try_cast(deviation AS BIGINT)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")) \
+        .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetflow.functions.text import ascii_lower, normalized_title
 from sheetflow.operators.numbering import number_rows
 from sheetflow.plans import read_table
-from sheetflow.session import ensure_checkpoint_dir, scratch_path
+from sheetflow.session import scratch_path
 from sheetflow.sources import json_tabs as jt
 from sheetflow.sources import tabs
 from sheetflow.sources.json_folder import (DEFAULT_SHARD_ROWS, JsonFolder, empty_tab_body, json_text_of_typed,
@@ -61,9 +61,10 @@ def export_workbooks(cells: DataFrame, target: JsonFolder, shard_rows: int = DEF
     Rows are labelled from 0 in sheet order; blank numeric cells become null.
     Returns ``workbook, table_name, rows, columns`` per written tab.
     """
-    ensure_checkpoint_dir(cells.sparkSession)
-    status = tabs.ingest_status(cells).where(F.col("status") == "loaded").checkpoint(eager=True)
-    layouts = tabs.tab_layouts(cells, status.select(*tabs.TAB_KEYS, "table_name", "rows"))
+    profiles = tabs.tab_profiles(cells)
+    status = tabs.ingest_status(profiles).where(F.col("status") == "loaded").checkpoint(eager=True)
+    layouts = profiles.select(*tabs.TAB_KEYS, "header", "types").join(
+        status.select(*tabs.TAB_KEYS, "table_name", "rows"), tabs.TAB_KEYS)
     typed = tabs.typed_rows(cells, layouts)
     labelled = number_rows(typed, ["row_no"], name="_label", start=0, within=["workbook", "tab"])
     rows = labelled.select(F.col("workbook").alias("folder"), F.col("table_name").alias("title"), "_label",

@@ -2,27 +2,28 @@
 
 ``WorkbookStore``
     A collection of workbooks as grid rows (``workbook, tab, row_no, cells``).
-    Each commit writes a complete new version beside the current one and marks
-    it committed only after every file is in place, so a failed write leaves
-    the previous version whole, and a job may read version N while writing
-    N+1 (which a plain Parquet overwrite of its own input cannot do).
+    A version holds either every tab or only the tabs that it replaces, with a
+    small list of them; a tab is read from the newest version that holds it.
+    A version is marked committed only after every file is in place, so a
+    failed write leaves the old tabs whole, and a job may read the store while
+    writing to it (which a plain Parquet overwrite of its own input cannot do).
 
 ``TableCatalog``
     Typed tables created from tabs or JSON files, one namespace per workbook
     or folder.  Tables are stored as rows of typed cells plus a column list,
-    so tables of any shape share one dataset.  Creation is append-only: a
-    commit adds a version holding only the new tables, and an existing name
-    is never replaced.
+    so tables of any shape share one dataset, with one folder per table name.
+    Creation is append-only: a commit adds a version holding only the new
+    tables, and an existing name is never replaced.
 
-Both keep their versions under ``<root>/v=<number>``; the newest committed
-version (the one holding a ``_COMMITTED`` marker) is current.
+Both keep their versions under ``<root>/v=<number>``; a version counts once it
+holds a ``_COMMITTED`` marker.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sheetflow.functions.text import ascii_lower
@@ -31,9 +32,11 @@ from sheetflow.sources.tabs import CELL_SCHEMA, TAB_KEYS
 _MARKER = "_COMMITTED"
 
 TYPED_CELL = "struct<long_value: bigint, double_value: double, text_value: string, time_value: timestamp_ntz>"
-TABLE_ROWS_SCHEMA = f"namespace string, table_name string, row_no bigint, values array<{TYPED_CELL}>"
+TABLE_ROWS_SCHEMA = f"namespace string, row_no bigint, values array<{TYPED_CELL}>"
 TABLE_COLUMNS_SCHEMA = "namespace string, table_name string, position bigint, column_name string, type string"
 
+_REPLACED_SCHEMA = "workbook string, tab string, version bigint"
+
 _VALUE_FIELD = {"BIGINT": "long_value", "DOUBLE": "double_value", "STRING": "text_value",
                 "TIMESTAMP": "time_value"}
 
@@ -73,6 +76,9 @@ class Versions:
                     taken.append(int(name[2:]))
         return max(taken) + 1
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._Path(path))
+
     def mark(self, version: int) -> None:
         self._fs.create(self._Path(self.path(version), _MARKER), True).close()
 
@@ -94,45 +100,69 @@ class WorkbookStore:
         versions = self._versions.committed()
         return versions[-1] if versions else None
 
+    def next_version(self) -> int:
+        """A number for ``replace_tabs``, for callers that first put something of their own beside the version."""
+        return self._versions.next_version()
+
     def cells(self, version: int | None = None) -> DataFrame:
-        """Grid rows of a version (the current one by default); empty if nothing was committed."""
-        version = self.current_version() if version is None else version
-        if version is None:
-            return self.spark.createDataFrame([], CELL_SCHEMA)
-        return self.spark.read.schema(CELL_SCHEMA).parquet(f"{self._versions.path(version)}/cells")
+        """Grid rows of a version (the current one by default); empty if nothing was committed.
+
+        Spark broadcasts the list of tabs replaced since the last whole version while it is small.  After very
+        many replacements, ``commit(cells())`` makes one whole version again.
+        """
+        held = [v for v in self._versions.committed() if version is None or v <= version]
+        whole = [v for v in held if self._versions.exists(f"{self._versions.path(v)}/cells")]
+        changes = [self._versions.path(v) for v in held
+                   if v >= (whole or [0])[-1] and self._versions.exists(f"{self._versions.path(v)}/changes")]
+        rows = self.spark.createDataFrame([], CELL_SCHEMA)
+        if whole:
+            rows = self.spark.read.schema(CELL_SCHEMA).parquet(f"{self._versions.path(whole[-1])}/cells")
+        if not changes:
+            return rows
+        replaced = self.spark.read.schema(_REPLACED_SCHEMA).parquet(*[f"{path}/replaced" for path in changes]) \
+            .groupBy(*TAB_KEYS).agg(F.max("version").alias("_newest"))
+        changed = self.spark.read.schema(f"{CELL_SCHEMA}, version bigint").parquet(*[f"{path}/changes" for path in changes])
+        rows = changed if not whole else rows.withColumn("version", F.lit(0).cast("long")).unionByName(changed)
+        if not whole and len(changes) == 1:
+            return rows.drop("version")
+        keys = [rows[k] == replaced[k] for k in TAB_KEYS]
+        return rows.join(replaced, [*keys, F.col("version") < F.col("_newest")], "left_anti").drop("version")
+
+    def _write(self, cells: DataFrame, path: str, *more: Column) -> None:
+        rows = cells.select("workbook", "tab", F.col("row_no").cast("long"), "cells", *more)
+        rows.sortWithinPartitions(*TAB_KEYS, "row_no").write.mode("errorifexists").parquet(path)
 
     def commit(self, cells: DataFrame) -> int:
-        """Write ``cells`` as the next complete version and make it current."""
+        """Write ``cells`` as the next whole version and make it current."""
         version = self._versions.next_version()
-        rows = cells.select("workbook", "tab", F.col("row_no").cast("long"), "cells")
-        rows.sortWithinPartitions(*TAB_KEYS, "row_no").write.mode("errorifexists") \
-            .parquet(f"{self._versions.path(version)}/cells")
+        self._write(cells, f"{self._versions.path(version)}/cells")
         self._versions.mark(version)
         return version
 
     def replace_tabs(self, new_tabs: DataFrame, base: DataFrame | None = None,
-                     measure: Sequence[tuple[str, str]] = ()) -> int | tuple[int, dict]:
-        """Commit ``base`` (the current cells by default) with whole tabs replaced or added.
-
-        Every (workbook, tab) present in ``new_tabs`` is dropped from the base
-        and replaced by the new rows; all other tabs are copied unchanged.
-        With ``measure``, the grid rows and header length of those (workbook,
-        tab) pairs are counted while the version is written (``df.observe``,
-        no second scan) and returned as ``{(workbook, tab): (rows, columns)}``.
+                     measure: Sequence[tuple[str, str]] = (), version: int | None = None) -> int | tuple[int, dict]:
+        """Commit whole tabs, each replacing the one of its name; all other tabs stay as they are.
+
+        Only the new tabs are written.  ``base`` gives other contents to replace them in, which are then copied.
+        With ``measure``, the grid rows and header length of those (workbook, tab) pairs are counted while the
+        version is written (``df.observe``, no second scan) and returned as ``{(workbook, tab): (rows, columns)}``.
         """
-        base = self.cells() if base is None else base
-        replaced = new_tabs.select(*TAB_KEYS).distinct()
-        kept = base.join(replaced, TAB_KEYS, "left_anti")
-        merged = kept.unionByName(new_tabs.select(*base.columns))
-        if not measure:
-            return self.commit(merged)
+        version = self._versions.next_version() if version is None else version
+        path = self._versions.path(version)
+        if base is not None:
+            self._write(base, f"{path}/cells")
         observation = Observation("tab_extent")
         metrics = []
         for i, (workbook, tab) in enumerate(measure):
             in_tab = (F.col("workbook") == workbook) & (F.col("tab") == tab)
             metrics += [F.sum(F.when(in_tab & (F.col("row_no") > 0), 1).otherwise(0)).alias(f"rows_{i}"),
                         F.max(F.when(in_tab & (F.col("row_no") == 0), F.size("cells"))).alias(f"cols_{i}")]
-        version = self.commit(merged.observe(observation, *metrics))
+        number = F.lit(version).cast("long").alias("version")
+        self._write(new_tabs.observe(observation, *metrics) if metrics else new_tabs, f"{path}/changes", number)
+        self.spark.read.schema(_REPLACED_SCHEMA).parquet(f"{path}/changes").distinct().write.parquet(f"{path}/replaced")
+        self._versions.mark(version)
+        if not metrics:
+            return version
         found = observation.get
         return version, {pair: (found[f"rows_{i}"], found[f"cols_{i}"]) for i, pair in enumerate(measure)}
 
@@ -156,8 +186,11 @@ class TableCatalog:
     def _parts(self, part: str) -> list[str]:
         return [f"{self._versions.path(v)}/{part}" for v in self._versions.committed()]
 
-    def rows(self) -> DataFrame:
-        paths = self._parts("rows")
+    def rows(self, table_name: str) -> DataFrame:
+        """The rows of that table in every namespace, read from its own folders."""
+        escaped = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils \
+            .escapePathName(table_name)
+        paths = [p for p in self._parts(f"rows/table_name={escaped}") if self._versions.exists(p)]
         if not paths:
             return self.spark.createDataFrame([], TABLE_ROWS_SCHEMA)
         return self.spark.read.schema(TABLE_ROWS_SCHEMA).parquet(*paths)
@@ -184,10 +217,11 @@ class TableCatalog:
         path = self._versions.path(version)
         columns.select("namespace", "table_name", F.col("position").cast("long"), "column_name", "type") \
             .write.mode("errorifexists").parquet(f"{path}/columns")
+        # Rebalancing gives a table name as many files as its size needs, however many tasks computed its rows.
         rows.select("namespace", "table_name", F.col("row_no").cast("long"),
                     F.col("values").cast(f"array<{TYPED_CELL}>")) \
-            .sortWithinPartitions("namespace", "table_name", "row_no") \
-            .write.mode("errorifexists").parquet(f"{path}/rows")
+            .hint("rebalance", F.col("table_name")).sortWithinPartitions("table_name", "namespace", "row_no") \
+            .write.mode("errorifexists").partitionBy("table_name").parquet(f"{path}/rows")
         self._versions.mark(version)
 
     def table(self, namespace: str, table_name: str) -> DataFrame:
@@ -196,7 +230,7 @@ class TableCatalog:
                 .orderBy("position").collect())
         if not cols:
             raise KeyError(f"no table {table_name!r} in {namespace!r}")
-        rows = self.rows().where((F.col("namespace") == namespace) & (F.col("table_name") == table_name))
+        rows = self.rows(table_name).where(F.col("namespace") == namespace)
         picked = [F.get("values", int(c.position) - 1)[_VALUE_FIELD[c.type]].alias(c.column_name) for c in cols]
         return rows.orderBy("row_no").select(*picked)
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from sheetflow.functions.cells import DECIMAL_PATTERN, parse_decimal, parse_whole
 from sheetflow.functions.text import ascii_lower, normalized_title, valid_table_name
+from sheetflow.session import ensure_checkpoint_dir
 
 CELL_SCHEMA = "workbook string, tab string, row_no bigint, cells array<string>"
 TAB_KEYS = ["workbook", "tab"]
@@ -147,9 +148,34 @@ def tab_schemas(cells: DataFrame, types: DataFrame | None = None) -> DataFrame:
         F.coalesce(F.transform("_typed", lambda s: s["type"]), F.array().cast("array<string>")).alias("types"))
 
 
-def tab_layouts(cells: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``tab_schemas`` of the chosen tabs with the other columns of ``chosen``: one small row per tab, computed once."""
-    return tab_schemas(cells).join(chosen, TAB_KEYS).checkpoint(eager=True)
+def tab_profiles(cells: DataFrame) -> DataFrame:
+    """One row per tab, from one pass over the grid: data_rows, header, header_ok and types (as ``column_types``).
+
+    ``header_ok`` tells whether the header repeats no name; it is NULL for a tab without a header row.
+    The result is small and checkpointed, so names, checks and typed reads can all use it.
+    """
+    ensure_checkpoint_dir(cells.sparkSession)
+    # An extra cell in front of each row counts rows, also those without cells.
+    exploded = cells.select(*TAB_KEYS, (F.col("row_no") == 0).alias("_head"),
+                            F.posexplode(F.concat(F.array(F.lit("")), "cells")).alias("position", "cell"))
+    blank, whole = F.trim("cell") == F.lit(""), parse_whole("cell").isNotNull()
+    below = ~F.col("_head")
+    columns = exploded.groupBy(*TAB_KEYS, F.col("position").cast("long").alias("position")).agg(
+        F.max(F.when(F.col("_head"), F.col("cell"))).alias("name"), F.count_if(below).alias("_rows"),
+        F.max(below & ~blank).alias("_filled"), F.min(F.when(below, blank | whole)).alias("_whole"),
+        F.min(F.when(below, blank | whole | F.trim("cell").rlike(DECIMAL_PATTERN))).alias("_numeric"))
+    type_ = (F.when(F.col("_filled") & F.col("_whole"), F.lit("BIGINT"))
+             .when(F.col("_filled") & F.col("_numeric"), F.lit("DOUBLE")).otherwise(F.lit("STRING")))
+    named = F.when((F.col("position") > 0) & F.col("name").isNotNull(), F.struct("position", "name", type_.alias("type")))
+    tabs = columns.groupBy(*TAB_KEYS).agg(
+        F.max(F.when(F.col("position") == 0, F.col("_rows"))).alias("data_rows"),
+        F.max((F.col("position") == 0) & F.col("name").isNotNull()).alias("_has_header"),
+        F.array_sort(F.collect_list(named)).alias("_columns"))
+    header = F.transform("_columns", lambda c: c["name"])
+    return tabs.select(
+        *TAB_KEYS, "data_rows", header.alias("header"),
+        F.when(F.col("_has_header"), F.size(F.array_distinct(header)) == F.size(header)).alias("header_ok"),
+        F.transform("_columns", lambda c: c["type"]).alias("types")).checkpoint(eager=True)
 
 
 def typed_value(cell: Column, type_: Column) -> Column:
@@ -190,15 +216,6 @@ def tab_scan_typed(cells: DataFrame) -> DataFrame:
                            value["text_value"].alias("text_value"))
 
 
-def tab_sizes(cells: DataFrame) -> DataFrame:
-    """One pass over the grid rows: per tab, data rows, header length and whether the header is usable."""
-    return cells.groupBy(*TAB_KEYS).agg(
-        F.sum(F.when(F.col("row_no") > 0, 1).otherwise(0)).cast("long").alias("data_rows"),
-        F.max(F.when(F.col("row_no") == 0, F.size("cells"))).cast("long").alias("header_len"),
-        F.max(F.when(F.col("row_no") == 0, F.size(F.array_distinct("cells")) == F.size("cells")))
-        .alias("header_ok"))
-
-
 def _named(titles: DataFrame, existing: DataFrame | None) -> DataFrame:
     titles = titles.withColumn("table_name", normalized_title("tab")) \
         .withColumn("_ok", valid_table_name("table_name")).withColumn("_fold", ascii_lower("table_name"))
@@ -214,40 +231,41 @@ def _named(titles: DataFrame, existing: DataFrame | None) -> DataFrame:
 def _name_status() -> Column:
     return (F.when(~F.col("_ok"), F.lit("bad_name"))
             .when((F.col("_same") > 1) | F.coalesce(F.col("_present"), F.lit(False)), F.lit("exists"))
+            .when(~F.coalesce("header_ok", F.lit(False)), F.lit("bad_header"))
             .otherwise(F.lit("created")))
 
 
-def tab_names(cells: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Table names for every (workbook, tab) and whether each can be created.
+def tab_names(profiles: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Table names for every (workbook, tab) of ``tab_profiles`` and whether each can be created.
 
     ``table_name`` is the title with spaces made underscores.  ``status`` is
     ``bad_name`` for an empty name or one with characters other than ASCII
     letters, digits and ``_``; ``exists`` when the name equals, ignoring ASCII
     case, a name in ``existing(workbook, table_name)`` or another title's name
-    in the same workbook (every such title); else ``created``.
+    in the same workbook (every such title); ``bad_header`` when the tab has no header
+    or one that repeats a name, since a table cannot have such columns; else ``created``.
     """
-    named = _named(cells.select(*TAB_KEYS).distinct(), existing)
+    named = _named(profiles, existing)
     return named.select(*TAB_KEYS, "table_name", _name_status().alias("status"))
 
 
-def ingest_status(cells: DataFrame) -> DataFrame:
-    """Whether each tab loads, and its size.
+def ingest_status(profiles: DataFrame) -> DataFrame:
+    """Whether each tab loads, and its size, from its ``tab_profiles``.
 
     ``status`` is ``bad_name``, then ``name_clash`` (another tab of the
     workbook gives the same name ignoring ASCII case), then ``bad_header``
     (a repeated header name), else ``loaded``; ``rows`` (data rows) and
-    ``columns`` (header length) are set for loaded tabs only.  Names and sizes
-    come from a single aggregate over the grid rows.
+    ``columns`` (header length) are set for loaded tabs only.
     """
-    named = _named(tab_sizes(cells), None)
+    named = _named(profiles, None)
     status = (F.when(~F.col("_ok"), F.lit("bad_name"))
               .when(F.col("_same") > 1, F.lit("name_clash"))
-              .when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("bad_header"))
+              .when(~F.coalesce("header_ok", F.lit(False)), F.lit("bad_header"))
               .otherwise(F.lit("loaded")))
     loaded = status == "loaded"
     return named.select(*TAB_KEYS, "table_name", status.alias("status"),
                         F.when(loaded, F.col("data_rows")).alias("rows"),
-                        F.when(loaded, F.col("header_len")).alias("columns"))
+                        F.when(loaded, F.size("header").cast("long")).alias("columns"))
 
 
 def text_grid(rows: DataFrame, tab: str, columns: Sequence[str], row_no: str = "row_no",
@@ -411,7 +429,8 @@ FROM s
 
 TABLE_CREATE_SQL = _SQL_TAB_NAMES + """
 SELECT v.workbook, v.tab, v.table_name,
-       CASE WHEN NOT v.name_ok THEN 'bad_name' WHEN c.same > 1 THEN 'exists' ELSE 'created' END AS status
+       CASE WHEN NOT v.name_ok THEN 'bad_name' WHEN c.same > 1 THEN 'exists'
+            WHEN NOT coalesce(v.header_ok, false) THEN 'bad_header' ELSE 'created' END AS status
 FROM v LEFT JOIN c USING (workbook, fold)
 """
 

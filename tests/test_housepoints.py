@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import same_bag
+from sheetflow.functions.cells import parse_whole
 from sheetflow.operators import generators as gen
 from sheetflow.operators import scoring
 from sheetflow.plans import housepoints as hp
@@ -117,6 +118,29 @@ def test_overwrite_tab(spark, scratch):
     assert store.tab("t", "placements").count() == 4 and store.tab("t", "other").count() == 1
 
 
+def test_only_named_workbooks_are_transformed(spark, cells, scratch):
+    store = WorkbookStore(spark, scratch + "/wb")
+    other = cells.where("workbook = 'w1'").withColumn("workbook", F.lit("w4"))
+    store.commit(cells.union(other))
+    result = hp.transform(store, workbooks=["w4"])
+    assert {r.workbook for r in result.standings.collect()} == {"w4"} and result.failed.count() == 0
+    stale = [tuple(r.cells) for r in store.tab("w1", "results").orderBy("row_no").collect()]
+    assert stale == [("stale",), ("old",)] and store.tab("w4", "results").count() == 3
+
+
+def test_a_replaced_tab_is_all_that_is_written(spark, cells, scratch):
+    store = WorkbookStore(spark, scratch + "/wb")
+    store.commit(cells)
+    for i in range(3):
+        new = spark.createDataFrame([("w1", "houses", 0, ["id"]), ("w1", "houses", 1, [str(i)])], tabs.CELL_SCHEMA)
+        version = store.replace_tabs(new)
+        assert spark.read.parquet(f"{store.root}/v={version:06d}/changes").count() == 2
+        assert [r.cells for r in store.tab("w1", "houses").orderBy("row_no").collect()] == [["id"], [str(i)]]
+        assert store.cells().count() == cells.count() - 2
+    assert store.cells(1).exceptAll(cells).isEmpty() and store.cells(1).count() == cells.count()
+    assert store.commit(store.cells()) == 5 and store.cells().count() == cells.count() - 2
+
+
 def test_filter_in_place(spark, cells, scratch):
     store = WorkbookStore(spark, scratch + "/wb")
     store.commit(cells)
@@ -130,9 +154,12 @@ def test_filter_in_place(spark, cells, scratch):
 def test_transform_matches_typed_scoring(spark, sf001, scratch):
     cells = spark.read.parquet(os.path.join(sf001, "tab_cells.parquet"))
     result = hp.transform(WorkbookStore(spark, scratch + "/wb"), cells)
-    ok = [r.workbook for r in hp.workbook_checks(cells).where("ok").collect()]
+    ok = [r.workbook for r in hp.workbook_checks(tabs.tab_profiles(cells)).where("ok").collect()]
     assert ok
-    p, h, r = hp.workbook_tables(cells.where(F.col("workbook").isin(ok)))
+    wanted = {"placements": ["race_id", "house_id", "place"], "houses": ["id", "house_name"], "races": ["id", "name"]}
+    p, h, r = (tabs.tab_text_columns(cells.where(F.col("workbook").isin(ok)), title, columns)
+               .select("workbook", *[c if "name" in c else parse_whole(c).alias(c) for c in columns])
+               for title, columns in wanted.items())
     want = scoring.standings_unordered(p, h, r, by=["workbook"])
     assert same_bag([tuple(x) for x in result.standings.collect()], [tuple(x) for x in want.collect()])
 

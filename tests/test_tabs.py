@@ -82,15 +82,17 @@ def test_extent(odd):
 
 
 def test_names_and_status(spark, odd):
-    names = {(r.workbook, r.tab): (r.table_name, r.status) for r in tabs.tab_names(odd).collect()}
+    profiles = tabs.tab_profiles(odd)
+    names = {(r.workbook, r.tab): (r.table_name, r.status) for r in tabs.tab_names(profiles).collect()}
+    assert names[("w1", "dup")] == ("dup", "bad_header")
     assert names[("w1", "hdr only")] == ("hdr_only", "created")
     assert names[("w1", "Meet Log [1]")] == ("Meet_Log_[1]", "bad_name")
     assert names[("w2", "t")] == ("t", "exists") and names[("w2", "T")] == ("T", "exists")
     assert names[("w2", "a-b")][1] == "bad_name"
     existing = spark.createDataFrame([("w1", "HDR_ONLY")], "workbook string, table_name string")
-    again = {(r.workbook, r.tab): r.status for r in tabs.tab_names(odd, existing).collect()}
+    again = {(r.workbook, r.tab): r.status for r in tabs.tab_names(profiles, existing).collect()}
     assert again[("w1", "hdr only")] == "exists" and again[("w1", "t")] == "created"
-    status = {(r.workbook, r.tab): (r.status, r.rows, r.columns) for r in tabs.ingest_status(odd).collect()}
+    status = {(r.workbook, r.tab): (r.status, r.rows, r.columns) for r in tabs.ingest_status(profiles).collect()}
     assert status[("w1", "t")] == ("loaded", 4, 3)
     assert status[("w1", "hdr only")] == ("loaded", 0, 2)
     assert status[("w1", "dup")] == ("bad_header", None, None)

@@ -6,10 +6,11 @@ line of a part file is one shard of the tab: a column-oriented JSON object
 so shards can be written by different tasks and read in any order.  Shards
 hold a bounded number of rows, so no task ever builds a whole tab in memory.
 
-Writing tabs commits a new version holding the new shards of every written
-(folder, title) and the shards of all other tabs copied unchanged, so earlier
-files of a written tab are no longer part of the folder, a failed write leaves
-the previous version whole, and nothing is ever deleted.
+Writing tabs commits a new version that holds only those tabs and a small list
+of them; a tab is read from the newest version that lists it.  So earlier files
+of a written tab are no longer part of the folder, a failed write leaves the old
+tab whole, and nothing is ever copied or deleted.  A tab has as many files as its
+size needs, however many tasks rendered its shards.
 
 JSON has one kind of number, so a version also keeps the column types of tabs
 that were written with them, in ``_columns``.
@@ -74,36 +75,46 @@ class JsonFolder:
         self.root = root.rstrip("/")
         self._versions = Versions(spark, self.root)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose version ``v`` is the newest one of their tab."""
+        tabs = self._paths("_tabs")
+        if len(tabs) == 1:
+            return rows.drop("v")
+        newest = self.spark.read.option("basePath", self.root).parquet(*tabs).groupBy("folder", "title") \
+            .agg(F.max("v").alias("_newest"))
+        older = [rows["folder"] == newest["folder"], rows["title"] == newest["title"], F.col("v") < F.col("_newest")]
+        return rows.join(newest, older, "left_anti").drop("v")
+
+    def _paths(self, part: str = "") -> list[str]:
+        return [f"{self._versions.path(v)}/{part}" for v in self._versions.committed()]
+
     def _lines(self) -> DataFrame:
-        latest = self._versions.latest()
-        if latest is None:
+        paths = self._paths()
+        if not paths:
             return self.spark.createDataFrame([], _LINES_SCHEMA)
-        return self.spark.read.schema(_LINES_SCHEMA).text(latest)
+        return self._newest(self.spark.read.schema(f"{_LINES_SCHEMA}, v bigint").option("basePath", self.root).text(paths))
 
     def columns(self) -> DataFrame:
         """``(folder, title, position, column_name, type)`` of the tabs written with their types."""
-        latest = self._versions.latest()
-        if latest is None:
+        paths = self._paths("_columns")
+        if not paths:
             return self.spark.createDataFrame([], _COLUMNS_SCHEMA)
-        return self.spark.read.schema(_COLUMNS_SCHEMA).parquet(f"{latest}/_columns")
+        return self._newest(self.spark.read.schema(f"{_COLUMNS_SCHEMA}, v bigint").option("basePath", self.root).parquet(*paths))
 
     def write(self, shards: DataFrame, tabs: DataFrame | None = None, columns: DataFrame | None = None) -> int:
         """Commit ``(folder, title, body)`` shards as whole tabs, replacing those tabs; returns the version.
 
-        ``tabs`` may give the written ``(folder, title)`` pairs from cheaper
-        rows than the rendered shards, which are otherwise computed twice.
+        ``tabs`` may give the written ``(folder, title)`` pairs, so that tabs without shards are replaced too.
         ``columns`` gives the written tabs' types, as ``columns()`` returns them.
         """
-        new = shards.select(F.col("body").alias("value"), "folder", "title")
-        types = self.spark.createDataFrame([], _COLUMNS_SCHEMA) if columns is None else columns
         version = self._versions.next_version()
-        if self._versions.latest() is not None:
-            written = (new if tabs is None else tabs).select("folder", "title").distinct()
-            types = self.columns().join(written, ["folder", "title"], "left_anti").unionByName(types)
-            new = self._lines().join(written, ["folder", "title"], "left_anti").unionByName(new)
-        (new.write.mode("errorifexists").partitionBy("folder", "title")
-         .text(self._versions.path(version)))
-        types.write.parquet(f"{self._versions.path(version)}/_columns")
+        path = self._versions.path(version)
+        shards.select(F.col("body").alias("value"), "folder", "title").hint("rebalance", F.col("folder"), F.col("title")) \
+            .write.mode("errorifexists").partitionBy("folder", "title").text(path)
+        written = self.spark.read.schema(_LINES_SCHEMA).text(path) if tabs is None else tabs
+        written.select("folder", "title").distinct().write.parquet(f"{path}/_tabs")
+        types = self.spark.createDataFrame([], _COLUMNS_SCHEMA) if columns is None else columns
+        types.write.parquet(f"{path}/_columns")
         self._versions.mark(version)
         return version
 

@@ -168,22 +168,39 @@ def _row_offsets(shards: DataFrame) -> DataFrame:
                          F.coalesce(F.sum(F.coalesce("_size", F.lit(0))).over(before), F.lit(0)).alias("_offset"))
 
 
+def _spread(cells: Column, labels: Column) -> Column:
+    """The values of a column ``map<label, variant>`` in the order of the sorted ``labels``, NULL where it lacks one.
+
+    Spark looks map keys up by scanning, so looking each label up would cost the square of a shard's rows.  Instead
+    the column's labels, with their places, are sorted among all labels, and the last entry of each label counts.
+    """
+    entries = F.array_sort(F.concat(
+        F.transform(labels, lambda label: F.struct(label.alias("label"), F.lit(-1).alias("at"))),
+        F.transform(F.map_keys(cells), lambda label, i: F.struct(label.alias("label"), i.alias("at")))))
+    # An array of one array binds the inner one to a name, so that it is computed once.
+    last = F.transform(F.array(entries), lambda es: F.filter(
+        es, lambda e, i: ~F.coalesce(F.get(es, i + 1)["label"] == e["label"], F.lit(False))))
+    return F.get(F.transform(F.array(F.map_values(cells)), lambda values: F.transform(
+        F.get(last, 0), lambda e: F.get(values, e["at"]))), 0)
+
+
+def _with_column_values(shards: DataFrame) -> DataFrame:
+    """Add ``_labels`` and ``_column_values`` (one aligned value array per requested column) to column-oriented shards."""
+    maps = F.map_values("as_columns")
+    first = F.map_keys(F.get(maps, 0))
+    same = F.forall(maps, lambda m: F.map_keys(m) == first)
+    union = F.array_sort(F.array_distinct(F.flatten(F.transform(maps, F.map_keys))))
+    shards = shards.withColumn("_labels", F.when(F.coalesce(same, F.lit(False)), first).otherwise(union))
+    return shards.withColumn("_column_values", F.when(F.col("layout") == "columns", F.transform("columns", lambda c: F.transform(
+        F.array(F.try_element_at("as_columns", c)), lambda m: F.when(F.map_keys(m) == F.col("_labels"), F.map_values(m))
+        .otherwise(_spread(m, F.col("_labels"))))[0])))
+
+
 def _assembled(columns: Column) -> Column:
     """Per shard: ``array<struct<row_key, values array<variant>>>`` with values aligned to ``columns``."""
-    # Spark looks map keys up by scanning, so per-label lookups cost O(rows^2) per shard.  When every
-    # column lists the same labels in the same order (checked exactly), values are zipped by position.
-    # ``_column_values`` (one value array per requested column) is computed once per shard beforehand.
-    column_maps = F.map_values("as_columns")
-    first_labels = F.map_keys(F.get(column_maps, 0))
-    aligned = F.forall(column_maps, lambda m: F.map_keys(m) == first_labels)
-    by_position = F.transform(first_labels, lambda label, i: F.struct(
+    by_label = F.transform("_labels", lambda label, i: F.struct(
         label.cast("long").alias("row_key"),
         F.transform("_column_values", lambda vs: F.get(vs, i)).alias("values")))
-    labels = F.array_distinct(F.flatten(F.transform(column_maps, F.map_keys)))
-    by_lookup = F.transform(labels, lambda label: F.struct(
-        label.cast("long").alias("row_key"),
-        F.transform(columns, lambda c: F.try_element_at(F.try_element_at("as_columns", c), label)).alias("values")))
-    by_label = F.when(F.coalesce(aligned, F.lit(False)), by_position).otherwise(by_lookup)
     count = F.coalesce(F.col("_size"), F.lit(0))
     indexes = F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(F.array().cast("array<long>"))
     by_index = F.transform(indexes, lambda i: F.struct(
@@ -222,9 +239,7 @@ def json_rows(parsed: DataFrame, columns: Sequence[str] | None = None, layout: s
     layout, else the 0-based position counted across shards in shard order.
     """
     meta = shard_meta(parsed, layout, columns)
-    shards = parsed.join(meta, TITLE_KEYS + ["shard"])
-    shards = shards.withColumn("_column_values", F.when(F.col("layout") == "columns", F.transform(
-        "columns", lambda c: F.map_values(F.try_element_at("as_columns", c)))))
+    shards = _with_column_values(parsed.join(meta, TITLE_KEYS + ["shard"]))
     exploded = shards.select(*TITLE_KEYS, "layout", "_offset", "columns", F.inline(_assembled(F.col("columns"))))
     row_no = F.when(F.col("layout") == "columns", F.col("row_key")).otherwise(F.col("_offset") + F.col("row_key"))
     return exploded.select(*TITLE_KEYS, row_no.cast("long").alias("row_no"), "columns", "values")

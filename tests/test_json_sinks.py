@@ -74,6 +74,17 @@ def test_an_exported_tab_keeps_its_types(spark, scratch):
     assert json_jobs.read_exported_tab(folder, "w", "bare").count() == 0
 
 
+def test_files_follow_a_tabs_size(spark, scratch):
+    folder = JsonFolder(spark, scratch + "/json")
+    shards = spark.range(600, numPartitions=30).selectExpr(
+        "'f' AS folder", "concat('t', id % 3) AS title", """concat('{"a": {"', id, '": 1}}') AS body""")
+    for rows in (shards, shards.where("title = 't1'")):
+        version = folder.write(rows)
+        files = spark.read.text(f"{folder.root}/v={version:06d}").inputFiles()
+        assert len(files) == rows.select("title").distinct().count()
+    assert folder.read().count() == 600
+
+
 def test_ingest_folders_types(spark, scratch):
     # Made-up folder of JSON tabs for the test.
     frame = spark.createDataFrame([

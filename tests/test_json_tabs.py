@@ -191,3 +191,18 @@ def test_records_text_brute_force(spark, sf001):
                 want.append((f, t, n, p, c, v if v is None or isinstance(v, str) else json.dumps(v)))
     assert number.match("1")
     assert same_bag(got, want)
+
+
+def test_columns_that_list_different_labels(spark):
+    # Made-up shards for the test: one column lacks some labels, one lists them in another order.
+    def body(n):
+        there, back = ({str(i): i for i in order if i % 7 != skip} for order, skip in ((range(n), 3), (range(n - 1, -1, -1), 5)))
+        return json.dumps({"race_id": there, "place": back, "other": {str(n): 1}})
+
+    sizes = {"small": 40, "large": 30_000}
+    files = spark.createDataFrame([(f, "placements", 0, body(n)) for f, n in sizes.items()], jt.JSON_TABS_SCHEMA)
+    rows, malformed = jt.placements_scan(files)
+    assert malformed.count() == 0
+    found = {(r.folder, r.row_no): (r.race_id, r.house_id, r.place) for r in rows.collect()}
+    assert found == {(f, i): (None if i % 7 == 3 or i == n else i, None, None if i % 7 == 5 or i == n else i)
+                     for f, n in sizes.items() for i in range(n + 1)}

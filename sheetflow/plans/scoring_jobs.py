@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetflow.operators import history, quality, scoring
+from sheetflow.operators import history, quality, scoring, strength
 from sheetflow.plans import read_table
 
 
@@ -100,6 +100,12 @@ def head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.head_to_head(p, h, r)
 
 
+def house_strength_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strength of every house that met another, from whom it beat."""
+    p, h, r = _tables(spark, tables_dir, "placements", "houses", "races")
+    return strength.house_strength(scoring.head_to_head(p, h, r))
+
+
 def standings_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals of every house after each race it entered, and who led."""
     p, h, r = _tables(spark, tables_dir, "placements", "houses", "races")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "sheetflow",
@@ -61,3 +61,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for a job's own output."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/sheetflow-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new scratch path and read back, so that Spark knows its true size in later joins.
+
+    A checkpoint keeps the size estimated from the plan before it, which multiplies in iterative jobs.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

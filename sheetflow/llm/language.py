@@ -127,7 +127,8 @@ def identify_languages(rows: DataFrame, model: TextModel, keep_text: bool = Fals
     The text itself is left out of the result unless ``keep_text``.
 
     Evidence that is null counts neither way.  Accepted rows have a known language with a posterior of at
-    least CONFIDENCE and some letters in their text; null and empty texts are not accepted.  Every row stays.
+    least CONFIDENCE and some letters in their text; null and empty texts are not accepted.  Every row stays,
+    repeated ones too, with all other columns whatever their names; columns named as those added are replaced.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     codes = model.languages
@@ -142,7 +143,10 @@ def identify_languages(rows: DataFrame, model: TextModel, keep_text: bool = Fals
 
         return compute
 
-    lettered = rows.withColumn("has_letters", F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False)))
+    # Other columns travel in one struct, so that their names cannot clash with those computed here.
+    passed = without(rows, ["text", "language", "confidence", "accepted"])
+    lettered = rows.select("text", "declared", "suffix", "host", "domain", F.struct(*passed).alias("passed")) \
+        .withColumn("has_letters", F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False)))
     read = add_columns(lettered, [T.StructField(c, T.DoubleType()) for c in own], make)
     whole_text = ["text"] if keep_text else []
     read = store(read if keep_text else read.drop("text"), "language-evidence")
@@ -180,7 +184,6 @@ def identify_languages(rows: DataFrame, model: TextModel, keep_text: bool = Fals
         F.col(f"score_{own[0]}").alias("s"), F.lit(codes[0]).alias("code"))
     joined = joined.withColumn("best", best)
     share = 1 / sum(F.exp(F.col(f"score_{c}") - F.col("best.s")) for c in own)
-    kept = whole_text + [c for c in without(rows, ["text", "language", "confidence", "accepted"])]
     accepted = (F.col("best.code") != UNKNOWN) & (share >= CONFIDENCE) & F.col("has_letters")
-    return joined.select(*kept, F.col("best.code").alias("language"), share.alias("confidence"),
+    return joined.select(*whole_text, "passed.*", F.col("best.code").alias("language"), share.alias("confidence"),
                          accepted.alias("accepted"))

@@ -174,3 +174,29 @@ def read_token_files(spark: SparkSession, path: str, keep_ids: bool = False) ->
                                                                                            strict=False)], schema=arrow)
 
     return placed.mapInArrow(run, schema)
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list) -> DataFrame:
+    """The ids of the named documents, as ``doc_id`` and little-endian unsigned 32-bit ``ids``.
+
+    Only the boundaries of those documents are decoded.  Repeated doc_ids in the files give a row each; unknown ones none.
+    """
+    segments = spark.read.parquet(path)
+    id_type = segments.schema["doc_ids"].dataType
+    wanted = segments.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, doc_ids)).cast(id_type)))
+    schema = T.StructType([T.StructField("doc_id", id_type.elementType), T.StructField("ids", T.BinaryType())])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in range(batch.num_rows):
+                s = batch.slice(row, 1).to_pylist()[0]
+                ends, width = EliasFano.from_bytes(s["ends"]), s["id_width"]
+                for i in (i for i, doc in enumerate(s["doc_ids"]) if doc in doc_ids):
+                    first, end = ends.select(i - 1) if i else 0, ends.select(i)
+                    ids = np.frombuffer(s["ids"], dtype=f"<u{width}", count=end - first, offset=first * width)
+                    found.append({"doc_id": s["doc_ids"][i], "ids": ids.astype("<u4").tobytes()})
+            yield pa.RecordBatch.from_pylist(found, schema=arrow)
+
+    return wanted.select("id_width", "ids", "ends", "doc_ids").mapInArrow(run, schema)

@@ -165,6 +165,8 @@ def test_token_files_round_trip(spark, docs, scratch, monkeypatch):
         ids = ids_of(texts[r.doc_id], "word_bpe_49k.json", 2)
         assert (r.ids, r.start, r.n_tokens, r.ids_crc32) == (ids, start, len(ids) // 4, zlib.crc32(ids))
         start += len(ids) // 4
+    some = token_files.read_documents(spark, f"{scratch}/ids", [0, 17, 9999]).collect()
+    assert {r.doc_id: r.ids for r in some} == {i: ids_of(texts[i], "word_bpe_49k.json", 2) for i in (0, 17)}
 
 
 def test_elias_fano():

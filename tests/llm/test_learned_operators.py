@@ -73,5 +73,6 @@ def test_rare_languages_are_learnt(spark):
             for code, n in many.items() for _ in range(n)]
     rows.append(("fi", " ".join("".join(draw.choices(sounds["fi"], k=3)) for _ in range(60)), None, "web"))
     docs = language.document_evidence(spark.createDataFrame(rows, "want string, text string, lang string, source string"))
+    docs = docs.withColumns({"of_host": F.lit("x"), "best": F.lit("x"), "text_en": F.lit("x"), "passed": F.lit("x")})
     found = language.identify_languages(docs, language.train_text_model(docs)).collect()
-    assert len(found) == len(rows) and all(r.language == r.want and r.accepted for r in found)
+    assert len(found) == len(rows) and all(r.language == r.want and r.accepted and r.of_host == r.text_en == "x" for r in found)

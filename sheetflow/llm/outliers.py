@@ -97,7 +97,10 @@ def _triangle(groups: DataFrame, scale: float) -> DataFrame:
 
 
 def _distances(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows with their squared Mahalanobis distance; NULL without an estimate for their group."""
+    """Rows with their squared Mahalanobis distance; NULL without an estimate for their group.
+
+    A group with an estimate for each ``start`` gives every row once for each of them.
+    """
     near = groups.withColumnsRenamed({"lang_group": "g_lang", "source_group": "g_source"})
     out = rows.join(near, F.col("lang_group").eqNullSafe(F.col("g_lang"))
                     & F.col("source_group").eqNullSafe(F.col("g_source")), "left")
@@ -107,29 +110,39 @@ def _distances(rows: DataFrame, groups: DataFrame) -> DataFrame:
             z = z - F.col(f"l_{i}_{k}") * F.col(f"z_{k}")
         out = out.withColumn(f"z_{i}", z / F.col(f"l_{i}_{i}"))
     return out.withColumn("distance", sum(F.col(f"z_{i}") ** 2 for i in range(len(FEATURES)))).select(
-        *rows.columns, "distance")
+        *rows.columns, *[c for c in groups.columns if c == "start"], "distance")
 
 
 def core_estimates(rows: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimates per (lang_group, source_group) of rows with FEATURES."""
+    """Minimum-covariance-determinant estimates per (lang_group, source_group) of rows with FEATURES.
+
+    Concentration steps run from three starts (medians with each feature's own spread, means with all covariances, and
+    medians with those), and each group keeps the estimate of least determinant.
+    """
     keys, names = ["lang_group", "source_group"], list(FEATURES)
-    spread = rows.groupBy(*keys).agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(x) for x in names])
-    groups = spread.select(*keys, *[F.col(x)[1].alias(f"m_{i}") for i, x in enumerate(names)], *[
-        (((F.col(x)[2] - F.col(x)[0]) / 1.349) ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
-        for i, x in enumerate(names) for j in range(i + 1)])
-    groups = store(_triangle(groups, 1.0), "outlier-start")
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    averages = [F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)]
+    products = [F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs]
+    spread = store(rows.groupBy(*keys).agg(
+        *[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(x) for x in names], *averages, *products), "outlier-spread")
+    medians = [F.col(x)[1].alias(f"m_{i}") for i, x in enumerate(names)]
+    own = [(((F.col(names[i])[2] - F.col(names[i])[0]) / 1.349) ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
+           for i, j in pairs]
+    means, all_pairs = [f"m_{i}" for i in range(len(names))], [f"c_{i}_{j}" for i, j in pairs]
+    begun = [spread.select(*keys, F.lit(start).alias("start"), *centre, *covariances) for start, (centre, covariances) in
+             enumerate([(medians, own), (means, all_pairs), (medians, all_pairs)])]
+    groups = store(_triangle(begun[0].unionByName(begun[1]).unionByName(begun[2]), 1.0), "outlier-start")
     for _ in range(STEPS):
         measured = _distances(rows, groups)
-        limits = store(measured.groupBy(*keys).agg(
+        limits = store(measured.groupBy(*keys, "start").agg(
             F.percentile_approx("distance", CORE, 10_000).alias("limit")), "outlier-limits")
-        limits = limits.withColumnsRenamed({"lang_group": "g_lang", "source_group": "g_source"})
-        core = measured.join(limits, F.col("lang_group").eqNullSafe(F.col("g_lang"))
+        limits = limits.withColumnsRenamed({"lang_group": "g_lang", "source_group": "g_source", "start": "g_start"})
+        core = measured.join(limits, F.col("lang_group").eqNullSafe(F.col("g_lang")) & (F.col("start") == F.col("g_start"))
                              & F.col("source_group").eqNullSafe(F.col("g_source"))).where("distance <= limit")
-        moments = core.groupBy(*keys).agg(
-            *[F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)],
-            *[F.covar_pop(x, y).alias(f"c_{i}_{j}") for i, x in enumerate(names) for j, y in enumerate(names[:i + 1])])
-        groups = store(_triangle(moments, CORE_SCALE), "outlier-core")
-    return groups
+        groups = store(_triangle(core.groupBy(*keys, "start").agg(*averages, *products), CORE_SCALE), "outlier-core")
+    determinant = sum(F.log(f"l_{i}_{i}") for i in range(len(names)))
+    estimate = F.struct(*[c for c in groups.columns if c not in [*keys, "start"]])
+    return groups.groupBy(*keys).agg(F.min_by(estimate, F.struct(determinant, "start")).alias("best")).select(*keys, "best.*")
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

@@ -65,6 +65,20 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     assert found[121].base_failed and found[122].base_failed and found[122].distance is None
 
 
+def test_estimates_have_the_least_determinant(spark):
+    draw = np.random.default_rng(7)
+    names = list(outliers.FEATURES)
+    # Most of the made-up rows are strongly correlated; a sixth, fewer than the core leaves out, lie far off in one lump.
+    base = draw.normal(size=(400, 1)) + 0.3 * draw.normal(size=(400, len(names)))
+    lump = draw.normal(size=(80, len(names))) * 0.5 + np.array([6.0, -6.0] + [0.0] * (len(names) - 2))
+    rows = [("en", None, *map(float, x)) for x in np.concatenate([base, lump])]
+    table = spark.createDataFrame(rows, ", ".join(["lang_group string", "source_group string", *[f"{n} double" for n in names]]))
+    found = outliers.core_estimates(table).collect()
+    assert len(found) == 1
+    centre = np.array([found[0][f"m_{i}"] for i in range(len(names))])
+    assert abs(centre - base.mean(axis=0)).max() < 0.25
+
+
 @pytest.mark.parametrize("block", [1, 32_000_000])
 def test_benchmark_passages(spark, docs, monkeypatch, block):
     monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", max(block, 1500))

@@ -2,32 +2,34 @@
 
 Every 200-byte string has an anchor: the place of the least hash among its
 32-byte strings.  Equal strings have their anchors at the same place, so only
-anchors (about one in 80 positions) need ranks.  Spark deals them out by
-rank and reranks them with more text around them, round by round:
+anchors (about one in 80 positions) need ranks.  In each round Spark sorts the
+ranks of longer strings, and what is unique by then leaves:
 
-1. anchors whose 32 bytes are unique start or hold no repeat and leave;
-2. the rest are ranked by all the strings they are the anchor of at once.  Where that whole
-   stretch occurs again, every string in it repeats, and the anchor is done;
-3. only anchors at the edges of repeats are left.  Those that share their 32 bytes meet, and each
-   of their 200-byte strings is compared.
+1. the 116 bytes up to the end of the anchor and from its start on.  A 200-byte string holds one of
+   the two, so where neither occurs again, no string around the anchor does;
+2. all strings of an anchor at once.  Where that whole stretch occurs again, every string in it
+   repeats, and the anchor is done;
+3. each 200-byte string of the anchors left, which lie at the edges of repeats.
 
 Ranks are 64-bit fingerprints built by doubling: a string's rank comes from the
-ranks of its two halves.  Texts are stored once, in parts of a bounded number
-of documents; rounds exchange fingerprints, never texts.
+ranks of its two halves.  Texts are stored once, in parts of bounded size;
+rounds exchange fingerprints, never texts, and a part shows each only once, so
+a passage that all documents share gives one row for each part.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetflow.llm.common import in_blocks, key_groups, shuffle_width, store, without
+from sheetflow.llm.common import shuffle_width, store, without
 from sheetflow.session import scratch_path
 
 #: Bytes of a string that must not occur twice.
@@ -36,15 +38,16 @@ LENGTH = 200
 #: Bytes that an anchor is chosen by.
 CORE = 32
 
-#: Documents in a part; the rounds hold one part's texts in memory.
-PART_DOCUMENTS = 2048
+#: Bytes on one side of an anchor, itself included, that every string around it holds on one side or the other.
+SIDE = CORE + (LENGTH - CORE) // 2
+
+#: Documents in a part, as a power of two, and the bytes up to which a text goes into so large a part.  Parts of
+#: longer texts hold fewer, as the rounds hold one part's texts in memory.
+PART_DOUBLINGS, PART_TEXT_BYTES = 11, 1 << 14
 
 #: Bytes ranked at a time, few enough for the processor's cache.
 _CHUNK = 1 << 18
 
-#: Anchors with equal cores that one task compares; more meet block by block.
-_BLOCK = 50_000
-
 _RANDOM = np.random.default_rng(11)
 _BYTE = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64)
 _MIX = _RANDOM.integers(0, 1 << 63, 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,12 +60,11 @@ def _pair(left: np.ndarray, right: np.ndarray, level: int) -> np.ndarray:
     return mixed
 
 
-def ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Ranks of the strings of ``length`` (a power of two) at every position of ``data``."""
-    rank, size, level = _BYTE[data], 1, 0
+def _longer(rank: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Ranks of the strings of ``length`` from those of ``size``, both powers of two."""
     while size < length:
-        rank = _pair(rank[:-size], rank[size:], level)
-        size, level = size * 2, level + 1
+        rank = _pair(rank[:-size], rank[size:], size.bit_length() - 1)
+        size *= 2
     return rank
 
 
@@ -83,9 +85,8 @@ class Anchors:
         n = len(self.data) - LENGTH + 1
         if n <= 0 or sizes.max() < LENGTH:
             self.first = self.last = self.at = np.zeros(0, dtype=np.int64)
-            self.core = np.zeros(0, dtype=np.uint64)
             return
-        core = ranks(self.data, CORE)
+        core = self.by_32
         # Least rank first, then leftmost.
         least = (core & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(core), dtype=np.uint64)
         width, size = LENGTH - CORE + 1, 1
@@ -99,17 +100,44 @@ class Anchors:
         self.first = starts[new]
         self.last = starts[np.concatenate([new[1:], [True]])]
         self.at = at[new]
-        self.core = core[self.at]
+
+    @cached_property
+    def by_32(self) -> np.ndarray:
+        """Ranks of the 32-byte strings at every position."""
+        return _longer(_BYTE[self.data], 1, CORE)
+
+    @cached_property
+    def by_128(self) -> np.ndarray:
+        """Ranks of the 128-byte strings at every position."""
+        return _longer(self.by_32, CORE, 128)
+
+    def sides(self) -> np.ndarray:
+        """Ranks of the SIDE bytes up to each anchor's end and from its start; 0 where none of its strings needs one."""
+        if not len(self.first):
+            return np.zeros((2, 0), dtype=np.uint64)
+        by_64, before = _longer(self.by_32, CORE, 64), SIDE - CORE
+        rank = _pair(by_64[:64 - SIDE], by_64[SIDE - 64:], 10)
+        left = np.where(self.at - self.first >= before, rank[np.maximum(self.at - before, 0)], 0)
+        right = np.where(self.at - self.last <= before, ~rank[np.minimum(self.at, len(rank) - 1)], 0)
+        return np.stack([left, right])
 
     def stretches(self) -> np.ndarray:
         """Rank of each anchor's whole stretch, from its first string's start to its last one's end."""
         if not len(self.first):
-            return self.core
-        return _stretch_ranks(ranks(self.data, 128), self.first, self.last - self.first + LENGTH)
+            return np.zeros(0, dtype=np.uint64)
+        return _stretch_ranks(self.by_128, self.first, self.last - self.first + LENGTH)
 
-    def documents(self) -> np.ndarray:
-        """Index of the text that each anchor lies in."""
-        return np.searchsorted(self.begins, self.first, side="right") - 1
+    def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and rank of every LENGTH-byte string of the ``chosen`` anchors."""
+        if not len(chosen):
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+        sizes = self.last[chosen] - self.first[chosen] + 1
+        starts = np.arange(sizes.sum()) + np.repeat(self.first[chosen] - np.cumsum(sizes) + sizes, sizes)
+        return starts, _pair(self.by_128[starts], self.by_128[starts + LENGTH - 128], 8)
+
+    def documents(self, starts: np.ndarray) -> np.ndarray:
+        """Index of the text that each of ``starts`` lies in."""
+        return np.searchsorted(self.begins, starts, side="right") - 1
 
 
 def _chunks(table: pa.Table) -> Iterator[tuple[np.ndarray, Anchors]]:
@@ -133,122 +161,88 @@ def _signed(ranks_: np.ndarray) -> pa.Array:
 def _member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which ``values`` occur in sorted ``known``."""
     if not len(known):
-        return np.zeros(len(values), dtype=bool)
+        return np.zeros(values.shape, dtype=bool)
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _sorted(table: pa.Table, column: str, where: str | None = None) -> np.ndarray:
-    values = table.filter(table[where])[column] if where else table[column]
-    return np.unique(values.to_numpy().view(np.uint64))
+def _sorted(table: pa.Table, column: str) -> np.ndarray:
+    return np.sort(table[column].to_numpy().view(np.uint64))
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
-    found = list(batches)
-    return pa.Table.from_batches(found) if found else None
+def _counted(part: int, found: list[np.ndarray]) -> pa.Table:
+    """Each of the ranks ``found`` in a part once, and whether it was there more than once."""
+    rank, times = np.unique(np.concatenate(found), return_counts=True)
+    return pa.table({"part": pa.array(np.full(len(rank), part)), "rank": _signed(rank), "again": pa.array(times > 1)})
 
 
-def _cores(texts: DataFrame) -> DataFrame:
-    """Round 1: (part, core) of the anchors whose core occurs more than once anywhere."""
-    def emit(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        found = [a.core for _, a in _chunks(table)]
-        core, times = np.unique(np.concatenate(found), return_counts=True)
-        return pa.table({"part": pa.array(np.full(len(core), key[0].as_py())), "core": _signed(core),
-                         "again": pa.array(times > 1)})
+def _repeated(ranks: DataFrame) -> DataFrame:
+    """(part, rank) of the ``ranks`` (part, rank, again) that occur more than once anywhere."""
+    parts = F.count("*").over(Window.partitionBy("rank"))
+    return ranks.withColumn("parts", parts).where("parts > 1 OR again").select("part", "rank")
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _whole(batches)
-        if table is not None:
-            core, again = table["core"].to_numpy(), table["again"].to_numpy()
-            _, group, parts = np.unique(core, return_inverse=True, return_counts=True)
-            yield from table.filter(pa.array((parts[group] > 1) | again)).select(["part", "core"]).to_batches()
 
-    rows = texts.groupBy("part").applyInArrow(emit, "part long, core long, again boolean")
-    return rows.repartition(shuffle_width(texts.sparkSession), "core").mapInArrow(repeated, "part long, core long")
+def _sides(texts: DataFrame) -> DataFrame:
+    """Round 1: (part, rank) of the sides of anchors that occur more than once anywhere."""
+    def emit(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        sides = [a.sides() for _, a in _chunks(table)]
+        return _counted(key[0].as_py(), [s[s > 0] for s in sides])
+
+    return _repeated(texts.groupBy("part").applyInArrow(emit, "part long, rank long, again boolean"))
 
 
-def _stretches(texts: DataFrame, cores: DataFrame) -> DataFrame:
-    """Round 2: (part, stretch, done, sent, members) for anchors with repeated cores.
+def _stretches(texts: DataFrame, sides: DataFrame) -> DataFrame:
+    """Round 2: (part, rank, whole, again, shown) for stretches with a repeated side, and for some of these sides.
 
-    done: the stretch occurs again.  sent: its core also has other stretches, members in all, and this part
-    shows it to them.
+    whole: the row is a stretch, not a side.  again: the stretch occurs more than once.  shown: this part is the
+    one to show its strings to other stretches.  Sides are there if they belong to different stretches.
     """
     def emit(key: tuple[pa.Scalar, ...], table: pa.Table, known: pa.Table) -> pa.Table:
-        repeated, found = _sorted(known, "core"), []
+        repeated, found = _sorted(known, "rank"), []
         for _, a in _chunks(table):
-            active = _member(a.core, repeated)
-            found.append(np.stack([a.core[active], a.stretches()[active]]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=np.uint64)
-        _, at, times = np.unique(pairs[1], return_index=True, return_counts=True)
-        return pa.table({"part": pa.array(np.full(len(at), key[0].as_py())), "core": _signed(pairs[0][at]),
-                         "stretch": _signed(pairs[1][at]), "again": pa.array(times > 1)})
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _whole(batches)
-        if table is None:
-            return
-        order = np.lexsort([table[c].to_numpy() for c in ("part", "stretch", "core")])
-        table = table.take(pa.array(order))
-        core, stretch, again = (table[c].to_numpy() for c in ("core", "stretch", "again"))
-        head = np.concatenate([[True], (core[1:] != core[:-1]) | (stretch[1:] != stretch[:-1])])
-        group = np.cumsum(head) - 1
-        done = (np.bincount(group) > 1)[group] | (np.bincount(group, weights=again) > 0)[group]
-        _, of_core = np.unique(core, return_inverse=True)
-        mixed = np.bincount(of_core, weights=head)[of_core] > 1
-        yield from pa.table({"part": table["part"], "stretch": table["stretch"], "done": pa.array(done),
-                             "sent": pa.array(mixed & head),
-                             "members": pa.array(np.bincount(of_core, weights=head)[of_core].astype(np.int64))}).filter(pa.array(done | mixed)).to_batches()
-
-    rows = texts.groupBy("part").cogroup(cores.groupBy("part")).applyInArrow(
-        emit, "part long, core long, stretch long, again boolean")
-    return rows.repartition(shuffle_width(texts.sparkSession), "core").mapInArrow(
-        judge, "part long, stretch long, done boolean, sent boolean, members long")
-
-
-def _edges(texts: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Round 3: (part, row, first, last) for strings at the edges of repeats that start at first..last."""
+            sides = a.sides()
+            active = _member(sides, repeated).any(axis=0)
+            found.append(np.concatenate([a.stretches()[None, active], sides[:, active]]))
+        stretch, *sides = np.concatenate(found, axis=1)
+        whole = _counted(key[0].as_py(), [stretch])
+        side, stretch = np.concatenate(sides), np.tile(stretch, 2).view(np.int64)
+        order = np.argsort(side, kind="stable")
+        order = order[_member(side[order], repeated)]
+        side, at = np.unique(side[order], return_index=True)
+        low, high = (f.reduceat(stretch[order], at) if len(at) else at for f in (np.minimum, np.maximum))
+        return pa.table({
+            "part": pa.array(np.full(len(whole) + len(side), key[0].as_py())),
+            "rank": pa.chunked_array([*whole["rank"].chunks, _signed(side)]),
+            "whole": pa.array(np.arange(len(whole) + len(side)) < len(whole)),
+            "again": pa.chunked_array([*whole["again"].chunks, pa.array(np.zeros(len(side), dtype=bool))]),
+            "low": pa.array(np.concatenate([np.zeros(len(whole), dtype=np.int64), low])),
+            "high": pa.array(np.concatenate([np.zeros(len(whole), dtype=np.int64), high]))})
+
+    rows = texts.groupBy("part").cogroup(sides.groupBy("part")).applyInArrow(
+        emit, "part long, rank long, whole boolean, again boolean, low long, high long")
+    same = Window.partitionBy("rank", "whole")
+    return rows.select(
+        "part", "rank", "whole", (F.max("again").over(same) | (F.count("*").over(same) > 1)).alias("again"),
+        (F.col("part") == F.min("part").over(same)).alias("shown"),
+        (F.min("low").over(same) != F.max("high").over(same)).alias("mixed")).where("whole OR mixed").drop("mixed")
+
+
+def _strings(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Round 3: (part, rank) of the LENGTH-byte strings at the edges of repeats that occur more than once."""
     def emit(key: tuple[pa.Scalar, ...], table: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.filter(known["sent"])
-        sent, at = np.unique(known["stretch"].to_numpy().view(np.uint64), return_index=True)
-        members, shown, out = known["members"].to_numpy()[at], np.zeros(len(sent), dtype=bool), []
-        for rows, a in _chunks(table):
+        whole, again, shown = (known[c].to_numpy() for c in ("whole", "again", "shown"))
+        rank = known["rank"].to_numpy().view(np.uint64)
+        single, first, mixed = (np.sort(rank[x]) for x in (whole & ~again, whole & again & shown, ~whole))
+        found = []
+        for _, a in _chunks(table):
             stretch = a.stretches()
-            chosen = np.flatnonzero(_member(stretch, sent))
+            chosen = np.flatnonzero(_member(stretch, single) | (
+                _member(stretch, first) & _member(a.sides(), mixed).any(axis=0)))
             _, once = np.unique(stretch[chosen], return_index=True)
-            chosen = chosen[once]
-            known_at = np.searchsorted(sent, stretch[chosen])
-            chosen, known_at = chosen[~shown[known_at]], known_at[~shown[known_at]]
-            shown[known_at] = True
-            doc = a.documents()[chosen]
-            bytes_ = [a.data[i:j + LENGTH].tobytes() for i, j in zip(a.first[chosen], a.last[chosen], strict=True)]
-            out.append(pa.table({
-                "part": pa.array(np.full(len(chosen), key[0].as_py())), "row": pa.array(rows[doc].astype(np.int64)),
-                "core": _signed(a.core[chosen]), "members": pa.array(members[known_at]), "first": pa.array(a.first[chosen] - a.begins[doc]),
-                "around": pa.array(bytes_, pa.binary())}))
-        return pa.concat_tables(out)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in key_groups(batches, "core"):
-            texts_ = group["around"].to_pylist()
-            sizes = np.array([len(t) for t in texts_])
-            data = np.frombuffer(b"".join(texts_), dtype=np.uint8)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            starts = np.flatnonzero(np.arange(len(data)) + LENGTH <= np.cumsum(sizes)[owner])
-            by_128 = ranks(data, 128)
-            string = _pair(by_128[starts], by_128[starts + LENGTH - 128], 8)
-            _, same, times = np.unique(string, return_inverse=True, return_counts=True)
-            starts = starts[times[same] > 1]
-            if not len(starts):
-                continue
-            new = np.concatenate([[True], (starts[1:] != starts[:-1] + 1) | (owner[starts[1:]] != owner[starts[:-1]])])
-            a, b = starts[new], starts[np.concatenate([new[1:], [True]])]
-            of = owner[a]
-            shift = group["first"].to_numpy()[of] - (np.cumsum(sizes) - sizes)[of]
-            yield pa.RecordBatch.from_arrays([pa.array(group[c].to_numpy()[of]) for c in ("part", "row")] + [
-                pa.array(a + shift), pa.array(b + shift)], names=["part", "row", "first", "last"])
-
-    rows = texts.groupBy("part").cogroup(stretches.groupBy("part")).applyInArrow(
-        emit, "part long, row long, core long, members long, first long, around binary")
-    return in_blocks(rows, "core", _BLOCK).mapInArrow(compare, "part long, row long, first long, last long")
+            found.append(a.strings(chosen[once])[1])
+        return _counted(key[0].as_py(), found)
+
+    return _repeated(texts.groupBy("part").cogroup(stretches.groupBy("part")).applyInArrow(
+        emit, "part long, rank long, again boolean"))
 
 
 def _stored_parts(docs: DataFrame) -> DataFrame:
@@ -258,7 +252,9 @@ def _stored_parts(docs: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c.lower() != "text"]
     rows = docs.select(row.alias("row"), F.struct(F.lit(0).alias("_"), *others).alias("doc"), F.col("text").cast("binary").alias("text"))
     # Row ids count up from a multiple of 2^33 in each task, so a part never spans tasks.
-    rows = rows.withColumn("part", F.floor(F.col("row") / PART_DOCUMENTS))
+    longer = F.ceil(F.log2(F.greatest(F.octet_length("text"), F.lit(PART_TEXT_BYTES)) / PART_TEXT_BYTES)).cast("int")
+    rows = rows.withColumn("longer", F.least(F.coalesce(longer, F.lit(0)), F.lit(PART_DOUBLINGS)))
+    rows = rows.withColumn("part", F.expr(f"shiftright(row, {PART_DOUBLINGS} - longer) * 16 + longer")).drop("longer")
     name = f"repeats_{uuid.uuid4().hex}"
     rows.write.bucketBy(shuffle_width(spark), "part").option("path", scratch_path(spark, "repeats")).option(
         "compression", "zstd").saveAsTable(name)
@@ -288,18 +284,27 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     stored = _stored_parts(docs.select("text", *[c for c in without(docs, added) if c.lower() != "text"]))
     texts = stored.select("part", "row", "text")
-    stretches = store(_stretches(texts, _cores(texts)), "repeat-stretches")
-    edges = _edges(texts, stretches)
-    known = stretches.where("done").select("part", "stretch").unionByName(edges, allowMissingColumns=True)
+    stretches = store(_stretches(texts, _sides(texts)), "repeat-stretches")
+    strings = _strings(texts, stretches).withColumnRenamed("rank", "string")
+    known = stretches.where("whole").select("part", "rank", "again").unionByName(strings, allowMissingColumns=True)
 
     def cut(key: tuple[pa.Scalar, ...], table: pa.Table, known: pa.Table) -> pa.Table:
-        of_edges = known.filter(known["row"].is_valid())
-        done = _sorted(known.filter(known["row"].is_null()), "stretch")
-        found = [np.stack([of_edges[c].to_numpy() for c in ("row", "first", "last")])]
+        repeated = _sorted(known.filter(known["string"].is_valid()), "string")
+        known = known.filter(known["again"].is_valid())
+        rank, again = known["rank"].to_numpy().view(np.uint64), known["again"].to_numpy()
+        done, single, found = np.sort(rank[again]), np.sort(rank[~again]), []
         for rows, a in _chunks(table):
-            chosen = _member(a.stretches(), done)
-            doc = a.documents()[chosen]
-            found.append(np.stack([rows[doc], a.first[chosen] - a.begins[doc], a.last[chosen] - a.begins[doc]]))
+            stretch = a.stretches()
+            chosen = _member(stretch, done)
+            starts, string = a.strings(np.flatnonzero(_member(stretch, single)))
+            starts = starts[_member(string, repeated)]
+            doc = a.documents(starts)
+            new = np.ones(len(starts) + 1, dtype=bool)
+            new[1:-1] = (starts[1:] != starts[:-1] + 1) | (doc[1:] != doc[:-1])
+            first = np.concatenate([a.first[chosen], starts[new[:-1]]])
+            last = np.concatenate([a.last[chosen], starts[new[1:]]])
+            doc = a.documents(first)
+            found.append(np.stack([rows[doc], first - a.begins[doc], last - a.begins[doc]]))
         spans: dict[int, list[list[int]]] = {}
         for row, first, end in sorted(zip(*(c.tolist() for c in np.concatenate(found, axis=1)), strict=True)):
             own = spans.setdefault(row, [])

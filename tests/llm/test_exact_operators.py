@@ -115,9 +115,17 @@ def test_benchmark_passages(spark, docs, monkeypatch, block):
     assert decontamination.contamination_report(cleaned, benchmark).where("contaminated").count() == 0
 
 
-def test_repeated_passages(docs, monkeypatch):
-    monkeypatch.setattr(repeats, "_BLOCK", 2)
-    texts = [(t or "").encode() for t in made_texts()]
+@pytest.mark.parametrize("doublings", [0, 11])
+def test_repeated_passages(spark, monkeypatch, doublings):
+    monkeypatch.setattr(repeats, "PART_DOUBLINGS", doublings)
+    monkeypatch.setattr(repeats, "PART_TEXT_BYTES", 1000)
+    # Besides the odd texts: one footer too short to go by itself, one just long enough with its neighbours, in many texts.
+    made, draw = made_texts(), random.Random(8)
+    footers = ["f" + "".join(draw.choices("abcdefg ", k=n)) for n in (99, 150, 197, 198, 199, 200, 230)]
+    made += ["".join(draw.choices("hijklmn ", k=150)) + f + "".join(draw.choices("ab", k=3)) + "".join(draw.choices("xyz", k=120))
+             for f in footers for _ in range(12)]
+    docs = spark.createDataFrame([(i if i != 5 else None, t) for i, t in enumerate(made)], "doc_id long, text string").repartition(3)
+    texts = [(t or "").encode() for t in made]
     seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
     rows = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
     assert len(rows) == len(texts)

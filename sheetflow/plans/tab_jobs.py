@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetflow.operators import relations
 from sheetflow.plans import ingest, read_table
 from sheetflow.session import scratch_path
 from sheetflow.sources import tabs
@@ -78,6 +79,11 @@ def workbook_sql_job(spark: SparkSession, tables_dir: str, sql: str = RACES_NOT_
     return ingest.run_sql(spark, views, sql)
 
 
+def workbook_relations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns link the tabs of every workbook, and whether a join on them loses or multiplies rows."""
+    return relations.workbook_relations(_cells(spark, tables_dir))
+
+
 def tab_csv_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the placements table as a header-first CSV tab of a fresh workbook and read it back as text."""
     book = CsvWorkbook(spark, scratch_path(spark, "csv"))

@@ -16,13 +16,14 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetflow.plans import (generator_jobs, housepoints, housepoints_jobs, imports, json_jobs, merge, scoring_jobs,
-                             stream_jobs, tab_jobs)
+from sheetflow.plans import (cleaning, generator_jobs, house_workbooks, housepoints, housepoints_jobs, imports, json_jobs,
+                             merge, scoring_jobs, stream_jobs, tab_jobs)
 from sheetflow.session import build_session
 from sheetflow.sources.store import WorkbookStore
 from sheetflow.sources.tabs import tab_extent
 
-_MODULES = [scoring_jobs, generator_jobs, tab_jobs, json_jobs, housepoints_jobs, stream_jobs, merge]
+_MODULES = [scoring_jobs, generator_jobs, tab_jobs, json_jobs, housepoints_jobs, stream_jobs, merge, cleaning,
+            house_workbooks]
 
 
 def available_jobs() -> dict:

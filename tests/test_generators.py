@@ -201,6 +201,15 @@ def test_rank_shuffled_with_one_entrant_repeated(spark, monkeypatch):
     assert sum(house == 4 for _, house, _ in got) == 450
 
 
+def test_rows_that_draw_are_never_broadcast(spark, sf0001, capsys):
+    for job in (jobs.gen_entrants_job, jobs.random_pick_job):
+        drawn = job(spark, sf0001)
+        drawn.collect()
+        drawn.explain()
+        assert "isFinalPlan=true" in (plan := capsys.readouterr().out)
+        assert "BuildLeft" not in plan
+
+
 def test_codes_take_more_digits_when_asked(spark, tmp_path):
     spark.range(0, 30).selectExpr("id", "'Ana' AS first_name", "'Lee' AS last_name").write.parquet(
         str(tmp_path / "students.parquet"))

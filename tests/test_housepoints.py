@@ -118,6 +118,21 @@ def test_overwrite_tab(spark, scratch):
     assert store.tab("t", "placements").count() == 4 and store.tab("t", "other").count() == 1
 
 
+def test_one_staged_table_needs_nothing_of_the_others(spark, scratch):
+    houses = spark.createDataFrame([("North",), ("South",)], "house_name string")
+    inputs = hp.StageInputs(students=30, first_names=["Ana"], last_names=["Lee"], house_names=houses,
+                            house_colours={"North": ["red"], "South": ["blue"]}, races=8, seed=3, code_digits=2)
+    store = WorkbookStore(spark, scratch + "/store")
+    few = hp.StageInputs(**{**vars(inputs), "code_digits": 1})  # too few codes for 30 students
+    hp.stage(spark, store, "whole", inputs)
+    for title in ("students_houses", "placements"):
+        hp.stage(spark, store, "single", few, only=title)
+        tabs_of = [sorted(map(tuple, store.tab(name, title).select("row_no", "cells").collect())) for name in ("whole", "single")]
+        assert tabs_of[0] == tabs_of[1]
+    with pytest.raises(ValueError):
+        hp.stage(spark, store, "single", few, only="students")
+
+
 def test_only_named_workbooks_are_transformed(spark, cells, scratch):
     store = WorkbookStore(spark, scratch + "/wb")
     other = cells.where("workbook = 'w1'").withColumn("workbook", F.lit("w4"))

@@ -15,10 +15,7 @@ from sheetflow.sources.tabs import TAB_KEYS
 
 def _stored(grid: DataFrame, store: WorkbookStore) -> DataFrame:
     """Put whole tabs into the store, replacing those of the same names; return them as stored."""
-    grid = grid.checkpoint(eager=True)
-    names = grid.select(*TAB_KEYS).distinct()
-    version = store.replace_tabs(grid)
-    return store.cells(version).join(names, TAB_KEYS, "left_semi")
+    return store.replaced(store.replace_tabs(grid))
 
 
 def load_csv_exports(spark: SparkSession, root: str, store: WorkbookStore) -> DataFrame:

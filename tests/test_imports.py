@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from sheetflow.plans.imports import load_csv_exports, load_json_files
+from sheetflow.sources.plain_files import read_csv_exports
 from sheetflow.sources.store import WorkbookStore
 
 
@@ -36,6 +37,25 @@ def test_csv_exports_keep_every_cell(spark, scratch):
     assert stored(store.cells()) == want[:3] + [("w 1", "one+column", 0, ["y"])]
 
 
+def test_exports_load_whatever_their_names(spark, scratch):
+    # Made-up exports for the test.
+    write(scratch + "/exports", "_w/_notes.csv", "a\n")
+    write(scratch + "/exports", "_w/.notes.csv", "b\n")
+    write(scratch + "/exports", "_w/.a.csv.crc", "a checksum")
+    loaded = load_csv_exports(spark, scratch + "/exports", WorkbookStore(spark, scratch + "/store"))
+    assert stored(loaded) == [("_w", ".notes", 0, ["b"]), ("_w", "_notes", 0, ["a"])]
+
+
+def test_many_small_exports_are_read_by_few_tasks(spark, scratch):
+    # Made-up exports for the test.
+    for i in range(300):
+        write(scratch + "/exports", f"w{i}/a.csv", f"{i}\n")
+    read = read_csv_exports(spark, scratch + "/exports")
+    assert read.count() == 300
+    assert read.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert "Scan text" not in read._jdf.queryExecution().toString()
+
+
 def test_json_files_become_tabs(spark, scratch):
     # Made-up JSON files for the test.
     root = scratch + "/json"

@@ -18,6 +18,12 @@ that were written with them, in ``_columns``.
 
 from __future__ import annotations
 
+import os
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +55,11 @@ def shard_bodies(rows: DataFrame, keys: list[str], columns: Column | list[str],
     (``array<string>``: JSON text per column).  ``columns`` is a list of names
     or an ``array<string>`` column shared by the rows of a key.
     """
-    names = F.array(*[F.lit(c) for c in columns]) if isinstance(columns, list) else columns
+    shared = isinstance(columns, list)
     shard = F.floor(F.col(label) / F.lit(shard_rows)).cast("long")
-    staged = rows.withColumn("_names", names).withColumn("shard", shard)
+    staged = rows.withColumn("_names", F.lit(None) if shared else columns).withColumn("shard", shard)
     grouped = staged.groupBy(*keys, "shard").agg(
-        F.first("_names").alias("_names"),
+        F.array(*[F.lit(c) for c in columns]).alias("_names") if shared else F.first("_names").alias("_names"),
         F.array_sort(F.collect_list(F.struct(F.col(label).cast("long").alias("l"),
                                              F.col(json_values).alias("v")))).alias("_entries"))
     body = column_oriented_body(F.transform("_entries", lambda e: e["l"]), F.col("_names"),
@@ -67,6 +73,44 @@ def empty_tab_body(columns: Column) -> Column:
                                             ","), F.lit("}"))
 
 
+# Characters that Spark encodes in the folder names of partition values.
+_ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def _partition_folder(column: str, value: str) -> str:
+    return f"{column}=" + (_ENCODED.sub(lambda c: f"%{ord(c[0]):02X}", value) or "__HIVE_DEFAULT_PARTITION__")
+
+
+def _write_files(lines: DataFrame, top: str) -> None:
+    """Write sorted ``(value, folder, title)`` lines below the mounted folder ``top``, as Spark's partitioned text.
+
+    Spark takes several milliseconds for each of a write's files, and there is at least one for every tab.  A file
+    gets its name once it is whole, so a task that runs again replaces its own files.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        name, hidden = f"part-{task.partitionId():05d}.txt", f".part-{task.taskAttemptId()}"
+        tab, at, out = None, None, None
+        for batch in batches:
+            for value, *names in zip(*batch.columns, strict=True):
+                names = [n.as_py() for n in names]
+                if names != tab:
+                    if out:
+                        out.close()
+                        os.replace(f"{at}/{hidden}", f"{at}/{name}")
+                    tab, at = names, "/".join([top, *map(_partition_folder, ("folder", "title"), names)])
+                    os.makedirs(at, exist_ok=True)
+                    out = open(f"{at}/{hidden}", "wb")
+                out.write(value.as_buffer())
+                out.write(b"\n")
+        if out:
+            out.close()
+            os.replace(f"{at}/{hidden}", f"{at}/{name}")
+        yield from ()
+
+    lines.mapInArrow(write, "done boolean").collect()
+
+
 class JsonFolder:
     """Column-oriented JSON tabs under a root; see the module notes."""
 
@@ -101,16 +145,25 @@ class JsonFolder:
             return self.spark.createDataFrame([], _COLUMNS_SCHEMA)
         return self._newest(self.spark.read.schema(f"{_COLUMNS_SCHEMA}, v bigint").option("basePath", self.root).parquet(*paths))
 
-    def write(self, shards: DataFrame, tabs: DataFrame | None = None, columns: DataFrame | None = None) -> int:
+    def write(self, shards: DataFrame, tabs: DataFrame | None = None, columns: DataFrame | None = None,
+              one_tab: bool = False) -> int:
         """Commit ``(folder, title, body)`` shards as whole tabs, replacing those tabs; returns the version.
 
         ``tabs`` may give the written ``(folder, title)`` pairs, so that tabs without shards are replaced too.
-        ``columns`` gives the written tabs' types, as ``columns()`` returns them.
+        ``columns`` gives the written tabs' types, as ``columns()`` returns them.  Shards of ``one_tab`` stay in
+        the tasks that made them.
         """
         version = self._versions.next_version()
         path = self._versions.path(version)
-        shards.select(F.col("body").alias("value"), "folder", "title").hint("rebalance", F.col("folder"), F.col("title")) \
-            .write.mode("errorifexists").partitionBy("folder", "title").text(path)
+        lines = shards.select(F.col("body").alias("value"), "folder", "title")
+        if not one_tab:
+            lines = lines.hint("rebalance", F.col("folder"), F.col("title"))
+        mounted = self._versions.mounted(path)
+        if mounted:
+            os.makedirs(mounted)
+            _write_files(lines.sortWithinPartitions("folder", "title"), mounted)
+        else:
+            lines.write.mode("errorifexists").partitionBy("folder", "title").text(path)
         written = self.spark.read.schema(_LINES_SCHEMA).text(path) if tabs is None else tabs
         written.select("folder", "title").distinct().write.parquet(f"{path}/_tabs")
         types = self.spark.createDataFrame([], _COLUMNS_SCHEMA) if columns is None else columns

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 
 import pytest
 
@@ -116,3 +117,13 @@ def test_failed_json_write_keeps_the_old_folder(spark, scratch):
     with pytest.raises(Exception):
         folder.write(broken)
     assert [tuple(r)[3] for r in folder.read().collect()] == ['{"a": {"0": 1}}']
+
+
+def test_tabs_are_written_by_tasks_under_their_own_names(spark, scratch):
+    # Made-up names for the test: characters that folders encode, and one that begins with an underscore.
+    names = [("w 1", "a=b/c [x]"), ("w%2", "_é:?"), ("w 1", "plain")]
+    target = JsonFolder(spark, f"{scratch}/json")
+    shards = [(*n, f'{{"a":{{"{i}":{i}}}}}') for n in names for i in range(3)]
+    target.write(spark.createDataFrame(shards, "folder string, title string, body string"))
+    assert sorted((r.folder, r.title, r.body) for r in target.read().collect()) == sorted(shards)
+    assert sorted(p.name for p in pathlib.Path(f"{scratch}/json").rglob("*.crc") if "title=" in str(p)) == []

@@ -32,7 +32,7 @@ def write_placements(placements: DataFrame, target: JsonFolder, folder: str,
                            texts.alias("_json"))
     written = rows.sparkSession.createDataFrame([(folder, "placements")], "folder string, title string")
     target.write(shard_bodies(rows, ["folder", "title"], PLACEMENT_COLUMNS, "row_label", "_json", shard_rows),
-                 tabs=written)
+                 tabs=written, one_tab=True)
     back, _ = jt.placements_scan(target.read().where(F.col("folder") == folder))
     return back.select(F.col("row_no").alias("row_label"), *PLACEMENT_COLUMNS)
 

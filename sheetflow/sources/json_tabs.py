@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetflow.session import ensure_checkpoint_dir
+from sheetflow.session import ensure_checkpoint_dir, stored
 
 JSON_TABS_SCHEMA = "folder string, title string, shard bigint, body string"
 TITLE_KEYS = ["folder", "title"]
@@ -238,7 +238,8 @@ def json_rows(parsed: DataFrame, columns: Sequence[str] | None = None, layout: s
     title's own union of keys.  ``row_no`` is the label in the column-oriented
     layout, else the 0-based position counted across shards in shard order.
     """
-    meta = shard_meta(parsed, layout, columns)
+    # Stored, so that Spark sees how small these rows are and need not shuffle the bodies to meet them.
+    meta = stored(shard_meta(parsed, layout, columns), "shards")
     shards = _with_column_values(parsed.join(meta, TITLE_KEYS + ["shard"]))
     exploded = shards.select(*TITLE_KEYS, "layout", "_offset", "columns", F.inline(_assembled(F.col("columns"))))
     row_no = F.when(F.col("layout") == "columns", F.col("row_key")).otherwise(F.col("_offset") + F.col("row_key"))

@@ -127,3 +127,8 @@ def test_tabs_are_written_by_tasks_under_their_own_names(spark, scratch):
     target.write(spark.createDataFrame(shards, "folder string, title string, body string"))
     assert sorted((r.folder, r.title, r.body) for r in target.read().collect()) == sorted(shards)
     assert sorted(p.name for p in pathlib.Path(f"{scratch}/json").rglob("*.crc") if "title=" in str(p)) == []
+
+
+def test_rows_meet_their_bodies_without_shuffling_them(spark):
+    parsed = jt.parsed_once(spark.createDataFrame([("f", "t", 0, '[{"a": 1}]')], jt.JSON_TABS_SCHEMA))
+    assert "BroadcastHashJoin" in jt.json_rows(parsed)._jdf.queryExecution().executedPlan().toString()

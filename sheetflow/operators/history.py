@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetflow.functions.scoring import POINTS_BY_PLACE, place_points
-from sheetflow.session import ensure_checkpoint_dir
+from sheetflow.session import stored
 
 HOUSE = ["house_id", "house_name"]
 
@@ -22,20 +22,21 @@ BLOCK = 100_000
 
 
 def _running(rows: DataFrame, value: str, fold: Callable[[str], Column], combine: Callable[[Column, Column], Column],
-             within: Sequence[str] = ()) -> DataFrame:
-    """``rows`` with ``running``: ``value`` folded over the races so far, per group of ``within``.
+             within: Sequence[str] = (), details: DataFrame | None = None) -> DataFrame:
+    """``rows`` with ``running``: ``value`` folded over the races so far, per group of ``within`` (never NULL).
 
     ``fold`` is an aggregate; ``combine`` joins its results for earlier blocks (NULL if none) and for this one.
+    ``details`` are rows to join to each group; they meet the few block totals first, and not every row.
     """
     blocks = rows.withColumn("_block", F.expr(f"race_id DIV {BLOCK}"))
     totals = blocks.groupBy(*within, "_block").agg(fold(value).alias("_total"))
     before = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = totals.select(*[F.col(c).alias(f"_of_{c}") for c in within], F.col("_block").alias("_of_block"),
-                            fold("_total").over(before).alias("_before"))
-    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in within] + [F.col("_block") == F.col("_of_block")]
+    earlier = totals.select(*within, "_block", fold("_total").over(before).alias("_before"))
+    if details is not None:
+        earlier = earlier.join(details, list(within))
     own = fold(value).over(Window.partitionBy(*within, "_block").orderBy("race_id"))
-    return blocks.withColumn("_own", own).join(earlier, same).select(
-        *rows.columns, combine(F.col("_before"), F.col("_own")).alias("running"))
+    return blocks.withColumn("_own", own).join(earlier, [*within, "_block"]) \
+        .withColumn("running", combine(F.col("_before"), F.col("_own"))).drop("_block", "_before", "_own")
 
 
 def standings_history(placements: DataFrame, houses: DataFrame, races: DataFrame,
@@ -46,21 +47,17 @@ def standings_history(placements: DataFrame, houses: DataFrame, races: DataFrame
     The leader has the highest total of all houses placed so far; ties go to the
     smaller house id, then name (NULL last).
     """
-    ensure_checkpoint_dir(placements.sparkSession)
-    entries = placements.where("house_id IS NOT NULL").groupBy("race_id", "house_id").agg(
-        F.sum(place_points("place", scale)).alias("_points"))
     race_rows = races.groupBy(F.col("id").alias("race_id")).agg(F.count(F.lit(1)).alias("_races"))
     house_rows = houses.groupBy(F.col("id").alias("house_id"), "house_name").agg(F.count(F.lit(1)).alias("_houses"))
-    points = entries.join(race_rows, "race_id").join(house_rows, "house_id").select(
-        *HOUSE, "race_id", (F.col("_points") * F.col("_races") * F.col("_houses")).cast("long").alias("race_points"))
-    history = _running(points.checkpoint(eager=True), "race_points", F.sum,
-                       lambda before, own: F.coalesce(before, F.lit(0)) + own, within=HOUSE) \
-        .withColumnRenamed("running", "total_points")
+    # Joined before they are summed, entries are moved by race only once.
+    points = placements.where("house_id IS NOT NULL").join(race_rows, "race_id").groupBy("race_id", "house_id").agg(
+        F.sum(place_points("place", scale) * F.col("_races")).alias("_points"))
+    totals = _running(stored(points, "points"), "_points", F.sum, lambda before, own: F.coalesce(before, F.lit(0)) + own,
+                      within=["house_id"], details=house_rows)
+    history = stored(totals.select(*HOUSE, "race_id", (F.col("_points") * F.col("_houses")).cast("long").alias("race_points"),
+                                   (F.col("running") * F.col("_houses")).cast("long").alias("total_points")), "history")
     # Totals never fall, so the least standing over all rows so far is the present leader's.
     standing = F.struct((-F.col("total_points")).alias("behind"), "house_id", F.col("house_name").isNull().alias("unnamed"),
                         "house_name")
-    history = history.withColumn("_standing", standing).checkpoint(eager=True)
-    best = history.groupBy("race_id").agg(F.min("_standing").alias("_best"))
-    leaders = _running(best, "_best", F.min, F.least).select("race_id", F.col("running").alias("_leader"))
-    return history.join(leaders, "race_id").select(
-        *HOUSE, "race_id", "race_points", "total_points", F.col("_standing").eqNullSafe(F.col("_leader")).alias("leads"))
+    return _running(history.withColumn("_standing", standing), "_standing", F.min, F.least).select(
+        *HOUSE, "race_id", "race_points", "total_points", F.col("_standing").eqNullSafe(F.col("running")).alias("leads"))

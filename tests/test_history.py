@@ -33,3 +33,13 @@ def test_history_equals_a_replay(spark, monkeypatch):
     assert sorted(got, key=str) == sorted(want, key=str)
     final = {(r.house_id, r.house_name): r.total_points for r in scoring.house_standings(*tables).collect()}
     assert final == totals
+
+
+def test_rows_are_not_moved_by_race_to_find_the_leaders(spark):
+    placements = spark.createDataFrame([(1, 7, 1), (1, 8, 2), (2, 8, 1)], "race_id long, house_id long, place long")
+    houses = spark.createDataFrame([(7, "Ash"), (8, "Elm")], "id long, house_name string")
+    races = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    found = history.standings_history(placements, houses, races)
+    assert "hashpartitioning(race_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.house_id, r.race_id, r.total_points, r.leads) for r in found.collect()} == {
+        (7, 1, 6, True), (8, 1, 5, False), (8, 2, 11, True)}

@@ -84,9 +84,10 @@ def with_exact_values(json_tabs: DataFrame) -> DataFrame:
     """``json_tabs`` to be read with ``exact_text`` and ``exact_json``, which keep numbers as they were written.
 
     Spark's JSON functions give a number's value, not its digits (2.50 becomes 2.5), so each body is
-    rewritten first, in batches.  In all three layouts a table's values are two brackets deep.
+    rewritten first.  In all three layouts a table's values are two brackets deep.
     """
-    tag = F.pandas_udf(lambda bodies: bodies.map(_tag_scalars), "string")
+    # Arrow would give a Python worker thousands of whole bodies at once.
+    tag = F.udf(_tag_scalars, "string", useArrow=False)
     return json_tabs.withColumn("body", tag("body"))
 
 

@@ -206,3 +206,9 @@ def test_columns_that_list_different_labels(spark):
     found = {(r.folder, r.row_no): (r.race_id, r.house_id, r.place) for r in rows.collect()}
     assert found == {(f, i): (None if i % 7 == 3 or i == n else i, None, None if i % 7 == 5 or i == n else i)
                      for f, n in sizes.items() for i in range(n + 1)}
+
+
+def test_workers_do_not_get_thousands_of_whole_bodies_at_once(spark):
+    tagged = jt.with_exact_values(spark.createDataFrame([("f", "t", 0, '[{"a": 2.50}]')], jt.JSON_TABS_SCHEMA))
+    assert "ArrowEvalPython" not in tagged._jdf.queryExecution().executedPlan().toString()
+    assert tagged.first().body == '[{"a": "n2.50"}]'

@@ -132,6 +132,13 @@ def test_anomalies_hand_worked(worked):
         (2, None, None, "place_gap"), (3, None, None, "place_gap")])
 
 
+@pytest.mark.parametrize("report", [sc.head_to_head])
+def test_placements_of_one_house_are_spread_and_not_sorted(worked, report):
+    plan = report(*worked)._jdf.queryExecution().toString()
+    assert "ShuffledHashJoin [house_id" in plan and "__salt" in plan
+    assert "SortMergeJoin [house_id" not in plan
+
+
 @pytest.mark.parametrize("name", ["project_rename", "place_points", "join_dimension", "join_key_only",
                                   "join_star", "group_sum", "group_count"])
 def test_unordered_queries_match_sql(spark, sf001, name):

@@ -3,9 +3,8 @@
 The standings are inner joins, so orphan and NULL keys vanish silently, and a
 place outside the points scale scores 0 without complaint.  This report lists
 each such placement with its issue, plus every race whose places are not
-exactly 1..k each once.  One pass over the placements flags every row issue;
-places are counted per race and place before anything is rolled up to races, so
-a race or house with a huge share of the rows is folded before any shuffle.
+exactly 1..k each once.  Placements move once by race, for unknown races and for
+the places of each race, and once spread by house, for unknown houses.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetflow.functions.scoring import POINTS_BY_PLACE
+from sheetflow.operators.joins import salted_join
+from sheetflow.session import tasks_for
 
 
 def placement_anomalies(placements: DataFrame, races: DataFrame, houses: DataFrame,
@@ -29,21 +30,26 @@ def placement_anomalies(placements: DataFrame, races: DataFrame, houses: DataFra
     race, ``place_gap`` when a race's distinct places are not 1..k.
     """
     p = placements.select("race_id", "house_id", "place")
-    known_races = races.select(F.col("id").alias("race_id")).distinct().withColumn("_race", F.lit(True))
-    known_houses = houses.select(F.col("id").alias("house_id")).distinct().withColumn("_house", F.lit(True))
+    tasks = tasks_for(p)
+    # Known ids are looked up in hash tables, so a house with very many placements needs no more memory than others.
+    known_races = races.select(F.col("id").alias("race_id")).repartition(tasks, "race_id").hint("shuffle_hash")
+    unknown_races = p.join(known_races, "race_id", "left_anti")
+    unknown_houses = salted_join(p.where("house_id IS NOT NULL"), houses.select("id").hint("shuffle_hash"),
+                                 "house_id", "id", "left_anti", ["race_id"])
     flags = {
-        "unknown_race": F.col("_race").isNull(),
         "null_house": F.col("house_id").isNull(),
-        "unknown_house": F.col("house_id").isNotNull() & F.col("_house").isNull(),
         "null_place": F.col("place").isNull(),
         "off_scale": ~F.col("place").between(1, len(scale)),
     }
     issues = F.array_compact(F.array(*[F.when(found, F.lit(issue)) for issue, found in flags.items()]))
-    row_issues = p.join(known_races, "race_id", "left").join(known_houses, "house_id", "left").select(
-        "race_id", "house_id", "place", F.explode(issues).alias("issue"))
+    columns = ["race_id", "house_id", "place"]
+    row_issues = p.select(*columns, F.explode(issues).alias("issue")) \
+        .unionByName(unknown_races.select(*columns, F.lit("unknown_race").alias("issue"))) \
+        .unionByName(unknown_houses.select(*columns, F.lit("unknown_house").alias("issue")))
 
     none = F.lit(None).cast("long")
-    places = p.where(F.col("place").isNotNull()).groupBy("race_id", "place").agg(F.count(F.lit(1)).alias("_n"))
+    places = p.where(F.col("place").isNotNull()).repartition(tasks, "race_id") \
+        .groupBy("race_id", "place").agg(F.count(F.lit(1)).alias("_n"))
     repeated = places.where("_n > 1").select("race_id", none.alias("house_id"), "place",
                                              F.lit("repeated_place").alias("issue"))
     races_run = places.groupBy("race_id").agg(F.count(F.lit(1)).alias("_places"), F.min("place").alias("_low"),

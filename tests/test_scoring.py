@@ -132,7 +132,7 @@ def test_anomalies_hand_worked(worked):
         (2, None, None, "place_gap"), (3, None, None, "place_gap")])
 
 
-@pytest.mark.parametrize("report", [sc.head_to_head])
+@pytest.mark.parametrize("report", [sc.head_to_head, lambda p, h, r: placement_anomalies(p, r, h)])
 def test_placements_of_one_house_are_spread_and_not_sorted(worked, report):
     plan = report(*worked)._jdf.queryExecution().toString()
     assert "ShuffledHashJoin [house_id" in plan and "__salt" in plan

@@ -10,16 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetflow.session import tasks_for
 from sheetflow.sources import tabs
 
+#: Parts into which the values of each workbook are dealt.
+VALUE_PARTS = 4
+
 
 def column_values(cells: DataFrame) -> DataFrame:
     """The different values of each column of every loadable tab, with their type and whether they repeat.
 
     Numbers are compared by value and text exactly; cells that are empty or only spaces have no value.
     """
-    loaded = tabs.ingest_status(tabs.tab_profiles(cells)).where("status = 'loaded'").select(*tabs.TAB_KEYS)
-    typed = tabs.tab_scan_typed(cells).join(loaded, tabs.TAB_KEYS, "left_semi")
+    # A tab's rows meet in one task, which a spreadsheet's own size limit bounds.
+    cells = cells.repartition(tasks_for(cells), *tabs.TAB_KEYS)
+    profiles = tabs.tab_profiles(cells)
+    loaded = tabs.ingest_status(profiles).where("status = 'loaded'").select(*tabs.TAB_KEYS)
+    schemas = profiles.join(loaded, tabs.TAB_KEYS, "left_semi").select(*tabs.TAB_KEYS, "header", "types")
+    typed = tabs.tab_scan_typed(cells, schemas.hint("shuffle_hash"))
     # Adding zero turns -0.0 into 0.0.
     value = (F.when(F.col("long_value").isNotNull(), F.struct(
                  F.lit("BIGINT").alias("type"), F.col("long_value").cast("string").alias("value")))
@@ -38,7 +46,10 @@ def workbook_relations(cells: DataFrame) -> DataFrame:
     second loses rows if matched is below distinct_values, and multiplies rows if repeated is above 0.
     """
     holder = F.struct("tab", "column_name", "repeats")
-    held = column_values(cells).groupBy("workbook", "value").agg(F.array_sort(F.collect_list(holder)).alias("columns"))
+    # A workbook's values are dealt into a few parts, so that most of its equal sets are counted where they are found.
+    values = column_values(cells).withColumn("part", F.pmod(F.xxhash64("value"), F.lit(VALUE_PARTS)))
+    held = values.repartition(tasks_for(cells), "workbook", "part").groupBy("workbook", "part", "value").agg(
+        F.array_sort(F.collect_list(holder)).alias("columns"))
     sets = held.groupBy("workbook", "columns").agg(F.count(F.lit(1)).alias("n"))
     ones = sets.select("workbook", "n", "columns", F.explode("columns").alias("one"))
     keys = ["workbook", F.col("one.tab").alias("tab"), F.col("one.column_name").alias("column_name")]

@@ -1,7 +1,8 @@
 """Links between the columns of a workbook's tabs."""
 
-from sheetflow.operators.relations import WORKBOOK_RELATIONS_SQL, workbook_relations
+from sheetflow.operators.relations import WORKBOOK_RELATIONS_SQL, column_values, workbook_relations
 from sheetflow.plans import read_table
+from sheetflow.session import tasks_for
 from conftest import duck_rows, same_bag
 
 
@@ -21,3 +22,9 @@ def test_small_workbook(spark):
 def test_equals_reference_sql(spark, sf0001):
     found = workbook_relations(read_table(spark, sf0001, "tab_cells")).collect()
     assert found and same_bag(map(tuple, found), duck_rows(WORKBOOK_RELATIONS_SQL, sf0001))
+
+
+def test_memory_of_a_task_does_not_grow_with_the_tabs(spark, sf0001):
+    assert tasks_for(spark.range(6), rows_each=1) == 6
+    plan = column_values(read_table(spark, sf0001, "tab_cells"))._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_NUM" in plan and "ShuffledHashJoin [workbook" in plan and "SortMergeJoin [workbook" not in plan

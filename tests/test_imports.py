@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from sheetflow.plans.imports import load_csv_exports, load_json_files
+from sheetflow.plans.imports import json_grid, load_csv_exports, load_json_files
 from sheetflow.sources.plain_files import read_csv_exports
 from sheetflow.sources.store import WorkbookStore
 
@@ -71,3 +71,13 @@ def test_json_files_become_tabs(spark, scratch):
         ("f", "sign ups", 1, ["2.50", "2026-09-01 00:00:00.250", ""]), ("f", "sign ups", 2, ["", "soon", ""]),
         ("f", "sign ups", 3, ["2.50", "", "TRUE"])]
     assert [tuple(r) for r in malformed.collect()] == [("f", "broken")]
+
+
+def test_json_rows_are_numbered_where_they_are_put_together(spark):
+    # Made-up JSON for the test: labels of two shards that interleave, and values that look like others.
+    bodies = [("f", "a", 0, '{"x": {"3": "true", "1": true}}'), ("f", "a", 1, '{"x": {"2": "n1", "10": {"k": [1]}}}')]
+    grid, _ = json_grid(spark.createDataFrame(bodies, "folder string, title string, shard long, body string"))
+    assert stored(grid) == [("f", "a", 0, ["x"]), ("f", "a", 1, ["TRUE"]), ("f", "a", 2, ["n1"]),
+                            ("f", "a", 3, ["true"]), ("f", "a", 4, ['{"k":[1]}'])]
+    # One pass: a global sort would first put all rows together to sample them.
+    assert "__nr_" not in grid._jdf.queryExecution().toString()
